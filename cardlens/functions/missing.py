@@ -36,3 +36,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
+
+
+def present_sql(c: str) -> str:
+    """DuckDB SQL for column ``c`` with NaN read as null (used by reference-SQL tests).
+
+    The test compares the value as text: DuckDB folds ``isnan()`` to false when a Parquet
+    file's statistics record no NaN, even where NaN values are stored.
+    """
+    return f"(CASE WHEN lower(CAST(\"{c}\" AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE \"{c}\" END)"

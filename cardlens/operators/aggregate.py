@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.labels import class_label, percent_of
-from cardlens.functions.missing import present
+from cardlens.functions.missing import present, present_sql
 from cardlens.functions.money import exact_money_sum
 from cardlens.operators.quantiles import exact_quantiles
 from cardlens.operators.ranking import smallest_rows
 from cardlens.schema import DEFAULT_ROLES, Roles
 
 # Reference SQL for tests (DuckDB dialect, over the card_txns table).
-_AMT = "CASE WHEN isnan(Amount) THEN NULL ELSE Amount END"
+_AMT = present_sql("Amount")
 ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n_rows FROM card_txns"
 CLASS_DISTRIBUTION_SQL = """
 SELECT Class,
@@ -51,9 +51,9 @@ SELECT avg({_AMT}) AS mean, quantile_cont({_AMT}, 0.5) AS median, stddev_samp({_
 FROM card_txns
 """
 CUSTOM_AGGREGATION_SQL = f"""
-SELECT Class, count(*)::BIGINT AS n, min(Amount) AS min_amount, max(Amount) AS max_amount,
-       avg(Amount) AS avg_amount, sum(Amount::DECIMAL(18,2))::DOUBLE AS total_amount
-FROM card_txns WHERE Amount BETWEEN 100 AND 1000 AND NOT isnan(Amount)
+SELECT Class, count(*)::BIGINT AS n, min({_AMT}) AS min_amount, max({_AMT}) AS max_amount,
+       avg({_AMT}) AS avg_amount, sum(({_AMT})::DECIMAL(18,2))::DOUBLE AS total_amount
+FROM card_txns WHERE {_AMT} BETWEEN 100 AND 1000
 GROUP BY Class
 """
 SORT_BY_KEY_SQL = """

@@ -23,10 +23,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlens.frames import local_frame
+
 MAX_BRACKET = 2_000_000
 BUCKETS = 1024
 MAX_GROUPS = 100_000
@@ -82,7 +84,7 @@ def _bracket_frame(spark: SparkSession, brackets: list[_Bracket], group_cols: li
         (*b.key, float(b.p), float(b.lo), float(b.hi), b.offset, b.k_lo, b.k_hi, float(b.frac), b.n)
         for b in brackets
     ]
-    return spark.createDataFrame(data, T.StructType(fields))
+    return local_frame(spark, data, T.StructType(fields))
 
 
 def _join_brackets(long_df: DataFrame, bf: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -174,33 +176,73 @@ def exact_quantiles(
         [long_df.schema[g] for g in group_cols]
         + [T.StructField("p", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("value", T.DoubleType())]
     )
-    empty_groups = [(*tuple(s[g] for g in group_cols), float(p), 0, None) for s in stats if not s["n"] for p in probs]
-    if not brackets:
-        return spark.createDataFrame(empty_groups, out_schema)
-
-    bf = _bracket_frame(spark, brackets, group_cols, long_df)
-    inside = _join_brackets(long_df, bf, group_cols).where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
-    keys = [*group_cols, "p", "_off", "_klo", "_khi", "_frac", "_n"]
-    ties = inside.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group_cols, "p").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ties.withColumn("_end", F.sum("_c").over(w) + F.col("_off"))  # ranks [_end - _c, _end)
-    start = F.col("_end") - F.col("_c")
-
-    def at(k: str):
-        return (start <= F.col(k)) & (F.col(k) < F.col("_end"))
-
-    picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(at("_klo"), F.col("_x"))).alias("_a"),
-        F.max(F.when(at("_khi"), F.col("_x"))).alias("_b"),
-    )
-    # Linear interpolation as NumPy computes it (from the nearer end).
-    d = F.col("_b") - F.col("_a")
-    value = F.when(F.col("_frac") < 0.5, F.col("_a") + d * F.col("_frac")).otherwise(F.col("_b") - d * (F.lit(1.0) - F.col("_frac")))
-    value = F.when(F.col("_frac") == 0, F.col("_a")).otherwise(value)
-    result = picked.select(*group_cols, "p", F.col("_n").alias("n"), value.alias("value"))
-    if empty_groups:
-        result = result.unionByName(spark.createDataFrame(empty_groups, out_schema))
-    return result
+    direct = [(*tuple(s[g] for g in group_cols), float(p), 0, None) for s in stats if not s["n"] for p in probs]
+    # A bracket holding a single value answers both order statistics without a pass.
+    direct += [(*b.key, b.p, b.n, float(b.lo)) for b in brackets if b.lo == b.hi]
+    scanned = [b for b in brackets if b.lo != b.hi]
+    direct_df = local_frame(spark, direct, out_schema)
+    if not scanned:
+        return direct_df
+    return _final_pass(long_df, group_cols, probs, scanned, out_schema).unionByName(direct_df)
+
+
+def _final_pass(long_df: DataFrame, group_cols: list[str], probs: list[float], scanned: list[_Bracket], out_schema) -> DataFrame:
+    """Order statistics from the rows inside each bracket.
+
+    Brackets of one group that share a value range (always the case before any
+    refinement) become one row carrying the ranks of every probability, so each row is
+    attached once. Rows inside a bracket are at most ``max_bracket`` (checked above), so
+    they are gathered into one sorted list per bracket and the order statistics are read
+    at their ranks minus the rows below the bracket.
+    """
+    spark = long_df.sparkSession
+    probs = [float(p) for p in probs]
+    merged: dict = {}
+    for b in scanned:
+        merged.setdefault((b.key, b.lo, b.hi, b.offset), {})[b.p] = b
+    fields = [long_df.schema[g] for g in group_cols] + [
+        T.StructField("_bid", T.IntegerType()),
+        T.StructField("_lo", T.DoubleType()),
+        T.StructField("_hi", T.DoubleType()),
+        T.StructField("_off", T.LongType()),
+        T.StructField("_n", T.LongType()),
+    ]
+    for i in range(len(probs)):
+        fields += [T.StructField(f"_klo{i}", T.LongType()), T.StructField(f"_khi{i}", T.LongType()), T.StructField(f"_frac{i}", T.DoubleType())]
+    rows = []
+    for bid, ((key, lo, hi, off), by_p) in enumerate(merged.items()):
+        n = next(iter(by_p.values())).n
+        row = [*key, bid, float(lo), float(hi), int(off), int(n)]
+        for p in probs:
+            b = by_p.get(p)
+            row += [b.k_lo, b.k_hi, float(b.frac)] if b else [None, None, None]
+        rows.append(tuple(row))
+    bf = local_frame(spark, rows, T.StructType(fields))
+    if group_cols:
+        cond = [long_df[g].eqNullSafe(bf[g]) for g in group_cols]
+        j = long_df.join(F.broadcast(bf), cond, "inner").select(
+            *[long_df[g] for g in group_cols], long_df["_x"], *[bf[c] for c in bf.columns if c not in group_cols]
+        )
+    else:
+        j = long_df.withColumn("_g", F.lit(0)).join(F.broadcast(bf.withColumn("_g", F.lit(0))), "_g").drop("_g")
+    inside = j.where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
+    keep = [*group_cols, "_bid", "_off", "_n"] + [f"_{c}{i}" for i in range(len(probs)) for c in ("klo", "khi", "frac")]
+    # At most max_bracket values per bracket, so the sorted list is bounded.
+    picked = inside.groupBy(*keep).agg(F.sort_array(F.collect_list("_x")).alias("_v"))
+    at = []
+    for i in range(len(probs)):
+        at.append(F.element_at("_v", (F.col(f"_klo{i}") - F.col("_off") + 1).cast("int")).alias(f"_a{i}"))
+        at.append(F.element_at("_v", (F.col(f"_khi{i}") - F.col("_off") + 1).cast("int")).alias(f"_b{i}"))
+    picked = picked.select(*keep, *at)
+    per_p = []
+    for i, p in enumerate(probs):
+        a, b, t = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_frac{i}")
+        d = b - a
+        # Linear interpolation as NumPy computes it (from the nearer end).
+        v = F.when(t == 0, a).when(t < 0.5, a + d * t).otherwise(b - d * (F.lit(1.0) - t))
+        per_p.append(F.struct(F.lit(p).alias("p"), t.alias("_t"), v.alias("value")))
+    out = picked.select(*group_cols, F.col("_n").alias("n"), F.inline(F.array(*per_p)))
+    return out.where(F.col("_t").isNotNull()).select(*group_cols, "p", "n", "value")
 
 
 def exact_quantile_values(df: DataFrame, column: str, probs: list[float]) -> dict[float, float | None]:

@@ -11,32 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.labels import class_label
-from cardlens.functions.missing import nan_to_null
+from cardlens.functions.missing import nan_to_null, present_sql
 from cardlens.operators.quantiles import exact_quantile_values
 from cardlens.operators.ranking import smallest_rows
 from cardlens.schema import DEFAULT_ROLES, FEED_COLUMNS, Roles, feature_columns, is_floating, numeric_columns, text_columns
 
 
 def _present_sql(c: str) -> str:
-    return f'CASE WHEN isnan("{c}") THEN NULL ELSE "{c}" END AS "{c}"'
+    return f'{present_sql(c)} AS "{c}"'
 
 
 # Columns of the card table with NaN read as null (reference SQL for tests, DuckDB dialect).
-_CARD_COLUMNS_SQL = ", ".join(
+CARD_COLUMNS_SQL = ", ".join(
     ["txn_id", "src_file"] + [_present_sql(c) for c in FEED_COLUMNS if c != "Class"] + ["Class"]
 )
 
-TABLE_SCAN_SQL = f"SELECT {_CARD_COLUMNS_SQL} FROM card_txns"
-FRAUD_TRANSACTIONS_SQL = f"SELECT {_CARD_COLUMNS_SQL} FROM card_txns WHERE Class = 1"
-LEGITIMATE_TRANSACTIONS_SQL = f"SELECT {_CARD_COLUMNS_SQL} FROM card_txns WHERE Class = 0"
+TABLE_SCAN_SQL = f"SELECT {CARD_COLUMNS_SQL} FROM card_txns"
+FRAUD_TRANSACTIONS_SQL = f"SELECT {CARD_COLUMNS_SQL} FROM card_txns WHERE Class = 1"
+LEGITIMATE_TRANSACTIONS_SQL = f"SELECT {CARD_COLUMNS_SQL} FROM card_txns WHERE Class = 0"
 AMOUNT_RANGE_SQL = (
-    f"SELECT {_CARD_COLUMNS_SQL} FROM card_txns WHERE Amount BETWEEN 100 AND 1000 AND NOT isnan(Amount)"
+    f"SELECT {CARD_COLUMNS_SQL} FROM card_txns WHERE {present_sql('Amount')} BETWEEN 100 AND 1000"
 )
-TIME_RANGE_SQL = f"SELECT {_CARD_COLUMNS_SQL} FROM card_txns WHERE Time BETWEEN 0 AND 86400 AND NOT isnan(Time)"
+TIME_RANGE_SQL = f"SELECT {CARD_COLUMNS_SQL} FROM card_txns WHERE {present_sql('Time')} BETWEEN 0 AND 86400"
 QUANTILE_TRIM_SQL = f"""
-SELECT {_CARD_COLUMNS_SQL} FROM card_txns
-WHERE NOT isnan(Amount) AND Amount <= (
-  SELECT quantile_cont(Amount, 0.99) FROM card_txns WHERE NOT isnan(Amount))
+SELECT {CARD_COLUMNS_SQL} FROM card_txns
+WHERE {present_sql('Amount')} <= (SELECT quantile_cont({present_sql('Amount')}, 0.99) FROM card_txns)
 """
 NUMERIC_PROJECTION_SQL = "SELECT " + ", ".join(_present_sql(c) for c in FEED_COLUMNS if c != "Class") + ", Class FROM card_txns"
 CATEGORICAL_PROJECTION_SQL = "SELECT src_file FROM card_txns"
@@ -44,7 +43,7 @@ FEATURE_PROJECTION_SQL = "SELECT " + ", ".join(_present_sql(c) for c in FEED_COL
 CLASS_LABEL_SQL = (
     "SELECT txn_id, CASE WHEN Class = 0 THEN 'Legitimate' ELSE 'Fraudulent' END AS class_name FROM card_txns"
 )
-LIMIT_ROWS_SQL = f"SELECT {_CARD_COLUMNS_SQL} FROM card_txns ORDER BY txn_id LIMIT 100"
+LIMIT_ROWS_SQL = f"SELECT {CARD_COLUMNS_SQL} FROM card_txns ORDER BY txn_id LIMIT 100"
 
 
 def table_scan(df: DataFrame) -> DataFrame:
