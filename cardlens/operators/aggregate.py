@@ -56,6 +56,14 @@ SELECT Class, count(*)::BIGINT AS n, min({_AMT}) AS min_amount, max({_AMT}) AS m
 FROM card_txns WHERE {_AMT} BETWEEN 100 AND 1000
 GROUP BY Class
 """
+CLASS_SUMMARY_SQL = f"""
+SELECT Class,
+       CASE WHEN Class = 0 THEN 'Legitimate' ELSE 'Fraudulent' END AS class_name,
+       count(*)::BIGINT AS n,
+       count(*) * 100.0 / sum(count(*)) OVER () AS pct,
+       avg({_AMT}) AS avg_amount
+FROM card_txns GROUP BY Class
+"""
 SORT_BY_KEY_SQL = """
 SELECT row_number() OVER (ORDER BY Class ASC NULLS FIRST)::BIGINT AS position, Class, count(*)::BIGINT AS n
 FROM card_txns GROUP BY Class
@@ -81,6 +89,16 @@ def class_distribution(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame
     )
 
 
+def class_summary(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """How much of the data is fraud, and what is the mean amount per class: count, name,
+    percent of all rows and mean present amount per label value, in one aggregate."""
+    counts = df.groupBy(roles.label).agg(F.count(F.lit(1)).alias("n"), F.avg(present(roles.amount)).alias("avg_amount"))
+    total = F.sum("n").over(Window.partitionBy())
+    return counts.select(
+        roles.label, class_label(roles.label).alias("class_name"), "n", percent_of(F.col("n"), total).alias("pct"), "avg_amount"
+    )
+
+
 def percent_of_total(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     return class_counts(df, roles)
 

@@ -125,3 +125,13 @@ def feature_projection(df: DataFrame, k: int | None = None, roles: Roles = DEFAU
 def class_labels(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Row id and class name of every row."""
     return df.select(roles.id, class_label(roles.label).alias("class_name"))
+
+
+def assign_row_id(df: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Prefix every row with a unique, never-null id; equal rows get different ids.
+
+    ``monotonically_increasing_id`` packs the partition index and the row's position in
+    its partition, so it needs no shuffle and no coordination. Ids are fixed once the
+    result is written; reading the stored table gives the same ids again.
+    """
+    return nan_to_null(df.select(F.monotonically_increasing_id().alias(id_col), *df.columns))
