@@ -172,12 +172,20 @@ def export_csv(df: DataFrame, folder: str) -> WriteResult:
     """
     clean = nan_to_null(df)
     obs = Observation(f"export_{uuid.uuid4().hex[:8]}")
-    clean.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("header", True).csv(folder)
+    writer = clean.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    # Keep text exactly: no trimming of leading or trailing spaces.
+    writer = writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.csv(folder)
     n_files, n_bytes = data_files(df.sparkSession, folder)
     return WriteResult(folder, int(obs.get["rows"]), n_files, n_bytes)
 
 
 def read_csv_export(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
     """Read an export back, binding columns by their header names, typed as ``like``."""
-    raw = spark.read.option("header", True).option("enforceSchema", False).csv(folder)
+    raw = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
     return raw.select(*[F.col(c).cast(like.schema[c].dataType).alias(c) for c in like.columns])
