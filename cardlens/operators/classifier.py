@@ -94,10 +94,15 @@ def holdout_auc(scored: DataFrame, roles: Roles = DEFAULT_ROLES) -> float | None
     return float(ev.evaluate(labelled))
 
 
-def fraud_classifier(df: DataFrame, model_path: str | None = None, roles: Roles = DEFAULT_ROLES) -> FraudModel:
-    """Train, optionally save the model to ``model_path``, score held-out rows and report AUC."""
-    model = train_fraud_classifier(df, roles)
-    if model_path:
-        model.write().overwrite().save(model_path)
+def fraud_classifier(df: DataFrame, model_path: str, roles: Roles = DEFAULT_ROLES) -> FraudModel:
+    """Train, save the model to ``model_path``, score held-out rows and report AUC.
+
+    Scoring uses the model as loaded back from ``model_path``: that is the model a later
+    scoring job would use, and it carries no training summary (which holds a reference to
+    the session and cannot be shipped to tasks).
+    """
+    trained = train_fraud_classifier(df, roles)
+    trained.write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     scored = score(model, df, roles)
     return FraudModel(model, holdout_auc(scored, roles), scored.select(roles.id, "fraud_score"))
