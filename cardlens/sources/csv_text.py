@@ -11,6 +11,9 @@ expressions:
 * a line is valid when it has as many cells as the header, every other cell is a decimal
   or scientific number, and the label is missing or a whole number.
 
+All of it is built-in, code-generated expressions: the value rule is one anchored
+regular expression over the line (see ``VALUES_LINE_PATTERN``).
+
 The header of each file is attached with a join on the file key. The header table has
 one row per file; it is broadcast when the file count is within
 ``BROADCAST_MAX_FILES`` (checked with a count), otherwise the join is a shuffle join and
@@ -30,6 +33,12 @@ MISSING_TOKENS = ["", "NA", "NaN"]
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A comma followed by an even number of double quotes up to the end of the line.
 OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One cell that passes the value rule: spaces, then a number or missing token, bare or in
+# one pair of quotes (no spaces inside them), then spaces.
+_VALUE = r"(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NA|NaN)?"
+_CELL = r' *(?:"' + _VALUE + r'"|' + _VALUE + r") *"
+# A line whose every cell passes; such a line has no comma inside quotes.
+VALUES_LINE_PATTERN = "^" + _CELL + "(?:," + _CELL + ")*$"
 BROADCAST_MAX_FILES = 200_000
 
 
@@ -86,25 +95,54 @@ def classify_lines(
     text = strip_line_end(F.col("line"))
     data = lines.where(F.col("line_no") > 1).select(*key_cols, "line_no", text.alias("text"))
     header = _header_positions(lines, key_cols, columns)
-    j = _attach_header(data, header, key_cols).withColumn("_cells", split_cells(F.col("text")))
+    j = _attach_header(data, header, key_cols)
+    # The value rule is one anchored regex over the line. A line that passes has no comma
+    # inside quotes, so a plain split gives exactly its cells; only failing lines need the
+    # quote-aware split, to tell a wrong cell count from a bad value. No higher-order
+    # function is used, so the whole parse stays in generated code.
+    values_ok = F.col("text").rlike(VALUES_LINE_PATTERN)
+    plain = F.split(F.col("text"), ",", -1)
+    quoted = F.split(F.col("text"), OUTSIDE_QUOTES_COMMA, -1)
+    staged = j.select(
+        *key_cols,
+        "line_no",
+        "text",
+        "_ncells",
+        *[f"_pos_{c}" for c in columns],
+        values_ok.alias("_values_ok"),
+        plain.alias("_cells"),
+    )
+    n_cells = F.when(F.col("_values_ok"), F.size("_cells")).otherwise(F.size(quoted))
 
-    count_ok = F.coalesce(F.size("_cells") == F.col("_ncells"), F.lit(False))
-    values_ok = F.forall("_cells", lambda c: _is_missing_cell(c) | c.rlike(NUMBER_PATTERN))
-    parsed = {}
-    for c in columns:
+    def value(c: str):
+        # On a line that passed, a cell is spaces, an optional pair of quotes and the value:
+        # removing quotes and spaces leaves the value; NA and empty cast to null.
         pos = F.col(f"_pos_{c}")
-        cell = F.when(pos > 0, F.try_element_at("_cells", pos))
-        parsed[c] = F.when(_is_missing_cell(cell), F.lit(None).cast("double")).otherwise(cell.try_cast("double"))
-    lab = parsed[label]
+        cell = F.translate(F.try_element_at("_cells", pos), '" ', "")
+        return F.when(F.col("_values_ok") & (pos > 0), F.nullif(cell, F.lit("NaN")).try_cast("double")).alias(c)
+
+    parsed = staged.select(
+        *key_cols,
+        "line_no",
+        "text",
+        "_values_ok",
+        F.coalesce(n_cells == F.col("_ncells"), F.lit(False)).alias("_count_ok"),
+        *[value(c) for c in columns],
+    )
+    lab = F.col(label)
     label_ok = lab.isNull() | ((lab == F.floor(lab)) & lab.try_cast("bigint").isNotNull())
+    flagged = parsed.withColumn("_valid", F.col("_count_ok") & F.col("_values_ok") & label_ok)
     blank = F.col("text") == ""
-    valid = count_ok & values_ok & label_ok
-    status = F.when(blank, "blank").when(valid, "loaded").otherwise("rejected")
-    reason = F.when(blank | valid, F.lit(None).cast("string")).when(~count_ok, "cell_count").otherwise("bad_value")
+    status = F.when(blank, "blank").when(F.col("_valid"), "loaded").otherwise("rejected")
+    reason = (
+        F.when(blank | F.col("_valid"), F.lit(None).cast("string"))
+        .when(~F.col("_count_ok"), "cell_count")
+        .otherwise("bad_value")
+    )
     values = [
-        (parsed[c].try_cast("bigint") if c == label else parsed[c]).alias(c) for c in columns
+        F.when(F.col("_valid"), F.col(c).try_cast("bigint") if c == label else F.col(c)).alias(c) for c in columns
     ]
-    return j.select(*key_cols, "line_no", "text", status.alias("status"), reason.alias("reason"), *values)
+    return flagged.select(*key_cols, "line_no", "text", status.alias("status"), reason.alias("reason"), *values)
 
 
 def loaded_rows(classified: DataFrame, key_cols: list[str], columns: list[str] = FEED_COLUMNS) -> DataFrame:
