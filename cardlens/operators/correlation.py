@@ -144,3 +144,10 @@ CORRELATION_PAIRS_SQL = f"""
 SELECT feature_a, feature_b, corr FROM ({CORRELATION_MATRIX_SQL}) m
 WHERE ({_position_sql('feature_a')}) > ({_position_sql('feature_b')})
 """
+TOP_LABEL_CORRELATIONS_SQL = f"""
+WITH ranked AS (
+  SELECT feature_a AS feature, abs(corr) AS abs_corr FROM ({CORRELATION_MATRIX_SQL}) m
+  WHERE feature_b = 'Class' ORDER BY abs(corr) DESC NULLS LAST, feature_a LIMIT 10)
+SELECT row_number() OVER (ORDER BY abs_corr DESC NULLS LAST, feature)::BIGINT AS position, feature, abs_corr
+FROM ranked WHERE feature <> 'Class'
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlens.frames import local_frame
-from cardlens.functions.missing import present
+from cardlens.functions.missing import present, present_sql
 from cardlens.operators.quantiles import MAX_GROUPS, exact_quantiles
 from cardlens.operators.select import quantile_trim
 from cardlens.schema import DEFAULT_ROLES, Roles, feature_columns
@@ -285,3 +285,90 @@ def feature_kde_by_class(df: DataFrame, points: int = 100, roles: Roles = DEFAUL
     if not feats:
         raise ValueError("no feature column")
     return kde_by_class(df, feats[0], points, roles)
+
+
+# Reference SQL for tests (DuckDB). Edges are i * step + lo with the last edge exactly hi;
+# a value falls in the bin whose edges hold it, the last bin closed on the right.
+def _histogram_sql(column: str, bins: int) -> str:
+    x = present_sql(column)
+    return f"""
+WITH v AS (SELECT {x} AS x FROM card_txns WHERE {x} IS NOT NULL),
+s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v HAVING count(*) > 0),
+b AS (SELECT i::INTEGER AS bin, i * ((hi - lo) / {bins}) + lo AS bin_lo,
+             CASE WHEN i = {bins - 1} THEN hi ELSE (i + 1) * ((hi - lo) / {bins}) + lo END AS bin_hi
+      FROM s, range({bins}) t(i))
+SELECT bin, bin_lo, bin_hi,
+       (SELECT count(*) FROM v WHERE x >= bin_lo AND (x < bin_hi OR (bin = {bins - 1} AND x <= bin_hi)))::BIGINT AS n
+FROM b
+"""
+
+
+AMOUNT_HISTOGRAM_SQL = _histogram_sql("Amount", 50)
+TIME_HISTOGRAM_SQL = _histogram_sql("Time", 50)
+FEATURE_HISTOGRAM_SQL = _histogram_sql("V1", 50)
+
+_T = present_sql("Time")
+TIME_HISTOGRAM_BY_CLASS_SQL = f"""
+WITH v AS (SELECT Class, {_T} AS x FROM card_txns WHERE {_T} IS NOT NULL),
+s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
+b AS (SELECT i::INTEGER AS bin, i * ((hi - lo) / 50) + lo AS bin_lo,
+             CASE WHEN i = 49 THEN hi ELSE (i + 1) * ((hi - lo) / 50) + lo END AS bin_hi FROM s, range(50) t(i)),
+c AS (SELECT Class, count(*) AS total FROM v GROUP BY Class)
+SELECT c.Class, b.bin, b.bin_lo, b.bin_hi,
+       (SELECT count(*) FROM v WHERE v.Class IS NOT DISTINCT FROM c.Class AND x >= b.bin_lo
+          AND (x < b.bin_hi OR (b.bin = 49 AND x <= b.bin_hi)))::BIGINT AS n,
+       (SELECT count(*) FROM v WHERE v.Class IS NOT DISTINCT FROM c.Class AND x >= b.bin_lo
+          AND (x < b.bin_hi OR (b.bin = 49 AND x <= b.bin_hi))) * 100.0 / c.total AS pct_of_class
+FROM c, b
+"""
+
+_A = present_sql("Amount")
+AMOUNT_DENSITY_BY_CLASS_SQL = f"""
+WITH v AS (SELECT Class, {_A} AS x FROM card_txns WHERE {_A} IS NOT NULL AND Class IN (0, 1)),
+s AS (SELECT Class, count(*) AS total,
+             CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY Class),
+b AS (SELECT Class, total, i::INTEGER AS bin, i * ((hi - lo) / 30) + lo AS bin_lo,
+             CASE WHEN i = 29 THEN hi ELSE (i + 1) * ((hi - lo) / 30) + lo END AS bin_hi FROM s, range(30) t(i)),
+n AS (SELECT b.*, (SELECT count(*) FROM v WHERE v.Class = b.Class AND x >= b.bin_lo
+          AND (x < b.bin_hi OR (b.bin = 29 AND x <= b.bin_hi)))::BIGINT AS n FROM b)
+SELECT Class, bin, bin_lo, bin_hi, n, n / (total * (bin_hi - bin_lo)) AS density FROM n
+"""
+
+
+def _box_sql(column: str, source: str) -> str:
+    x = present_sql(column)
+    return f"""
+WITH v AS (SELECT Class, {x} AS x FROM ({source}) WHERE {x} IS NOT NULL AND Class IS NOT NULL),
+q AS (SELECT Class, count(*)::BIGINT AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY Class),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q)
+SELECT f.Class, f.n, f.q1, f.median, f.q3,
+       (SELECT min(x) FROM v WHERE v.Class = f.Class AND x >= f.lf) AS whisker_lo,
+       (SELECT max(x) FROM v WHERE v.Class = f.Class AND x <= f.uf) AS whisker_hi,
+       (SELECT count(*) FROM v WHERE v.Class = f.Class AND (x < f.lf OR x > f.uf))::BIGINT AS n_outliers
+FROM f
+"""
+
+
+AMOUNT_BOX_BY_CLASS_SQL = _box_sql(
+    "Amount",
+    f"SELECT * FROM card_txns WHERE {_A} <= (SELECT quantile_cont({_A}, 0.99) FROM card_txns)",
+)
+TIME_BOX_BY_CLASS_SQL = _box_sql("Time", "SELECT * FROM card_txns")
+
+_V1 = present_sql("V1")
+FEATURE_KDE_BY_CLASS_SQL = f"""
+WITH v AS (SELECT Class, {_V1} AS x FROM card_txns WHERE {_V1} IS NOT NULL AND Class IS NOT NULL),
+s AS (SELECT Class, count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi
+      FROM v GROUP BY Class HAVING count(*) >= 2 AND stddev_samp(x) > 0),
+g AS (SELECT Class, n, h, i::INTEGER AS point,
+             CASE WHEN i = 99 THEN hi + 2 * h ELSE i * (((hi + 2 * h) - (lo - 2 * h)) / 99) + (lo - 2 * h) END AS gx
+      FROM s, range(100) t(i))
+SELECT g.Class, g.point, g.gx AS x,
+       sum(exp(-0.5 * ((g.gx - v.x) / g.h) * ((g.gx - v.x) / g.h))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN v ON v.Class = g.Class
+GROUP BY g.Class, g.point, g.gx, g.n, g.h
+"""

@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 from cardlens.frames import local_frame
 from cardlens.functions.formatting import format_count, format_money, format_money_grouped, format_pct
 from cardlens.functions.labels import percent_of
-from cardlens.functions.missing import present
+from cardlens.functions.missing import present, present_sql
 from cardlens.functions.money import exact_money_sum
 from cardlens.operators.aggregate import amount_stats, amount_summary, class_distribution
-from cardlens.operators.profile import describe_numeric, missing_values, schema_summary, size_estimate
+from cardlens.operators.profile import DESCRIBE_NUMERIC_SQL, describe_numeric, missing_values, schema_summary, size_estimate
 from cardlens.schema import DEFAULT_ROLES, Roles, is_text_like
 
 
@@ -140,3 +140,38 @@ def write_report(report: DataFrame, folder: str) -> None:
     """Write the report as one ordered text file: ``section | metric: value`` per line."""
     line = F.concat_ws("", F.col("section"), F.lit(" | "), F.col("metric"), F.lit(": "), F.coalesce(F.col("value"), F.lit("")))
     report.orderBy("position").select(line.alias("value")).coalesce(1).write.mode("errorifexists").text(folder)
+
+
+_AMOUNT = present_sql("Amount")
+# Reference SQL for tests (DuckDB).
+DATASET_INFO_SQL = f"""
+SELECT count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE Class = 1)::BIGINT AS n_fraud,
+       count(*) FILTER (WHERE Class = 0)::BIGINT AS n_legitimate,
+       count(*) FILTER (WHERE Class = 1) * 100.0 / count(*) AS fraud_pct,
+       min({_AMOUNT}) AS min_amount, max({_AMOUNT}) AS max_amount,
+       sum(({_AMOUNT})::DECIMAL(18,2))::DOUBLE / count({_AMOUNT}) AS avg_amount,
+       sum(({_AMOUNT})::DECIMAL(18,2))::DOUBLE AS total_amount,
+       33::BIGINT AS n_columns, 28::BIGINT AS n_features, 'V1' AS first_feature, 'V28' AS last_feature
+FROM card_txns
+"""
+FEATURE_STATISTICS_SQL = (
+    "SELECT feature, 'numerical' AS kind, n, mean, std, min, p25, p50, p75, max FROM ("
+    + DESCRIBE_NUMERIC_SQL
+    + ") UNION ALL SELECT 'src_file', 'categorical', count(src_file)::BIGINT, NULL::DOUBLE, NULL::DOUBLE, "
+    "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM card_txns"
+)
+FORMAT_METRICS_SQL = f"""
+WITH d AS (SELECT Class, count(*) AS n, count(*) * 100.0 / sum(count(*)) OVER () AS pct FROM card_txns GROUP BY Class),
+a AS (SELECT min({_AMOUNT}) AS mn, max({_AMOUNT}) AS mx,
+             sum(({_AMOUNT})::DECIMAL(18,2))::DOUBLE / count({_AMOUNT}) AS av,
+             sum(({_AMOUNT})::DECIMAL(18,2))::DOUBLE AS tot FROM card_txns)
+SELECT 'class_' || coalesce(Class::VARCHAR, 'null') AS metric,
+       (CASE WHEN Class = 0 THEN 'Legitimate' ELSE 'Fraudulent' END) || ': ' || format('{{:,}}', n)
+         || ' (' || printf('%.2f', pct) || '%)' AS text
+FROM d
+UNION ALL SELECT 'min_amount', printf('$%.2f', mn) FROM a
+UNION ALL SELECT 'max_amount', printf('$%.2f', mx) FROM a
+UNION ALL SELECT 'avg_amount', printf('$%.2f', av) FROM a
+UNION ALL SELECT 'total_amount', '$' || format('{{:,.2f}}', tot) FROM a
+"""

@@ -190,3 +190,7 @@ def reconciliation(csv_lines: DataFrame, columns: list[str] = FEED_COLUMNS) -> D
 def source_row_count(csv_lines: DataFrame) -> DataFrame:
     """Expected rows per inbox file: its physical lines minus one header line."""
     return csv_lines.groupBy("file_name").agg((F.count(F.lit(1)) - 1).alias("n_rows"))
+
+
+# Reference SQL for tests (DuckDB): physical lines minus the header, per inbox file.
+SOURCE_ROW_COUNT_SQL = "SELECT file_name, (count(*) - 1)::BIGINT AS n_rows FROM csv_lines GROUP BY file_name"

@@ -3,7 +3,9 @@
 import pytest
 
 from cardlens import jobs
-from cardlens.operators import aggregate, correlation, duplicates, profile, sampling, select
+from cardlens.operators import aggregate, correlation, distributions, duplicates, profile, sampling, select
+from cardlens.plans import reports
+from cardlens.sources import csv_text
 from conftest import ODD, SMALL, assert_same_rows, duck
 
 CASES = [
@@ -44,6 +46,19 @@ CASES = [
     ("source_file_profile", jobs.source_file_profile, duplicates.SOURCE_FILE_PROFILE_SQL, ["src_file"]),
     ("table_overwrite", jobs.table_overwrite, select.TABLE_SCAN_SQL, ["txn_id"]),
     ("clustered_layout", jobs.clustered_layout, select.TABLE_SCAN_SQL, ["txn_id"]),
+    ("amount_histogram", jobs.amount_histogram, distributions.AMOUNT_HISTOGRAM_SQL, ["bin"]),
+    ("time_histogram", jobs.time_histogram, distributions.TIME_HISTOGRAM_SQL, ["bin"]),
+    ("feature_histogram", jobs.feature_histogram, distributions.FEATURE_HISTOGRAM_SQL, ["bin"]),
+    ("time_histogram_by_class", jobs.time_histogram_by_class, distributions.TIME_HISTOGRAM_BY_CLASS_SQL, ["Class", "bin"]),
+    ("amount_density_by_class", jobs.amount_density_by_class, distributions.AMOUNT_DENSITY_BY_CLASS_SQL, ["Class", "bin"]),
+    ("amount_box_by_class", jobs.amount_box_by_class, distributions.AMOUNT_BOX_BY_CLASS_SQL, ["Class"]),
+    ("time_box_by_class", jobs.time_box_by_class, distributions.TIME_BOX_BY_CLASS_SQL, ["Class"]),
+    ("feature_kde_by_class", jobs.feature_kde_by_class, distributions.FEATURE_KDE_BY_CLASS_SQL, ["Class", "point"]),
+    ("top_label_correlations", jobs.top_label_correlations, correlation.TOP_LABEL_CORRELATIONS_SQL, ["position"]),
+    ("source_row_count", jobs.source_row_count, csv_text.SOURCE_ROW_COUNT_SQL, ["file_name"]),
+    ("dataset_info", jobs.dataset_info, reports.DATASET_INFO_SQL, None),
+    ("feature_statistics", jobs.feature_statistics, reports.FEATURE_STATISTICS_SQL, ["feature"]),
+    ("format_metrics", jobs.format_metrics, reports.FORMAT_METRICS_SQL, ["metric"]),
 ]
 
 
