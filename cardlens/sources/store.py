@@ -165,11 +165,16 @@ def storage_stats(spark: SparkSession, root: str, like: DataFrame, roles: Roles
     )
 
 
-def export_csv(df: DataFrame, folder: str) -> WriteResult:
-    """Write ``df`` as CSV files with a header naming every column; nulls and NaN empty.
+def export_csv(df: DataFrame, folder: str, sample_fraction: float | None = None, seed: int = 42, roles: Roles = DEFAULT_ROLES) -> WriteResult:
+    """Write ``df`` (or, with 0 < sample_fraction < 1, an exact-size random sample of it)
+    as CSV files with a header naming every column; nulls and NaN are empty cells.
 
     Doubles are written in their shortest round-trip form, so they read back equal.
     """
+    if sample_fraction is not None:
+        from cardlens.operators.sampling import exact_sample
+
+        df = exact_sample(df, sample_fraction, seed, roles=roles)
     clean = nan_to_null(df)
     obs = Observation(f"export_{uuid.uuid4().hex[:8]}")
     writer = clean.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")

@@ -16,7 +16,7 @@ from cardlens.sources import archives as zips
 from cardlens.sources import csv_text, store
 from cardlens.streaming.class_counts import class_count_stream, latest_class_counts
 from cardlens.streaming.ingest import CSV_LINES_SCHEMA, archive_stream, inbox_stream, read_batches
-from conftest import ODD, SMALL
+from support import ODD, SMALL
 
 NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 

@@ -6,7 +6,7 @@ from cardlens import jobs
 from cardlens.operators import aggregate, correlation, distributions, duplicates, profile, sampling, select
 from cardlens.plans import reports
 from cardlens.sources import csv_text
-from conftest import ODD, SMALL, assert_same_rows, duck
+from support import ODD, SMALL, assert_same_rows, duck
 
 CASES = [
     ("row_count", jobs.row_count, aggregate.ROW_COUNT_SQL, None),

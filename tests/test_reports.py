@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import classifier, duplicates
 from cardlens.plans import eda, reports
-from conftest import ODD, SMALL
+from support import ODD, SMALL
 
 
 @pytest.fixture
