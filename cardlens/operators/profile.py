@@ -1,10 +1,11 @@
 """Column profiles and descriptive statistics.
 
-Moments (count, mean, sample std, min, max) of every numeric column come from one wide
-aggregate. Exact quartiles reuse those counts and run
-:func:`cardlens.operators.quantiles.exact_quantiles` on the unpivoted columns, so the
-table is read twice however many columns it has. The approximate variant is a single
-pass with a mergeable quantile sketch.
+The numeric columns are unpivoted into (feature, value) cells with one ``stack``
+generator; moments (count, mean, sample std, min, max) per feature come from one grouped
+aggregate, and exact quartiles reuse those counts in
+:func:`cardlens.operators.quantiles.exact_quantiles`, so the table is read twice however
+many columns it has. The approximate variant is a single pass with a mergeable quantile
+sketch per column.
 """
 
 from __future__ import annotations
@@ -114,37 +115,34 @@ def class_describe(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
 
 def approx_describe(df: DataFrame, accuracy: int = 1000, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """describe_numeric in one pass: exact moments, quartiles from a sketch whose rank
-    error is at most ``n / accuracy`` (0.1% by default)."""
+    error is at most ``n / accuracy`` (0.1% by default).
+
+    The columns are unpivoted and grouped by name, so each task keeps one small sketch per
+    column and only the sketches are shuffled.
+    """
     cols = numeric_columns(df, exclude=(roles.id,))
-    aggs = []
-    for i, c in enumerate(cols):
-        x = present(F.col(c).cast("double"))
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.max(x).alias(f"max{i}"),
-            F.percentile_approx(x, QUARTILES, accuracy).alias(f"q{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.col(f"n{i}").alias("n"),
-                F.col(f"mean{i}").alias("mean"),
-                F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")).alias("std"),
-                F.col(f"min{i}").alias("min"),
-                F.element_at(F.col(f"q{i}"), 1).alias("p25"),
-                F.element_at(F.col(f"q{i}"), 2).alias("p50"),
-                F.element_at(F.col(f"q{i}"), 3).alias("p75"),
-                F.col(f"max{i}").alias("max"),
-            )
-            for i, c in enumerate(cols)
-        ]
+    x = F.col("x")
+    stats = unpivot_present(df, [], cols).groupBy("feature").agg(
+        F.count(x).alias("n"),
+        F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"),
+        F.percentile_approx(x, QUARTILES, accuracy).alias("q"),
+        F.max(x).alias("max"),
+    )
+    names = local_frame(df.sparkSession, [(c,) for c in cols], "feature string")
+    j = names.join(stats, "feature", "left")
+    return j.select(
+        "feature",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        "mean",
+        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
+        "min",
+        F.element_at("q", 1).alias("p25"),
+        F.element_at("q", 2).alias("p50"),
+        F.element_at("q", 3).alias("p75"),
+        "max",
     )
-    return wide.select(F.inline(rows))
 
 
 def approx_amount_quantiles(df: DataFrame, probs=(0.25, 0.5, 0.75, 0.99), accuracy: int = 10000, roles: Roles = DEFAULT_ROLES) -> DataFrame:

@@ -179,3 +179,22 @@ def test_correlation_with_one_class_is_null(spark):
             {"name": "Class", "type": "long", "nullable": True, "metadata": {}}]}))
     got = {(r["feature_a"], r["feature_b"]): r["corr"] for r in correlation.matrix(df).collect()}
     assert got[("V1", "Class")] is None
+
+
+def test_approx_describe_rank_error_within_bound(spark):
+    from cardlens.operators import profile
+
+    rng = np.random.default_rng(5)
+    vals = np.round(rng.lognormal(3, 1.2, 20000), 2)
+    pdf = pd.DataFrame({"txn_id": np.arange(len(vals)), "Amount": vals, "Class": (vals > 200).astype("int64")})
+    df = spark.createDataFrame(pdf)
+    got = {r["feature"]: r for r in profile.approx_describe(df, accuracy=1000).collect()}
+    exact = {r["feature"]: r for r in profile.describe_numeric(df).collect()}
+    s = np.sort(vals)
+    n = len(s)
+    for p, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+        v = got["Amount"][col]
+        lo, hi = np.searchsorted(s, v, "left"), np.searchsorted(s, v, "right") - 1
+        target = p * (n - 1)
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
+    assert got["Amount"]["n"] == exact["Amount"]["n"] and got["Amount"]["max"] == exact["Amount"]["max"]
