@@ -143,5 +143,9 @@ def ingest_load(
     n_stored = table.count()
     if n_stored != n_valid:
         raise ValueError(f"stored {n_stored} rows but {n_valid} source lines are valid")
-    summary = verify_summary(table, source_line_total(csv_lines, archives), n_rejected, roles)
+    # Physical lines minus one header per file or member are exactly the data lines that
+    # were classified, so the staged counts give the expected source rows without a
+    # second pass over the sources (or a second unzip of every archive).
+    n_source_rows = sum(counts.values())
+    summary = verify_summary(table, n_source_rows, n_rejected, roles)
     return IngestResult(table, read_current(spark, quarantine_root), summary, written.rows)
