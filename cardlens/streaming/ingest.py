@@ -24,6 +24,15 @@ from cardlens.schema import FEED_COLUMNS
 from cardlens.sources import archives as zips
 from cardlens.sources.csv_text import classify_lines
 
+# The columns Spark's binaryFile source produces.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
 CSV_LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -73,7 +82,12 @@ def landed_zip_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
 
     ``path`` is relative to ``landing_dir``.
     """
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", "true")
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.load(landing_dir)

@@ -246,3 +246,25 @@ def test_class_count_stream_restarts(spark, scratch):
     expected = {r["Class"]: r["count"] for r in txns.groupBy("Class").count().collect()}
     assert got == expected
     assert os.path.isdir(ck)
+
+
+def test_zip_drop_folder_stream(spark, scratch):
+    from cardlens.streaming.ingest import landed_zip_stream
+
+    # Made-up archives dropped into a landing folder, one with a space in its name.
+    part = (HEADER + "\n" + ",".join(_row("1", "2", "0")) + "\n" + ",".join(_row("3", "4", "1")) + "\n").encode()
+    landing = f"{scratch}/drop"
+    os.makedirs(f"{landing}/day 1")
+    for i, name in enumerate(["day 1/a.zip", "b.zip"]):
+        with open(f"{landing}/{name}", "wb") as fh:
+            fh.write(_zip({f"data/part-{i:02d}.csv": part, "README.txt": b"made up"}))
+    src = landed_zip_stream(spark, landing, files_per_batch=1)
+    table, q, ck = f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck"
+    archive_stream(src, table, q, ck).awaitTermination()
+    rows = read_batches(spark, table, zips.zip_csv_ingest(spark.createDataFrame([], "path string, content binary")).schema).collect()
+    assert sorted((r["path"], r["member"], r["line_no"]) for r in rows) == [
+        ("b.zip", "data/part-01.csv", 2),
+        ("b.zip", "data/part-01.csv", 3),
+        ("day 1/a.zip", "data/part-00.csv", 2),
+        ("day 1/a.zip", "data/part-00.csv", 3),
+    ]
