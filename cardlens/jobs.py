@@ -40,6 +40,10 @@ def class_summary(spark, folder):
     return aggregate.class_summary(cards(spark, folder))
 
 
+def fraud_rate_by_hour(spark, folder):
+    return aggregate.fraud_rate_by_hour(cards(spark, folder))
+
+
 def row_count(spark, folder):
     return aggregate.row_count(cards(spark, folder))
 

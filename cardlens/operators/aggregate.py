@@ -64,6 +64,12 @@ SELECT Class,
        avg({_AMT}) AS avg_amount
 FROM card_txns GROUP BY Class
 """
+FRAUD_RATE_BY_HOUR_SQL = f"""
+SELECT floor({present_sql("Time")} / 3600.0)::BIGINT AS hour, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE Class = 1)::BIGINT AS n_fraud,
+       count(*) FILTER (WHERE Class = 1) * 100.0 / count(*) AS fraud_pct
+FROM card_txns WHERE {present_sql("Time")} IS NOT NULL GROUP BY 1
+"""
 SORT_BY_KEY_SQL = """
 SELECT row_number() OVER (ORDER BY Class ASC NULLS FIRST)::BIGINT AS position, Class, count(*)::BIGINT AS n
 FROM card_txns GROUP BY Class
@@ -99,6 +105,18 @@ def class_summary(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     )
 
 
+def fraud_rate_by_hour(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Rows, frauds and fraud percent per hour of the capture window (hour = floor(Time /
+    3600)); rows with a missing time are left out. One partial-aggregated group-by."""
+    hour = F.floor(present(roles.time) / F.lit(3600.0)).cast("bigint")
+    return (
+        df.where(hour.isNotNull())
+        .groupBy(hour.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(roles.label) == 1).alias("n_fraud"))
+        .select("hour", "n", "n_fraud", percent_of("n_fraud", "n").alias("fraud_pct"))
+    )
+
+
 def percent_of_total(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     return class_counts(df, roles)
 

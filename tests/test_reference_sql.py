@@ -12,6 +12,7 @@ CASES = [
     ("row_count", jobs.row_count, aggregate.ROW_COUNT_SQL, None),
     ("class_distribution", jobs.class_distribution, aggregate.CLASS_DISTRIBUTION_SQL, ["Class"]),
     ("class_summary", jobs.class_summary, aggregate.CLASS_SUMMARY_SQL, ["Class"]),
+    ("fraud_rate_by_hour", jobs.fraud_rate_by_hour, aggregate.FRAUD_RATE_BY_HOUR_SQL, ["hour"]),
     ("percent_of_total", jobs.percent_of_total, aggregate.PERCENT_OF_TOTAL_SQL, ["Class"]),
     ("amount_stats", jobs.amount_stats, aggregate.AMOUNT_STATS_SQL, None),
     ("avg_amount_by_class", jobs.avg_amount_by_class, aggregate.AVG_AMOUNT_BY_CLASS_SQL, ["Class"]),
