@@ -8,15 +8,20 @@ under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from cardlens.frames import local_frame
 from cardlens.operators import aggregate, classifier, correlation, distributions, duplicates, profile, sampling, select
 from cardlens.plans import eda, ingest, reports
 from cardlens.session import read_table, run_folder
 from cardlens.sources import archives as zips
 from cardlens.sources import csv_text, store
 
+log = logging.getLogger("cardlens")
+
 CARD_TABLE = "card_txns"
 LINES_TABLE = "csv_lines"
 ARCHIVES_TABLE = "landed_archives"
@@ -264,8 +269,12 @@ def source_file_profile(spark, folder):
 
 
 def fraud_classifier(spark, folder):
-    """Held-out scores; the model is saved to a run folder and its AUC is computed."""
-    result = classifier.fraud_classifier(cards(spark, folder), model_path=run_folder(spark, "fraud_model"))
+    """Held-out scores. The model is saved to a run folder, and its held-out ROC AUC is
+    logged and written beside it as a one-row table (``holdout_auc``)."""
+    run = run_folder(spark, "fraud_model")
+    result = classifier.fraud_classifier(cards(spark, folder), model_path=f"{run}/model")
+    log.info("fraud classifier saved to %s/model; held-out ROC AUC %s", run, result.auc)
+    local_frame(spark, [(result.auc,)], "auc double").write.mode("errorifexists").parquet(f"{run}/holdout_auc")
     return result.scored
 
 
@@ -319,8 +328,9 @@ def table_overwrite(spark, folder):
     """Write the card table twice as the content of a table and read it back."""
     df = cards(spark, folder)
     root = f"{run_folder(spark, 'table_overwrite')}/transactions"
-    store.replace_table(df, root)
-    store.replace_table(df, root)
+    for _ in range(2):
+        written = store.replace_table(df, root)
+        log.info("replaced %s with %d rows (%d files, %d bytes)", root, written.rows, written.n_files, written.n_bytes)
     return store.read_current(spark, root, like=df)
 
 
@@ -341,5 +351,6 @@ def storage_stats(spark, folder):
 def csv_export(spark, folder):
     df = cards(spark, folder)
     out = f"{run_folder(spark, 'csv_export')}/export"
-    store.export_csv(df, out)
+    written = store.export_csv(df, out)
+    log.info("exported %d rows to %s: %d files, %d bytes", written.rows, out, written.n_files, written.n_bytes)
     return store.read_csv_export(spark, out, like=df)
