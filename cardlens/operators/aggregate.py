@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.labels import class_label, percent_of
 from cardlens.functions.missing import present, present_sql
 from cardlens.functions.money import exact_money_sum
-from cardlens.operators.quantiles import exact_quantiles
+from cardlens.operators.quantiles import exact_quantiles, may_need_seed
 from cardlens.operators.ranking import smallest_rows
 from cardlens.schema import DEFAULT_ROLES, Roles
 
@@ -160,7 +160,7 @@ def avg_fraud_amount(df: DataFrame, limit: int | None = 1000, roles: Roles = DEF
 
 def amount_quantile(df: DataFrame, p: float = 0.99, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Exact quantile of present amounts, linear interpolation; one row (p, value)."""
-    q = exact_quantiles(df.select(present(roles.amount).alias("x")), [], "x", [p])
+    q = exact_quantiles(df.select(present(roles.amount).alias("x")), [], "x", [p], seed=may_need_seed(df))
     return q.select("p", "value")
 
 

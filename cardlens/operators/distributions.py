@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cardlens.frames import local_frame
 from cardlens.functions.missing import present, present_sql
-from cardlens.operators.quantiles import MAX_GROUPS, exact_quantiles
+from cardlens.operators.quantiles import MAX_GROUPS, exact_quantiles, may_need_seed
 from cardlens.operators.select import quantile_trim
 from cardlens.schema import DEFAULT_ROLES, Roles, feature_columns
 
@@ -200,7 +200,7 @@ def box_by_class(df: DataFrame, column: str, whisker: float = 1.5, roles: Roles
     """
     label = roles.label
     data = df.where(F.col(label).isNotNull()).select(label, present(F.col(column).cast("double")).alias("x")).where(F.col("x").isNotNull())
-    q = exact_quantiles(data, [label], "x", [0.25, 0.5, 0.75]).collect()
+    q = exact_quantiles(data, [label], "x", [0.25, 0.5, 0.75], seed=may_need_seed(df)).collect()
     per: dict = {}
     for r in q:
         per.setdefault(r[label], {"n": r["n"]})[r["p"]] = r["value"]

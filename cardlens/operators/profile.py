@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cardlens.frames import local_frame
 from cardlens.functions.missing import is_missing, present, present_sql
-from cardlens.operators.quantiles import MAX_GROUPS, exact_quantiles
+from cardlens.operators.quantiles import MAX_GROUPS, exact_quantiles, may_need_seed, read_sketch, sketch_column
 from cardlens.schema import (
     DEFAULT_ROLES,
     Roles,
@@ -58,20 +58,20 @@ def unpivot_present(df: DataFrame, group_cols: list[str], cols: list[str]) -> Da
     return stacked.where(F.col("x").isNotNull())
 
 
-def _moments(long_df: DataFrame, keys: list[str]) -> list[dict]:
-    """n, mean, sample std, min and max per (group, feature) of the unpivoted cells."""
+def _moments(long_df: DataFrame, keys: list[str], seed: bool) -> list[dict]:
+    """n, mean, sample std, min and max per (group, feature) of the unpivoted cells; with
+    ``seed``, also the quantile sketch that seeds exact quartiles of large groups."""
     x = F.col("x")
-    rows = (
-        long_df.groupBy(*keys)
-        .agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
-        .limit(MAX_GROUPS + 1)
-        .collect()
-    )
+    aggs = [F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")]
+    if seed:
+        aggs.append(sketch_column(x, QUARTILES).alias("_sketch"))
+    rows = long_df.groupBy(*keys).agg(*aggs).limit(MAX_GROUPS + 1).collect()
     if len(rows) > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} groups")
     out = []
     for r in rows:
         d = r.asDict()
+        d["sketch"] = read_sketch(d.pop("_sketch"), QUARTILES) if seed else None
         if d["n"] < 2:
             d["std"] = None
         out.append(d)
@@ -82,7 +82,7 @@ def _describe(df: DataFrame, group_cols: list[str], cols: list[str]) -> DataFram
     spark: SparkSession = df.sparkSession
     keys = group_cols + ["feature"]
     long_df = unpivot_present(df, group_cols, cols)
-    moments = _moments(long_df, keys)
+    moments = _moments(long_df, keys, may_need_seed(df))
     # Columns without any present value still get a row (n = 0, statistics null).
     seen = {tuple(m[k] for k in keys) for m in moments}
     groups = {tuple(m[g] for g in group_cols) for m in moments} if group_cols else {()}

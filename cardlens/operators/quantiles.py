@@ -14,8 +14,12 @@ hold billions of distinct doubles. Here the work is split by exact counting inst
 3. a final pass keeps only rows inside each bracket, collapses ties to (value, count) and
    walks a cumulative sum to the two order statistics.
 
-On small groups step 2 never runs. Only per-group statistics and bucket counts reach the
-driver; the number of groups is checked before anything is collected.
+On small groups step 2 never runs. On large groups the first bracket comes from a quantile
+sketch computed in step 1 (rank error about n / 10000): the first pass of step 2 counts the
+rows below and above it, keeps it if the wanted ranks are inside, and otherwise falls
+back to the group's whole range, so results are exact either way. Only per-group
+statistics and bucket counts reach the driver; the number of groups is checked before
+anything is collected.
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ from cardlens.frames import local_frame
 MAX_BRACKET = 2_000_000
 BUCKETS = 1024
 MAX_GROUPS = 100_000
+# Quantile sketch used to seed the brackets of large groups: rank error about n / 10000.
+SKETCH_ACCURACY = 10_000
+SKETCH_MARGIN = 5.0 / SKETCH_ACCURACY
 
 
 @dataclass
@@ -46,9 +53,15 @@ class _Bracket:
     hi: float
     offset: int  # rows of the group below ``lo``
     inside: int  # rows of the group in [lo, hi]
+    g_min: float = 0.0  # the group's range, to fall back to
+    g_max: float = 0.0
+    seeded: bool = False  # [lo, hi] comes from a sketch and is not yet counted
 
     def settled(self, max_bracket: int) -> bool:
-        return self.lo == self.hi or self.inside <= max_bracket
+        return not self.seeded and (self.lo == self.hi or self.inside <= max_bracket)
+
+    def reset(self) -> None:
+        self.lo, self.hi, self.offset, self.inside, self.seeded = self.g_min, self.g_max, 0, self.n, False
 
 
 def _ranks(p: float, n: int) -> tuple[int, int, float]:
@@ -58,15 +71,50 @@ def _ranks(p: float, n: int) -> tuple[int, int, float]:
     return k_lo, k_hi, pos - k_lo
 
 
-def group_stats(long_df: DataFrame, group_cols: list[str], value_col: str) -> list[dict]:
-    """Per group n, min and max of ``value_col`` (rows must already be present values)."""
-    stats = long_df.groupBy(*group_cols).agg(
-        F.count(value_col).alias("n"), F.min(value_col).alias("min"), F.max(value_col).alias("max")
-    )
-    rows = stats.limit(MAX_GROUPS + 1).collect()
+def sketch_probs(probs: list[float]) -> list[float]:
+    """Probabilities just below and above each wanted one, for seeding brackets."""
+    out = set()
+    for p in probs:
+        out.add(max(0.0, p - SKETCH_MARGIN))
+        out.add(min(1.0, p + SKETCH_MARGIN))
+    return sorted(out)
+
+
+def sketch_column(x, probs: list[float]):
+    """Aggregate expression of the seeding sketch over column ``x``."""
+    return F.percentile_approx(x, sketch_probs(probs), SKETCH_ACCURACY)
+
+
+def read_sketch(values, probs: list[float]) -> dict | None:
+    """{p: (low, high)} from a sketch aggregate's result, or None."""
+    if values is None:
+        return None
+    at = dict(zip(sketch_probs(probs), values))
+    return {float(p): (at[max(0.0, p - SKETCH_MARGIN)], at[min(1.0, p + SKETCH_MARGIN)]) for p in probs}
+
+
+def may_need_seed(table: DataFrame, max_bracket: int | None = None) -> bool:
+    """Whether a group of ``table`` can exceed the bracket limit: a row count of the source
+    table (cheap on Parquet: no column is decoded) bounds every group's size."""
+    return table.count() > (MAX_BRACKET if max_bracket is None else max_bracket)
+
+
+def group_stats(long_df: DataFrame, group_cols: list[str], value_col: str, probs: list[float] | None = None) -> list[dict]:
+    """Per group n, min and max of ``value_col`` (rows must already be present values), and
+    with ``probs`` a sketch that seeds the brackets of large groups."""
+    aggs = [F.count(value_col).alias("n"), F.min(value_col).alias("min"), F.max(value_col).alias("max")]
+    if probs:
+        aggs.append(sketch_column(F.col(value_col), probs).alias("_sketch"))
+    rows = long_df.groupBy(*group_cols).agg(*aggs).limit(MAX_GROUPS + 1).collect()
     if len(rows) > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} groups; quantiles are per group statistics")
-    return [r.asDict() for r in rows]
+    out = []
+    for r in rows:
+        d = r.asDict()
+        if probs:
+            d["sketch"] = read_sketch(d.pop("_sketch"), probs)
+        out.append(d)
+    return out
 
 
 def _bracket_frame(spark: SparkSession, brackets: list[_Bracket], group_cols: list[str], schema_of: DataFrame):
@@ -79,9 +127,10 @@ def _bracket_frame(spark: SparkSession, brackets: list[_Bracket], group_cols: li
         T.StructField("_khi", T.LongType()),
         T.StructField("_frac", T.DoubleType()),
         T.StructField("_n", T.LongType()),
+        T.StructField("_seeded", T.BooleanType()),
     ]
     data = [
-        (*b.key, float(b.p), float(b.lo), float(b.hi), b.offset, b.k_lo, b.k_hi, float(b.frac), b.n)
+        (*b.key, float(b.p), float(b.lo), float(b.hi), b.offset, b.k_lo, b.k_hi, float(b.frac), b.n, b.seeded)
         for b in brackets
     ]
     return local_frame(spark, data, T.StructType(fields))
@@ -102,11 +151,16 @@ def _join_brackets(long_df: DataFrame, bf: DataFrame, group_cols: list[str]) ->
 
 
 def _refine(long_df: DataFrame, group_cols: list[str], open_: list[_Bracket], buckets: int) -> None:
+    """One pass: count rows per equal-width bucket of each open bracket and shrink it to the
+    buckets holding its ranks. A sketch-seeded bracket also counts the rows below and
+    above it; if its ranks are not inside, it falls back to the group's whole range."""
     spark = long_df.sparkSession
     bf = _bracket_frame(spark, open_, group_cols, long_df)
-    j = _join_brackets(long_df, bf, group_cols).where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.least(F.floor((F.col("_x") - F.col("_lo")) / width * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
+    x, lo, hi = F.col("_x"), F.col("_lo"), F.col("_hi")
+    j = _join_brackets(long_df, bf, group_cols).where(F.col("_seeded") | x.between(lo, hi))
+    width = hi - lo
+    inner = F.when(width == 0, F.lit(0)).otherwise(F.least(F.floor((x - lo) / width * F.lit(float(buckets))), F.lit(buckets - 1)))
+    b = F.when(x < lo, F.lit(-1)).when(x > hi, F.lit(buckets)).otherwise(inner).cast("int")
     hist = (
         j.groupBy(*group_cols, "p", b.alias("b"))
         .agg(F.count(F.lit(1)).alias("c"), F.min("_x").alias("lo"), F.max("_x").alias("hi"))
@@ -117,6 +171,14 @@ def _refine(long_df: DataFrame, group_cols: list[str], open_: list[_Bracket], bu
         by_key.setdefault((tuple(r[g] for g in group_cols), r["p"]), []).append(r)
     for br in open_:
         rows = sorted(by_key.get((br.key, br.p), []), key=lambda r: r["b"])
+        if br.seeded:
+            below = sum(r["c"] for r in rows if r["b"] < 0)
+            above = sum(r["c"] for r in rows if r["b"] >= buckets)
+            if not (below <= br.k_lo and br.k_hi < br.n - above):
+                br.reset()
+                continue
+            br.offset, br.seeded = below, False
+            rows = [r for r in rows if 0 <= r["b"] < buckets]
         cum = br.offset
         lo_row = hi_row = None
         below_lo = inside = 0
@@ -140,12 +202,15 @@ def exact_quantiles(
     stats: list[dict] | None = None,
     max_bracket: int | None = None,
     buckets: int = BUCKETS,
+    seed: bool = False,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, one row per (group, p).
 
     ``long_df`` holds the group columns and the value; null values are skipped (callers
     turn NaN into null first). ``stats`` may supply n/min/max per group as dicts with the
-    group columns and keys ``n``, ``min``, ``max``. Output: group columns, ``p``, ``n``,
+    group columns and keys ``n``, ``min``, ``max`` (and ``sketch``). ``seed`` computes the
+    seeding sketch with the statistics; worth it only when a group may exceed
+    ``max_bracket`` rows (see :func:`may_need_seed`). Output: group columns, ``p``, ``n``,
     ``value`` (null for an empty group).
     """
     limit = MAX_BRACKET if max_bracket is None else max_bracket
@@ -155,16 +220,23 @@ def exact_quantiles(
     spark = long_df.sparkSession
     long_df = long_df.select(*group_cols, F.col(value_col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     if stats is None:
-        stats = group_stats(long_df, group_cols, "_x")
+        stats = group_stats(long_df, group_cols, "_x", probs if seed else None)
     brackets: list[_Bracket] = []
     for s in stats:
         n = int(s["n"] or 0)
         if n == 0:
             continue
+        sketch = s.get("sketch")
         for p in probs:
             k_lo, k_hi, frac = _ranks(float(p), n)
             key = tuple(s[g] for g in group_cols)
-            brackets.append(_Bracket(key, float(p), n, k_lo, k_hi, frac, float(s["min"]), float(s["max"]), 0, n))
+            g_min, g_max = float(s["min"]), float(s["max"])
+            br = _Bracket(key, float(p), n, k_lo, k_hi, frac, g_min, g_max, 0, n, g_min, g_max)
+            if n > limit and sketch and sketch.get(float(p)) and g_min < g_max:
+                # A large group starts from the sketch's narrow bracket, checked by counting.
+                br.lo, br.hi = (float(v) for v in sketch[float(p)])
+                br.seeded = True
+            brackets.append(br)
     # Each pass narrows every open bracket to at most a few of ``buckets`` sub-ranges.
     for _ in range(64):
         open_ = [b for b in brackets if not b.settled(limit)]
@@ -250,7 +322,7 @@ def exact_quantile_values(df: DataFrame, column: str, probs: list[float]) -> dic
     from cardlens.functions.missing import present
 
     long_df = df.select(present(column).alias("x"))
-    rows = exact_quantiles(long_df, [], "x", probs).collect()
+    rows = exact_quantiles(long_df, [], "x", probs, seed=may_need_seed(df)).collect()
     got = {r["p"]: r["value"] for r in rows}
     return {float(p): got.get(float(p)) for p in probs}
 

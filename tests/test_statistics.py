@@ -198,3 +198,20 @@ def test_approx_describe_rank_error_within_bound(spark):
         target = p * (n - 1)
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
     assert got["Amount"]["n"] == exact["Amount"]["n"] and got["Amount"]["max"] == exact["Amount"]["max"]
+
+
+def test_seeded_brackets_are_exact_even_with_a_wrong_sketch(spark):
+    from cardlens.operators.quantiles import group_stats
+
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([np.round(rng.lognormal(2, 1.0, 3000), 2), np.full(500, 1.0)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    probs = [0.1, 0.5, 0.9]
+    expected = {p: float(np.quantile(vals, p)) for p in probs}
+    long_df = df.select(F.col("x").alias("_x"))
+    good = group_stats(long_df, [], "_x", probs)
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, [], "x", probs, stats=good, max_bracket=50, buckets=8).collect()}
+    assert got == pytest.approx(expected, abs=1e-9)
+    wrong = [dict(good[0], sketch={p: (1e6, 2e6) for p in probs})]  # a bracket far above every rank
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, [], "x", probs, stats=wrong, max_bracket=50, buckets=8).collect()}
+    assert got == pytest.approx(expected, abs=1e-9)
