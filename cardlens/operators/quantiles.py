@@ -117,7 +117,7 @@ def group_stats(long_df: DataFrame, group_cols: list[str], value_col: str, probs
     return out
 
 
-def _bracket_frame(spark: SparkSession, brackets: list[_Bracket], group_cols: list[str], schema_of: DataFrame):
+def _bracket_rows(brackets: list[_Bracket], group_cols: list[str], schema_of: DataFrame) -> tuple[list[tuple], T.StructType]:
     fields = [schema_of.schema[g] for g in group_cols] + [
         T.StructField("p", T.DoubleType()),
         T.StructField("_lo", T.DoubleType()),
@@ -133,16 +133,26 @@ def _bracket_frame(spark: SparkSession, brackets: list[_Bracket], group_cols: li
         (*b.key, float(b.p), float(b.lo), float(b.hi), b.offset, b.k_lo, b.k_hi, float(b.frac), b.n, b.seeded)
         for b in brackets
     ]
-    return local_frame(spark, data, T.StructType(fields))
+    return data, T.StructType(fields)
 
 
-def _join_brackets(long_df: DataFrame, bf: DataFrame, group_cols: list[str]) -> DataFrame:
+def _attach_constants(long_df: DataFrame, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """Each row of ``long_df`` once per driver-side row. Without group columns there is one
+    such row per wanted probability, so they travel as literal structs expanded by
+    ``inline`` in the same stage: no join, and a fan-out bounded by the probabilities."""
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, schema.fields)]) for r in rows
+    ]
+    return long_df.select("*", F.inline(F.array(*structs)))
+
+
+def _join_brackets(long_df: DataFrame, rows: list[tuple], schema: T.StructType, group_cols: list[str]) -> DataFrame:
     """Attach each row's brackets. The bracket table has one row per (group, p), a size
-    bounded by MAX_GROUPS * len(probs), so it is broadcast."""
+    bounded by MAX_GROUPS * len(probs), so it is broadcast; without groups it is a few
+    literal rows."""
     if not group_cols:
-        left = long_df.withColumn("_g", F.lit(0))
-        right = bf.withColumn("_g", F.lit(0))
-        return left.join(F.broadcast(right), "_g").drop("_g")
+        return _attach_constants(long_df, rows, schema)
+    bf = local_frame(long_df.sparkSession, rows, schema)
     cond = [long_df[g].eqNullSafe(bf[g]) for g in group_cols]
     joined = long_df.join(F.broadcast(bf), cond, "inner")
     return joined.select(
@@ -154,10 +164,9 @@ def _refine(long_df: DataFrame, group_cols: list[str], open_: list[_Bracket], bu
     """One pass: count rows per equal-width bucket of each open bracket and shrink it to the
     buckets holding its ranks. A sketch-seeded bracket also counts the rows below and
     above it; if its ranks are not inside, it falls back to the group's whole range."""
-    spark = long_df.sparkSession
-    bf = _bracket_frame(spark, open_, group_cols, long_df)
+    rows, schema = _bracket_rows(open_, group_cols, long_df)
     x, lo, hi = F.col("_x"), F.col("_lo"), F.col("_hi")
-    j = _join_brackets(long_df, bf, group_cols).where(F.col("_seeded") | x.between(lo, hi))
+    j = _join_brackets(long_df, rows, schema, group_cols).where(F.col("_seeded") | x.between(lo, hi))
     width = hi - lo
     inner = F.when(width == 0, F.lit(0)).otherwise(F.least(F.floor((x - lo) / width * F.lit(float(buckets))), F.lit(buckets - 1)))
     b = F.when(x < lo, F.lit(-1)).when(x > hi, F.lit(buckets)).otherwise(inner).cast("int")
@@ -267,7 +276,6 @@ def _final_pass(long_df: DataFrame, group_cols: list[str], probs: list[float], s
     they are gathered into one sorted list per bracket and the order statistics are read
     at their ranks minus the rows below the bracket.
     """
-    spark = long_df.sparkSession
     probs = [float(p) for p in probs]
     merged: dict = {}
     for b in scanned:
@@ -289,14 +297,7 @@ def _final_pass(long_df: DataFrame, group_cols: list[str], probs: list[float], s
             b = by_p.get(p)
             row += [b.k_lo, b.k_hi, float(b.frac)] if b else [None, None, None]
         rows.append(tuple(row))
-    bf = local_frame(spark, rows, T.StructType(fields))
-    if group_cols:
-        cond = [long_df[g].eqNullSafe(bf[g]) for g in group_cols]
-        j = long_df.join(F.broadcast(bf), cond, "inner").select(
-            *[long_df[g] for g in group_cols], long_df["_x"], *[bf[c] for c in bf.columns if c not in group_cols]
-        )
-    else:
-        j = long_df.withColumn("_g", F.lit(0)).join(F.broadcast(bf.withColumn("_g", F.lit(0))), "_g").drop("_g")
+    j = _join_brackets(long_df, rows, T.StructType(fields), group_cols)
     inside = j.where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
     keep = [*group_cols, "_bid", "_off", "_n"] + [f"_{c}{i}" for i in range(len(probs)) for c in ("klo", "khi", "frac")]
     # At most max_bracket values per bracket, so the sorted list is bounded.
