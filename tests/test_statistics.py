@@ -215,3 +215,33 @@ def test_seeded_brackets_are_exact_even_with_a_wrong_sketch(spark):
     wrong = [dict(good[0], sketch={p: (1e6, 2e6) for p in probs})]  # a bracket far above every rank
     got = {r["p"]: r["value"] for r in exact_quantiles(df, [], "x", probs, stats=wrong, max_bracket=50, buckets=8).collect()}
     assert got == pytest.approx(expected, abs=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_amount_quantiles_within_rank_error(spark, folder):
+    """Each sketch value is a present amount whose rank lies within 0.001 * n of p * (n - 1),
+    and values do not decrease with p; checked against the sorted amounts."""
+    import os
+
+    from cardlens import jobs
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = sorted((r["p"], r["value"]) for r in jobs.approx_amount_quantiles(spark, path).collect())
+    amounts = [r["Amount"] for r in spark.read.parquet(f"{path}/card_txns.parquet").select("Amount").collect()]
+    s = np.sort(np.array([a for a in amounts if a is not None and not math.isnan(a)]))
+    n = len(s)
+    assert [p for p, _ in got] == [0.25, 0.5, 0.75, 0.99]
+    assert [v for _, v in got] == sorted(v for _, v in got)
+    for p, v in got:
+        assert v in set(s.tolist())
+        lo, hi = np.searchsorted(s, v, "left"), np.searchsorted(s, v, "right") - 1
+        target = p * (n - 1)
+        assert lo - 0.001 * n <= target <= hi + 0.001 * n
+
+
+def test_approx_amount_quantiles_of_no_amount_are_null(spark):
+    from cardlens.operators import profile
+
+    df = spark.createDataFrame([(1, float("nan"), 0), (2, None, 1)], "txn_id bigint, Amount double, Class bigint")
+    got = sorted((r["p"], r["value"]) for r in profile.approx_amount_quantiles(df).collect())
+    assert got == [(0.25, None), (0.5, None), (0.75, None), (0.99, None)]
