@@ -87,3 +87,57 @@ def test_complete_eda_runs_every_step(spark, cards):
     results = eda.complete_eda(cards, 0.5)
     assert set(results) == set(eda.STEPS)
     assert results["class_distribution"].agg(F.sum("n")).first()[0] == int(cards.count() * 0.5)
+
+
+# Made-up records: equal except for the id, -0.0 against 0.0, NaN, nulls in swapped
+# positions (which hash alike but are different records) and one record repeated often.
+DUP_ROWS = [
+    (1, "a.csv", 1.0, 0.0, 10.0, 0),
+    (2, "a.csv", 1.0, -0.0, 10.0, 0),
+    (3, "b.csv", float("nan"), 2.0, None, 1),
+    (4, "b.csv", float("nan"), 2.0, None, 1),
+    (5, "c.csv", None, 3.0, 3.0, 0),
+    (6, "c.csv", 3.0, None, 3.0, 0),
+    (7, "c.csv", 3.0, 3.0, None, 0),
+    (8, "d.csv", 4.0, 4.0, 4.0, 1),
+] + [(100 + i, "hot.csv", 5.0, 5.0, 5.0, 0) for i in range(40)]
+DUP_SCHEMA = "txn_id bigint, src_file string, Time double, V1 double, Amount double, Class bigint"
+
+
+def _brute_force_groups(rows):
+    def norm(v):
+        if isinstance(v, float) and v != v:
+            return "nan"
+        return 0.0 if v == 0 else v
+
+    groups = {}
+    for r in rows:
+        groups.setdefault(tuple(norm(v) for v in r[1:]), []).append(r[0])
+    return groups
+
+
+@pytest.mark.parametrize(
+    "max_candidates,direct_max_rows",
+    [(duplicates.MAX_CANDIDATE_HASHES, 0), (0, 0), (duplicates.MAX_CANDIDATE_HASHES, duplicates.DIRECT_MAX_ROWS)],
+    ids=["hash-pass", "too-many-candidates", "small-table"],
+)
+def test_duplicates_against_brute_force(spark, max_candidates, direct_max_rows):
+    df = spark.createDataFrame(DUP_ROWS, DUP_SCHEMA)
+    groups = _brute_force_groups(DUP_ROWS)
+    report = {
+        (r["first_txn_id"], r["n_copies"])
+        for r in duplicates.exact_duplicate_report(df, max_candidates=max_candidates, direct_max_rows=direct_max_rows).collect()
+    }
+    assert report == {(min(ids), len(ids)) for ids in groups.values() if len(ids) >= 2}
+    kept = sorted(r["txn_id"] for r in duplicates.dedup_transactions(df, max_candidates=max_candidates, direct_max_rows=direct_max_rows).collect())
+    assert kept == sorted(min(ids) for ids in groups.values())
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD], ids=["sf0.01", "odd"])
+def test_hash_pass_equals_direct_grouping_on_given_tables(spark, folder):
+    df = spark.read.parquet(f"{folder}/card_txns.parquet")
+    for op in (duplicates.exact_duplicate_report, duplicates.dedup_transactions):
+        forced = op(df, direct_max_rows=0)
+        direct = op(df)
+        assert forced.count() == direct.count()
+        assert forced.exceptAll(direct).count() == 0 and direct.exceptAll(forced).count() == 0
