@@ -208,6 +208,10 @@ def class_describe(spark, folder):
     return profile.class_describe(cards(spark, folder))
 
 
+def feature_class_separation(spark, folder):
+    return profile.feature_class_separation(cards(spark, folder))
+
+
 def approx_describe(spark, folder):
     return profile.approx_describe(cards(spark, folder))
 

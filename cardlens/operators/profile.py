@@ -10,7 +10,7 @@ sketch per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,6 +113,54 @@ def class_describe(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     return _describe(df, [roles.label], numeric_columns(df, exclude=(roles.id, roles.label)))
 
 
+def feature_class_separation(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """How far each model input (time, features, amount) moves between the classes.
+
+    Per column: present count, mean and sample std of legitimate rows (label 0) and of
+    fraudulent rows (any other label; rows without a label are left out), the difference
+    of means (fraud minus legitimate) and the standardized difference, Cohen's d, with the
+    pooled sample variance (SS_legit + SS_fraud) / (n_legit + n_fraud - 2). ``position``
+    ranks the columns by |d|, largest first; columns without a d follow in table order.
+
+    One pass: the columns are unpivoted and grouped by name, so each task keeps a few sums
+    per (column, class) and only those are shuffled.
+    """
+    feats = feature_columns(df, roles.feature_prefix)
+    cols = [c for c in df.columns if c == roles.time or c in feats or c == roles.amount]
+    lab = F.col(roles.label)
+    fraud = F.when(lab == 0, F.lit(False)).when(lab.isNotNull(), F.lit(True))
+    labelled = df.select(fraud.alias("_fraud"), *cols).where(F.col("_fraud").isNotNull())
+    long_df = unpivot_present(labelled, ["_fraud"], cols)
+    x = F.col("x")
+
+    def side(is_fraud: bool, name: str):
+        v = F.when(F.col("_fraud") == F.lit(is_fraud), x)
+        return [
+            F.count(v).alias(f"n_{name}"),
+            F.avg(v).alias(f"mean_{name}"),
+            F.stddev_samp(v).alias(f"std_{name}"),
+            (F.var_pop(v) * F.count(v)).alias(f"_ss_{name}"),
+        ]
+
+    stats = long_df.groupBy("feature").agg(*side(False, "legit"), *side(True, "fraud"))
+    names = local_frame(df.sparkSession, [(c, i) for i, c in enumerate(cols)], "feature string, _pos int")
+    j = names.join(stats, "feature", "left")
+    n0, n1 = F.coalesce(F.col("n_legit"), F.lit(0)), F.coalesce(F.col("n_fraud"), F.lit(0))
+    pooled = F.try_divide(F.col("_ss_legit") + F.col("_ss_fraud"), (n0 + n1 - 2).cast("double"))
+    diff = F.col("mean_fraud") - F.col("mean_legit")
+    d = F.when(n0 + n1 > 2, F.try_divide(diff, F.sqrt(pooled)))
+    scored = j.select(
+        "feature", "_pos", n0.cast("bigint").alias("n_legit"), "mean_legit", "std_legit",
+        n1.cast("bigint").alias("n_fraud"), "mean_fraud", "std_fraud", diff.alias("mean_diff"), d.alias("effect_size"),
+    )
+    # One row per column, so this window sorts a handful of rows.
+    w = Window.orderBy(F.abs("effect_size").desc_nulls_last(), F.col("_pos"))
+    return scored.select(
+        F.row_number().over(w).cast("bigint").alias("position"),
+        "feature", "n_legit", "mean_legit", "std_legit", "n_fraud", "mean_fraud", "std_fraud", "mean_diff", "effect_size",
+    )
+
+
 def approx_describe(df: DataFrame, accuracy: int = 1000, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """describe_numeric in one pass: exact moments, quartiles from a sketch whose rank
     error is at most ``n / accuracy`` (0.1% by default).
@@ -258,6 +306,34 @@ CLASS_DESCRIBE_SQL = (
     + ", ".join(f'({_present_sql(c)})::DOUBLE AS "{c}"' for c in _NUMERIC)
     + ' FROM card_txns) ON COLUMNS(* EXCLUDE (Class)) INTO NAME feature VALUE x) GROUP BY Class, feature'
 )
+_MODEL_INPUTS = ", ".join(f'({_present_sql(c)})::DOUBLE AS "{c}"' for c in _NUMERIC)
+_SIDE_STATS = ", ".join(
+    f"count(x) FILTER (WHERE fraud = {v})::BIGINT AS n_{name}, avg(x) FILTER (WHERE fraud = {v}) AS mean_{name}, "
+    f"stddev_samp(x) FILTER (WHERE fraud = {v}) AS std_{name}, "
+    f"var_pop(x) FILTER (WHERE fraud = {v}) * count(x) FILTER (WHERE fraud = {v}) AS ss_{name}"
+    for v, name in ((0, "legit"), (1, "fraud"))
+)
+FEATURE_CLASS_SEPARATION_SQL = f"""
+WITH cells AS (
+  UNPIVOT (SELECT CASE WHEN Class = 0 THEN 0 ELSE 1 END AS fraud, {_MODEL_INPUTS}
+           FROM card_txns WHERE Class IS NOT NULL)
+  ON COLUMNS(* EXCLUDE (fraud)) INTO NAME feature VALUE x
+),
+stats AS (SELECT feature, {_SIDE_STATS} FROM cells GROUP BY feature),
+names AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(_NUMERIC))}) t(feature, pos)),
+scored AS (
+  SELECT names.feature, pos, coalesce(n_legit, 0)::BIGINT AS n_legit, mean_legit, std_legit,
+         coalesce(n_fraud, 0)::BIGINT AS n_fraud, mean_fraud, std_fraud, mean_fraud - mean_legit AS mean_diff,
+         CASE WHEN coalesce(n_legit, 0) + coalesce(n_fraud, 0) > 2
+                   AND (ss_legit + ss_fraud) / (coalesce(n_legit, 0) + coalesce(n_fraud, 0) - 2) > 0
+              THEN (mean_fraud - mean_legit)
+                   / sqrt((ss_legit + ss_fraud) / (coalesce(n_legit, 0) + coalesce(n_fraud, 0) - 2)) END AS effect_size
+  FROM names LEFT JOIN stats ON names.feature = stats.feature
+)
+SELECT row_number() OVER (ORDER BY abs(effect_size) DESC NULLS LAST, pos)::BIGINT AS position, feature,
+       n_legit, mean_legit, std_legit, n_fraud, mean_fraud, std_fraud, mean_diff, effect_size
+FROM scored
+"""
 _ALL_COLUMNS = ["txn_id", "src_file"] + _NUMERIC + ["Class"]
 _DTYPES = {"txn_id": "bigint", "src_file": "string", "Class": "bigint"}
 COLUMN_PROFILE_SQL = " UNION ALL ".join(

@@ -35,6 +35,7 @@ CASES = [
     ("prefix_sample", jobs.prefix_sample, sampling.PREFIX_SAMPLE_SQL, ["txn_id"]),
     ("describe_numeric", jobs.describe_numeric, profile.DESCRIBE_NUMERIC_SQL, ["feature"]),
     ("class_describe", jobs.class_describe, profile.CLASS_DESCRIBE_SQL, ["Class", "feature"]),
+    ("feature_class_separation", jobs.feature_class_separation, profile.FEATURE_CLASS_SEPARATION_SQL, ["position"]),
     ("column_profile", jobs.column_profile, profile.COLUMN_PROFILE_SQL, ["position"]),
     ("missing_values", jobs.missing_values, profile.MISSING_VALUES_SQL, ["column_name"]),
     ("dtype_counts", jobs.dtype_counts, profile.DTYPE_COUNTS_SQL, ["dtype"]),

@@ -245,3 +245,32 @@ def test_approx_amount_quantiles_of_no_amount_are_null(spark):
     df = spark.createDataFrame([(1, float("nan"), 0), (2, None, 1)], "txn_id bigint, Amount double, Class bigint")
     got = sorted((r["p"], r["value"]) for r in profile.approx_amount_quantiles(df).collect())
     assert got == [(0.25, None), (0.5, None), (0.75, None), (0.99, None)]
+
+
+def test_feature_class_separation_against_brute_force(spark):
+    """Label 2 counts as fraud and a null label is left out; V3 is constant, so its pooled
+    std is 0 and it has no effect size; NaN is missing."""
+    from cardlens.operators import profile
+
+    rows = TINY + [(10, 5.0, 9.0, float("nan"), 7.0, 3.0, 2), (11, 6.0, 1.0, 1.0, 7.0, 4.0, None)]
+    df = spark.createDataFrame(rows, TINY_SCHEMA)
+    got = {r["feature"]: r for r in profile.feature_class_separation(df).collect()}
+    assert set(got) == {"Time", "V1", "V2", "V3", "Amount"}
+    for i, c in enumerate(["Time", "V1", "V2", "V3", "Amount"], start=1):
+        legit = [r[i] for r in rows if r[6] == 0 and r[i] is not None and not math.isnan(r[i])]
+        fraud = [r[i] for r in rows if r[6] not in (0, None) and r[i] is not None and not math.isnan(r[i])]
+        a, b = np.array(legit), np.array(fraud)
+        ss = ((a - a.mean()) ** 2).sum() + ((b - b.mean()) ** 2).sum()
+        pooled = math.sqrt(ss / (len(a) + len(b) - 2))
+        r = got[c]
+        assert (r["n_legit"], r["n_fraud"]) == (len(a), len(b))
+        assert math.isclose(r["mean_diff"], b.mean() - a.mean(), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["std_fraud"], b.std(ddof=1), rel_tol=1e-9)
+        if pooled == 0:
+            assert r["effect_size"] is None
+        else:
+            assert math.isclose(r["effect_size"], (b.mean() - a.mean()) / pooled, rel_tol=1e-9)
+    ranked = sorted(got.values(), key=lambda r: r["position"])
+    assert ranked[-1]["feature"] == "V3"
+    sizes = [abs(r["effect_size"]) for r in ranked[:-1]]
+    assert sizes == sorted(sizes, reverse=True)
