@@ -33,6 +33,7 @@ STEPS: dict[str, tuple[Callable[[DataFrame, Roles], DataFrame], list[str]]] = {
     "amount_box_by_class": (lambda d, r: distributions.amount_box_by_class(d, roles=r), ["Class"]),
     "time_box_by_class": (lambda d, r: distributions.time_box_by_class(d, roles=r), ["Class"]),
     "feature_kde_by_class": (lambda d, r: distributions.feature_kde_by_class(d, roles=r), ["Class", "point"]),
+    "feature_class_separation": (lambda d, r: profile.feature_class_separation(d, r), ["position"]),
     "correlation_pairs": (lambda d, r: correlation.correlation_pairs(d, r), ["feature_a", "feature_b"]),
     "top_label_correlations": (lambda d, r: correlation.top_label_correlations(d, roles=r), ["position"]),
     "summary_report": (lambda d, r: summary_report(d, r), ["position"]),
