@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cardlens.frames import local_frame
@@ -323,6 +324,23 @@ def ingest_load(spark, folder):
     return _ingest(spark, folder).table
 
 
+def ingest_pipeline(spark, folder):
+    """Load the first source that yields valid rows, landed archives before inbox lines,
+    into a new clustered table, then verify it: the verify summary with the source used."""
+    run = run_folder(spark, "ingest_pipeline")
+    name, result = ingest.ingest_first_source(
+        spark,
+        [
+            (ARCHIVES_TABLE, None, _optional(spark, folder, ARCHIVES_TABLE)),
+            (LINES_TABLE, _optional(spark, folder, LINES_TABLE), None),
+        ],
+        table_root=f"{run}/transactions",
+        quarantine_root=f"{run}/quarantine",
+        work_root=f"{run}/work",
+    )
+    return result.summary.select(F.lit(name).alias("source"), "*")
+
+
 def verify_load(spark, folder):
     return _ingest(spark, folder).summary
 

@@ -13,6 +13,10 @@ Steps:
 
 A source that is missing, or that yields no valid line, adds nothing; the others still
 load. If anything fails before the publish, readers keep the previous version.
+
+:func:`ingest_first_source` is the fallback form: candidate sources are tried in order and
+the first one that yields valid lines is loaded, as when a primary feed is missing or
+broken and an alternative one is used instead.
 """
 
 from __future__ import annotations
@@ -33,6 +37,10 @@ from cardlens.sources.store import clustered_write, read_current, write_version
 _CLASSIFIED_COLUMNS = ["source", "line_no", "text", "status", "reason"] + FEED_COLUMNS
 
 
+class NoValidRows(ValueError):
+    """A source was read but holds no line that can be loaded."""
+
+
 @dataclass
 class IngestResult:
     table: DataFrame
@@ -121,8 +129,13 @@ def ingest_load(
     quarantine_root: str,
     work_folder: str,
     roles: Roles = DEFAULT_ROLES,
+    require_rows: bool = False,
 ) -> IngestResult:
-    """Load every valid row of the sources into a new version of the table at ``table_root``."""
+    """Load every valid row of the sources into a new version of the table at ``table_root``.
+
+    With ``require_rows``, sources without a single valid line raise :class:`NoValidRows`
+    right after classification, before anything is written to the table.
+    """
     classified = classified_sources(csv_lines, archives)
     if classified is None:
         raise ValueError("no source to read")
@@ -131,6 +144,8 @@ def ingest_load(
     staged = spark.read.parquet(staged_path)
     counts = {r["status"]: r["n"] for r in staged.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_valid, n_rejected = counts.get("loaded", 0), counts.get("rejected", 0)
+    if require_rows and n_valid == 0:
+        raise NoValidRows(f"no valid line among {sum(counts.values())} data lines")
 
     valid = staged.where(F.col("status") == "loaded").select(
         F.monotonically_increasing_id().alias(roles.id), "source", "line_no", *FEED_COLUMNS
@@ -149,3 +164,34 @@ def ingest_load(
     n_source_rows = sum(counts.values())
     summary = verify_summary(table, n_source_rows, n_rejected, roles)
     return IngestResult(table, read_current(spark, quarantine_root), summary, written.rows)
+
+
+def ingest_first_source(
+    spark: SparkSession,
+    candidates: list[tuple[str, DataFrame | None, DataFrame | None]],
+    table_root: str,
+    quarantine_root: str,
+    work_root: str,
+    roles: Roles = DEFAULT_ROLES,
+) -> tuple[str, IngestResult]:
+    """Load the first candidate source that yields valid lines; (its name, the result).
+
+    ``candidates`` are ``(name, csv_lines, archives)`` in order of preference; one of the
+    two frames is usually None. A missing candidate (both None) or one without a valid
+    line is skipped and the next is tried; each attempt classifies into its own work
+    folder, and nothing reaches the table before a candidate is known to load. Raises
+    ValueError, naming what was tried, when no candidate loads.
+    """
+    tried = []
+    for i, (name, csv_lines, archives) in enumerate(candidates):
+        if csv_lines is None and archives is None:
+            tried.append(f"{name}: missing")
+            continue
+        work = f"{work_root.rstrip('/')}/attempt-{i}"
+        try:
+            result = ingest_load(spark, csv_lines, archives, table_root, quarantine_root, work, roles, require_rows=True)
+        except NoValidRows as e:
+            tried.append(f"{name}: {e}")
+            continue
+        return name, result
+    raise ValueError("no source could be loaded (" + "; ".join(tried) + ")")

@@ -268,3 +268,32 @@ def test_zip_drop_folder_stream(spark, scratch):
         ("day 1/a.zip", "data/part-00.csv", 2),
         ("day 1/a.zip", "data/part-00.csv", 3),
     ]
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD], ids=["sf0.01", "odd"])
+def test_first_source_prefers_archives(spark, scratch, folder):
+    lines = spark.read.parquet(f"{folder}/csv_lines.parquet")
+    archives = spark.read.parquet(f"{folder}/landed_archives.parquet")
+    name, res = ingest.ingest_first_source(
+        spark, [("archives", None, archives), ("inbox", lines, None)], f"{scratch}/tx", f"{scratch}/q", f"{scratch}/work"
+    )
+    assert name == "archives"
+    assert res.table.count() == zips.zip_csv_ingest(archives).count() == res.summary.first()["n_rows"]
+
+
+def test_first_source_falls_back_when_archives_hold_no_csv(spark, scratch):
+    # A made-up archive without any CSV member, then the made-up inbox.
+    empty = spark.createDataFrame([("land/empty.zip", _zip({"README.txt": b"made up"}))], "path string, content binary")
+    empty = empty.withColumn("modified_at", F.current_timestamp())
+    lines, _ = _lines_df(spark, MADE_UP)
+    name, res = ingest.ingest_first_source(
+        spark,
+        [("missing", None, None), ("archives", None, empty), ("inbox", lines, None)],
+        f"{scratch}/tx",
+        f"{scratch}/q",
+        f"{scratch}/work",
+    )
+    assert name == "inbox"
+    assert res.table.count() == csv_text.csv_ingest(lines).count()
+    with pytest.raises(ValueError, match="missing"):
+        ingest.ingest_first_source(spark, [("missing", None, None), ("archives", None, empty)], f"{scratch}/t2", f"{scratch}/q2", f"{scratch}/w2")
