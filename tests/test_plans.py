@@ -1,4 +1,5 @@
-"""Physical plans: filters reach the Parquet scan, projections prune the read schema, and
+"""Physical plans: filters reach the Parquet scan, projections prune the read schema, global
+quantiles attach their brackets without a join, repeats shuffle only candidate records, and
 only the archive reader and the correlation pass run Python."""
 
 from cardlens import jobs
@@ -38,3 +39,18 @@ def test_python_only_where_needed(spark):
     assert "MapInPandas" not in _plan(jobs.describe_numeric(spark, SMALL))
     assert "MapInPandas" not in _plan(jobs.csv_ingest(spark, SMALL))
     assert "MapInPandas" in _plan(jobs.zip_csv_ingest(spark, SMALL))
+
+
+def test_global_quantile_needs_no_join(spark):
+    plan = _plan(jobs.amount_quantile(spark, SMALL))
+    assert "Join" not in plan and "Generate inline" in plan
+
+
+def test_repeats_shuffle_only_candidate_records(spark):
+    from cardlens.operators import duplicates
+
+    df = spark.read.parquet(f"{SMALL}/card_txns.parquet")
+    plan = _plan(duplicates.exact_duplicate_report(df, direct_max_rows=0))
+    full_record_exchange = plan.index("Exchange hashpartitioning(src_file")
+    # The record-hash join sits below the full-record exchange: only candidates reach it.
+    assert "BroadcastHashJoin [_h" in plan[full_record_exchange:]
