@@ -4,8 +4,9 @@ Both jobs are Structured Streaming queries over a file source, so progress (whic
 belong to which micro-batch) lives in the query's checkpoint folder: a restarted query
 resumes after the last committed batch and picks up files that arrived meanwhile.
 
-Each micro-batch is parsed with the batch parsers of :mod:`cardlens.sources` and written
-with ``foreachBatch`` to ``<table>/batch=<id>`` in overwrite mode. A batch that is
+Each micro-batch is parsed once with the batch parsers of :mod:`cardlens.sources` (and
+kept while its rows and its rejects are written) with ``foreachBatch`` to
+``<table>/batch=<id>`` in overwrite mode. A batch that is
 replayed after a failure rewrites its own folder, so rows are neither lost nor
 repeated, and the transactions table is read back as all batch folders together.
 
@@ -15,6 +16,7 @@ so a batch always holds whole files and each file's header travels with its data
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,13 +46,17 @@ CSV_LINES_SCHEMA = T.StructType(
 
 def _batch_writer(key_cols: list[str], source, table_dir: str, quarantine_dir: str, columns: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch, key_cols, columns)
-        loaded = classified.where(F.col("status") == "loaded").select(*key_cols, "line_no", *columns)
-        rejected = classified.where(F.col("status") == "rejected").select(
-            source.alias("source"), "line_no", F.col("text").alias("line"), "reason"
-        )
-        loaded.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        # Two outputs from one batch: classify once, keep it for both writes, then release.
+        classified = classify_lines(batch, key_cols, columns).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            loaded = classified.where(F.col("status") == "loaded").select(*key_cols, "line_no", *columns)
+            rejected = classified.where(F.col("status") == "rejected").select(
+                source.alias("source"), "line_no", F.col("text").alias("line"), "reason"
+            )
+            loaded.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+            rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        finally:
+            classified.unpersist()
 
     return write
 
