@@ -42,7 +42,7 @@ def clean(cell: str) -> str:
     return t
 
 
-def reference_parse(lines: list[tuple[str, int, str]]):
+def plain_parse(lines: list[tuple[str, int, str]]):
     """(loaded rows, rejects, blanks) by the same rules, one line at a time."""
     by_file: dict[str, dict[int, str]] = {}
     for f, n, text in lines:
@@ -102,8 +102,8 @@ def _lines_df(spark, files: dict):
     return spark.createDataFrame(rows, CSV_LINES_SCHEMA), rows
 
 
-def _check_against_reference(spark, lines_df, rows):
-    loaded, rejected, blank = reference_parse(rows)
+def _check_against_plain_parser(spark, lines_df, rows):
+    loaded, rejected, blank = plain_parse(rows)
     got = {(r["file_name"], r["line_no"]): r.asDict() for r in csv_text.csv_ingest(lines_df).collect()}
     assert set(got) == set(loaded)
     for key, exp in loaded.items():
@@ -117,9 +117,9 @@ def _check_against_reference(spark, lines_df, rows):
         assert r["n_blank"] == sum(1 for k in blank if k[0] == f)
 
 
-def test_made_up_inbox_matches_reference(spark):
+def test_made_up_inbox_matches_plain_parser(spark):
     df, rows = _lines_df(spark, MADE_UP)
-    _check_against_reference(spark, df, rows)
+    _check_against_plain_parser(spark, df, rows)
     got = {(r["file_name"], r["line_no"]): r for r in csv_text.csv_ingest(df).collect()}
     row = got[("in/reordered.csv", 2)]
     assert (row["Class"], row["Amount"], row["Time"]) == (1, 99.99, 10.0)
@@ -129,10 +129,10 @@ def test_made_up_inbox_matches_reference(spark):
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD])
-def test_given_inbox_matches_reference(spark, folder):
+def test_given_inbox_matches_plain_parser(spark, folder):
     df = spark.read.parquet(f"{folder}/csv_lines.parquet")
     rows = [(r["file_name"], r["line_no"], r["line"]) for r in df.collect()]
-    _check_against_reference(spark, df, rows)
+    _check_against_plain_parser(spark, df, rows)
 
 
 def _zip(members: dict[str, bytes]) -> bytes:
