@@ -297,7 +297,14 @@ def _final_pass(long_df: DataFrame, group_cols: list[str], probs: list[float], s
             b = by_p.get(p)
             row += [b.k_lo, b.k_hi, float(b.frac)] if b else [None, None, None]
         rows.append(tuple(row))
-    j = _join_brackets(long_df, rows, T.StructType(fields), group_cols)
+    source = long_df
+    if not group_cols:
+        # A handful of ranges: drop the rows outside all of them before they are expanded.
+        in_any = F.lit(False)
+        for lo, hi in sorted({(key_lo, key_hi) for _, key_lo, key_hi, _ in merged}):
+            in_any = in_any | F.col("_x").between(F.lit(float(lo)), F.lit(float(hi)))
+        source = long_df.where(in_any)
+    j = _join_brackets(source, rows, T.StructType(fields), group_cols)
     inside = j.where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
     keep = [*group_cols, "_bid", "_off", "_n"] + [f"_{c}{i}" for i in range(len(probs)) for c in ("klo", "khi", "frac")]
     # At most max_bracket values per bracket, so the sorted list is bounded.

@@ -18,6 +18,7 @@ from cardlens.functions.missing import present, present_sql
 from cardlens.functions.money import exact_money_sum
 from cardlens.operators.aggregate import amount_stats, amount_summary, class_distribution
 from cardlens.operators.profile import DESCRIBE_NUMERIC_SQL, describe_numeric, missing_values, schema_summary, size_estimate
+from cardlens.operators.quantiles import MAX_GROUPS
 from cardlens.schema import DEFAULT_ROLES, Roles, is_text_like
 
 
@@ -115,7 +116,9 @@ def summary_report(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
         ("feature_breakdown", "categorical", str(s["n_categorical"])),
     ]
     if roles.label in df.columns:
-        dist = class_distribution(df, roles).orderBy(F.col(roles.label).asc_nulls_first()).collect()
+        dist = class_distribution(df, roles).orderBy(F.col(roles.label).asc_nulls_first()).limit(MAX_GROUPS + 1).collect()
+        if len(dist) > MAX_GROUPS:
+            raise ValueError(f"more than {MAX_GROUPS} label values; the report lists each one")
         for r in dist:
             pct = "" if r["pct"] is None else f"{r['pct']:.2f}"
             lines.append(("class_distribution", r["class_name"], f"{r['n']:,} ({pct}%)"))
