@@ -84,6 +84,7 @@ def row_count(df: DataFrame) -> DataFrame:
 def class_counts(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Rows per label value (null its own group) with their share of all rows."""
     counts = df.groupBy(roles.label).agg(F.count(F.lit(1)).alias("n"))
+    # The window runs over the grouped rows (one per label value), not over the table.
     total = F.sum("n").over(Window.partitionBy())
     return counts.select(roles.label, "n", percent_of(F.col("n"), total).alias("pct"))
 
@@ -99,6 +100,7 @@ def class_summary(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """How much of the data is fraud, and what is the mean amount per class: count, name,
     percent of all rows and mean present amount per label value, in one aggregate."""
     counts = df.groupBy(roles.label).agg(F.count(F.lit(1)).alias("n"), F.avg(present(roles.amount)).alias("avg_amount"))
+    # The window runs over the grouped rows (one per label value), not over the table.
     total = F.sum("n").over(Window.partitionBy())
     return counts.select(
         roles.label, class_label(roles.label).alias("class_name"), "n", percent_of(F.col("n"), total).alias("pct"), "avg_amount"
@@ -124,6 +126,7 @@ def percent_of_total(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
 def sort_by_key(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Label counts ranked ascending by label, null first, with a 1-based position."""
     counts = df.groupBy(roles.label).agg(F.count(F.lit(1)).alias("n"))
+    # Ranks the grouped rows (one per label value), not the table.
     w = Window.orderBy(F.col(roles.label).asc_nulls_first())
     return counts.select(F.row_number().over(w).cast("bigint").alias("position"), roles.label, "n")
 

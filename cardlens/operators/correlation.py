@@ -104,6 +104,7 @@ def top_label_correlations(df: DataFrame, k: int = 10, roles: Roles = DEFAULT_RO
     m = correlation_matrix(df, roles=roles).where(F.col("feature_b") == roles.label)
     ranked = m.select(F.col("feature_a").alias("feature"), F.abs("corr").alias("abs_corr"))
     top = ranked.orderBy(F.col("abs_corr").desc_nulls_last(), F.col("feature").asc()).limit(k)
+    # Ranks the k rows kept above, not the table.
     w = Window.orderBy(F.col("abs_corr").desc_nulls_last(), F.col("feature").asc())
     return top.where(F.col("feature") != roles.label).select(
         F.row_number().over(w).cast("bigint").alias("position"), "feature", "abs_corr"

@@ -42,6 +42,7 @@ def latest_class_counts(spark: SparkSession, out_dir: str, label_type: T.DataTyp
     all_batches = spark.read.schema(schema).parquet(out_dir)
     newest = all_batches.agg(F.max("batch").alias("b")).first()["b"]
     cur = all_batches.where(F.col("batch") == F.lit(newest)).select(roles.label, "n")
+    # The window runs over the counts (one row per class), not over transactions.
     total = F.sum("n").over(Window.partitionBy())
     return cur.select(
         roles.label, class_label(roles.label).alias("class_name"), "n", percent_of(F.col("n"), total).alias("pct")
