@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardlens.operators import classifier, duplicates
@@ -141,3 +143,18 @@ def test_hash_pass_equals_direct_grouping_on_given_tables(spark, folder):
         direct = op(df)
         assert forced.count() == direct.count()
         assert forced.exceptAll(direct).count() == 0 and direct.exceptAll(forced).count() == 0
+
+
+_CELL = st.sampled_from([0.0, -0.0, 1.5, float("nan"), None])
+
+
+@settings(max_examples=8, deadline=None)
+@given(records=st.lists(st.tuples(st.sampled_from(["a.csv", "b.csv"]), _CELL, _CELL, _CELL, st.sampled_from([0, 1, None])), min_size=1, max_size=40))
+def test_hash_pass_equals_direct_grouping_on_random_records(spark, records):
+    rows = [(i, *r) for i, r in enumerate(records)]
+    df = spark.createDataFrame(rows, DUP_SCHEMA)
+    groups = _brute_force_groups(rows)
+    kept = sorted(r["txn_id"] for r in duplicates.dedup_transactions(df, direct_max_rows=0).collect())
+    assert kept == sorted(min(ids) for ids in groups.values())
+    report = {(r["first_txn_id"], r["n_copies"]) for r in duplicates.exact_duplicate_report(df, direct_max_rows=0).collect()}
+    assert report == {(min(ids), len(ids)) for ids in groups.values() if len(ids) >= 2}
