@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cardlens.frames import local_frame
 from cardlens.functions.missing import present, present_sql
-from cardlens.operators.quantiles import MAX_GROUPS, exact_quantiles, may_need_seed
+from cardlens.operators.quantiles import MAX_GROUPS, exact_quantiles, in_ranges, may_need_seed
 from cardlens.operators.select import quantile_trim
 from cardlens.schema import DEFAULT_ROLES, Roles, feature_columns
 
@@ -191,7 +191,9 @@ def time_histogram_by_class(df: DataFrame, bins: int = 50, roles: Roles = DEFAUL
     return histogram_by_class(df, roles.time, bins, roles)
 
 
-def box_by_class(df: DataFrame, column: str, whisker: float = 1.5, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+def box_by_class(
+    df: DataFrame, column: str, whisker: float = 1.5, roles: Roles = DEFAULT_ROLES, max_bracket: int | None = None
+) -> DataFrame:
     """Per class (null label excluded): n, exact quartiles, whiskers and outlier count.
 
     Fences are ``q1 - whisker * IQR`` and ``q3 + whisker * IQR``; whiskers are the most
@@ -200,7 +202,15 @@ def box_by_class(df: DataFrame, column: str, whisker: float = 1.5, roles: Roles
     """
     label = roles.label
     data = df.where(F.col(label).isNotNull()).select(label, present(F.col(column).cast("double")).alias("x")).where(F.col("x").isNotNull())
-    q = exact_quantiles(data, [label], "x", [0.25, 0.5, 0.75], seed=may_need_seed(df)).collect()
+    labelled = df.where(F.col(label).isNotNull())
+
+    def narrow(ranges):
+        kept = labelled.where(in_ranges(column, ranges, [label]))
+        return kept.select(label, present(F.col(column).cast("double")).alias("x"))
+
+    q = exact_quantiles(
+        data, [label], "x", [0.25, 0.5, 0.75], max_bracket=max_bracket, seed=may_need_seed(df, max_bracket), narrow=narrow
+    ).collect()
     per: dict = {}
     for r in q:
         per.setdefault(r[label], {"n": r["n"]})[r["p"]] = r["value"]

@@ -78,11 +78,11 @@ def _moments(long_df: DataFrame, keys: list[str], seed: bool) -> list[dict]:
     return out
 
 
-def _describe(df: DataFrame, group_cols: list[str], cols: list[str]) -> DataFrame:
+def _describe(df: DataFrame, group_cols: list[str], cols: list[str], max_bracket: int | None = None) -> DataFrame:
     spark: SparkSession = df.sparkSession
     keys = group_cols + ["feature"]
     long_df = unpivot_present(df, group_cols, cols)
-    moments = _moments(long_df, keys, may_need_seed(df))
+    moments = _moments(long_df, keys, may_need_seed(df, max_bracket))
     # Columns without any present value still get a row (n = 0, statistics null).
     seen = {tuple(m[k] for k in keys) for m in moments}
     groups = {tuple(m[g] for g in group_cols) for m in moments} if group_cols else {()}
@@ -90,7 +90,19 @@ def _describe(df: DataFrame, group_cols: list[str], cols: list[str]) -> DataFram
         for c in cols:
             if (*g, c) not in seen:
                 moments.append({**dict(zip(group_cols, g)), "feature": c, "n": 0, "mean": None, "std": None, "min": None, "max": None})
-    quart = exact_quantiles(long_df, keys, "x", QUARTILES, stats=moments)
+
+    def narrow(ranges):
+        # Keep the wide rows with at least one column inside its bracket, then unpivot.
+        cond = F.lit(False)
+        for key, lo, hi in ranges:
+            *group_vals, feature = key
+            term = F.col(_quote(feature)).between(F.lit(float(lo)), F.lit(float(hi)))
+            for g, v in zip(group_cols, group_vals):
+                term = term & F.col(_quote(g)).eqNullSafe(F.lit(v))
+            cond = cond | term
+        return unpivot_present(df.where(cond), group_cols, cols)
+
+    quart = exact_quantiles(long_df, keys, "x", QUARTILES, stats=moments, max_bracket=max_bracket, narrow=narrow)
     wide_q = quart.groupBy(*keys).agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in zip(QUARTILES, ["p25", "p50", "p75"])]
     )
@@ -103,14 +115,17 @@ def _describe(df: DataFrame, group_cols: list[str], cols: list[str]) -> DataFram
     )
 
 
-def describe_numeric(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Per numeric column (row id excluded): n, mean, std, min, exact quartiles, max."""
-    return _describe(df, [], numeric_columns(df, exclude=(roles.id,)))
+def describe_numeric(df: DataFrame, roles: Roles = DEFAULT_ROLES, max_bracket: int | None = None) -> DataFrame:
+    """Per numeric column (row id excluded): n, mean, std, min, exact quartiles, max.
+
+    ``max_bracket`` bounds the values gathered per quartile bracket (see
+    :func:`cardlens.operators.quantiles.exact_quantiles`)."""
+    return _describe(df, [], numeric_columns(df, exclude=(roles.id,)), max_bracket)
 
 
-def class_describe(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+def class_describe(df: DataFrame, roles: Roles = DEFAULT_ROLES, max_bracket: int | None = None) -> DataFrame:
     """describe_numeric per label value (null its own group), label and row id excluded."""
-    return _describe(df, [roles.label], numeric_columns(df, exclude=(roles.id, roles.label)))
+    return _describe(df, [roles.label], numeric_columns(df, exclude=(roles.id, roles.label)), max_bracket)
 
 
 def feature_class_separation(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:

@@ -25,9 +25,10 @@ anything is collected.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,8 @@ from cardlens.frames import local_frame
 MAX_BRACKET = 2_000_000
 BUCKETS = 1024
 MAX_GROUPS = 100_000
+# Most value ranges a ``narrow`` filter is built from (one OR term each).
+NARROW_MAX_RANGES = 256
 # Quantile sketch used to seed the brackets of large groups: rank error about n / 10000.
 SKETCH_ACCURACY = 10_000
 SKETCH_MARGIN = 5.0 / SKETCH_ACCURACY
@@ -212,6 +215,7 @@ def exact_quantiles(
     max_bracket: int | None = None,
     buckets: int = BUCKETS,
     seed: bool = False,
+    narrow: Callable[[list[tuple]], DataFrame] | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, one row per (group, p).
 
@@ -221,13 +225,23 @@ def exact_quantiles(
     seeding sketch with the statistics; worth it only when a group may exceed
     ``max_bracket`` rows (see :func:`may_need_seed`). Output: group columns, ``p``, ``n``,
     ``value`` (null for an empty group).
+
+    ``narrow``, given the final value ranges as ``(group key tuple, lo, hi)``, returns
+    ``long_df``'s rows restricted to values that may lie in them; it is used when brackets
+    were refined and are at most ``NARROW_MAX_RANGES``, so the final pass can filter the
+    caller's rows (before an unpivot, or on a stored column the scan can skip by) rather
+    than every row of ``long_df``. Rows it keeps beyond the ranges are dropped anyway.
     """
     limit = MAX_BRACKET if max_bracket is None else max_bracket
     for p in probs:
         if not 0.0 <= p <= 1.0:
             raise ValueError("probabilities must lie in [0, 1]")
     spark = long_df.sparkSession
-    long_df = long_df.select(*group_cols, F.col(value_col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+
+    def values_of(frame: DataFrame) -> DataFrame:
+        return frame.select(*group_cols, F.col(value_col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+
+    long_df = values_of(long_df)
     if stats is None:
         stats = group_stats(long_df, group_cols, "_x", probs if seed else None)
     brackets: list[_Bracket] = []
@@ -264,7 +278,11 @@ def exact_quantiles(
     direct_df = local_frame(spark, direct, out_schema)
     if not scanned:
         return direct_df
-    return _final_pass(long_df, group_cols, probs, scanned, out_schema).unionByName(direct_df)
+    source = long_df
+    ranges = list(dict.fromkeys((b.key, b.lo, b.hi) for b in scanned))
+    if narrow is not None and any(b.inside < b.n for b in scanned) and len(ranges) <= NARROW_MAX_RANGES:
+        source = values_of(narrow(ranges))
+    return _final_pass(source, group_cols, probs, scanned, out_schema).unionByName(direct_df)
 
 
 def _final_pass(long_df: DataFrame, group_cols: list[str], probs: list[float], scanned: list[_Bracket], out_schema) -> DataFrame:
@@ -325,12 +343,28 @@ def _final_pass(long_df: DataFrame, group_cols: list[str], probs: list[float], s
     return out.where(F.col("_t").isNotNull()).select(*group_cols, "p", "n", "value")
 
 
+def in_ranges(column: str, ranges: list[tuple], group_cols: list[str] | tuple = ()) -> Column:
+    """``column`` inside the range of its group, for any ``(group key, lo, hi)`` of
+    ``ranges``. Written on stored columns so that the Parquet scan can skip row groups by
+    their statistics; NaN is never inside a range."""
+    c = F.col(column)
+    cond = F.lit(False)
+    for key, lo, hi in ranges:
+        term = c.between(F.lit(float(lo)), F.lit(float(hi)))
+        for g, v in zip(group_cols, key):
+            term = term & F.col(g).eqNullSafe(F.lit(v))
+        cond = cond | term
+    return cond
+
+
 def exact_quantile_values(df: DataFrame, column: str, probs: list[float]) -> dict[float, float | None]:
     """Exact quantiles of one column over the whole table, as driver-side numbers."""
     from cardlens.functions.missing import present
 
     long_df = df.select(present(column).alias("x"))
-    rows = exact_quantiles(long_df, [], "x", probs, seed=may_need_seed(df)).collect()
+    rows = exact_quantiles(
+        long_df, [], "x", probs, seed=may_need_seed(df), narrow=lambda r: df.where(in_ranges(column, r)).select(present(column).alias("x"))
+    ).collect()
     got = {r["p"]: r["value"] for r in rows}
     return {float(p): got.get(float(p)) for p in probs}
 

@@ -120,8 +120,9 @@ def test_density_integrates_to_one(tiny):
         assert math.isclose(total, 1.0, rel_tol=1e-9)
 
 
-def test_box_by_class_against_brute_force(tiny):
-    got = {r["Class"]: r for r in distributions.box_by_class(tiny, "Amount").collect()}
+@pytest.mark.parametrize("max_bracket", [None, 2], ids=["one-pass", "refined"])
+def test_box_by_class_against_brute_force(tiny, max_bracket):
+    got = {r["Class"]: r for r in distributions.box_by_class(tiny, "Amount", max_bracket=max_bracket).collect()}
     for cls, vals in ((0, [0, 10, 20, 30, 40, 100, 5000]), (1, [99.99, 1000.0, 1000.01])):
         q1, med, q3 = (float(np.quantile(vals, q)) for q in (0.25, 0.5, 0.75))
         lo_f, hi_f = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
@@ -274,3 +275,45 @@ def test_feature_class_separation_against_brute_force(spark):
     assert ranked[-1]["feature"] == "V3"
     sizes = [abs(r["effect_size"]) for r in ranked[:-1]]
     assert sizes == sorted(sizes, reverse=True)
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refined_quartiles_match_reference_sql(spark, folder):
+    """With a small bracket limit the quartile brackets are refined, and the final pass reads
+    only rows inside them (filtered before the unpivot): results stay those of SQL."""
+    import os
+
+    from cardlens.operators import profile
+    from support import assert_same_rows, duck
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = spark.read.parquet(f"{path}/card_txns.parquet")
+    got = profile.describe_numeric(df, max_bracket=40).toPandas()
+    assert_same_rows(got, duck(path, profile.DESCRIBE_NUMERIC_SQL), ["feature"], rel=1e-7)
+    got = profile.class_describe(df, max_bracket=40).toPandas()
+    assert_same_rows(got, duck(path, profile.CLASS_DESCRIBE_SQL), ["Class", "feature"], rel=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refined_amount_quantiles_read_only_bracket_rows(spark, folder):
+    import os
+
+    from cardlens.functions.missing import present
+    from cardlens.operators.quantiles import in_ranges
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = spark.read.parquet(f"{path}/card_txns.parquet")
+    seen = []
+
+    def narrow(ranges):
+        seen.append(ranges)
+        return df.where(in_ranges("Amount", ranges)).select(present("Amount").alias("x"))
+
+    probs = [0.0, 0.25, 0.5, 0.99, 1.0]
+    got = {r["p"]: r["value"] for r in exact_quantiles(df.select(present("Amount").alias("x")), [], "x", probs, max_bracket=30, narrow=narrow).collect()}
+    amounts = [r["Amount"] for r in df.select("Amount").collect()]
+    vals = [a for a in amounts if a is not None and not math.isnan(a)]
+    for p in probs:
+        assert got[p] == pytest.approx(_np_quantile(vals, p), rel=1e-12)
+    assert seen and all(len(r) <= len(probs) for r in seen)
