@@ -1,6 +1,7 @@
 """Physical plans: filters reach the Parquet scan, projections prune the read schema, global
-quantiles attach their brackets without a join, repeats shuffle only candidate records, and
-only the archive reader and the correlation pass run Python."""
+quantiles attach their brackets without a join, a refined quantile pass pushes its bracket
+to the scan, repeats shuffle only candidate records, and only the archive reader and the
+correlation pass run Python."""
 
 from cardlens import jobs
 from support import SMALL
@@ -54,3 +55,16 @@ def test_repeats_shuffle_only_candidate_records(spark):
     full_record_exchange = plan.index("Exchange hashpartitioning(src_file")
     # The record-hash join sits below the full-record exchange: only candidates reach it.
     assert "BroadcastHashJoin [_h" in plan[full_record_exchange:]
+
+
+def test_refined_quantile_pass_pushes_its_bracket_to_the_scan(spark):
+    from cardlens.functions.missing import present
+    from cardlens.operators.quantiles import exact_quantiles, in_ranges
+
+    df = spark.read.parquet(f"{SMALL}/card_txns.parquet")
+    q = exact_quantiles(
+        df.select(present("Amount").alias("x")), [], "x", [0.99], max_bracket=30,
+        narrow=lambda r: df.where(in_ranges("Amount", r)).select(present("Amount").alias("x")),
+    )
+    plan = _plan(q)
+    assert "GreaterThanOrEqual(Amount," in plan and "LessThanOrEqual(Amount," in plan
