@@ -226,11 +226,11 @@ def exact_quantiles(
     ``max_bracket`` rows (see :func:`may_need_seed`). Output: group columns, ``p``, ``n``,
     ``value`` (null for an empty group).
 
-    ``narrow``, given the final value ranges as ``(group key tuple, lo, hi)``, returns
-    ``long_df``'s rows restricted to values that may lie in them; it is used when brackets
-    were refined and are at most ``NARROW_MAX_RANGES``, so the final pass can filter the
-    caller's rows (before an unpivot, or on a stored column the scan can skip by) rather
-    than every row of ``long_df``. Rows it keeps beyond the ranges are dropped anyway.
+    ``narrow``, given value ranges as ``(group key tuple, lo, hi)``, returns ``long_df``'s
+    rows restricted to values that may lie in them. Once brackets are refined (and at most
+    ``NARROW_MAX_RANGES``), later refinement passes and the final pass read those rows, so
+    the caller can filter before an unpivot, or on a stored column the scan skips by,
+    rather than every row of ``long_df``. Rows it keeps beyond the ranges are dropped anyway.
     """
     limit = MAX_BRACKET if max_bracket is None else max_bracket
     for p in probs:
@@ -261,11 +261,24 @@ def exact_quantiles(
                 br.seeded = True
             brackets.append(br)
     # Each pass narrows every open bracket to at most a few of ``buckets`` sub-ranges.
+    def rows_for(active: list[_Bracket]) -> DataFrame:
+        """``long_df``, or the caller's rows narrowed to the brackets' ranges when they are
+        refined, few and none still needs the rows outside it (a seeded one does)."""
+        ranges = list(dict.fromkeys((b.key, b.lo, b.hi) for b in active))
+        if (
+            narrow is None
+            or any(b.seeded for b in active)
+            or not any(b.inside < b.n for b in active)
+            or len(ranges) > NARROW_MAX_RANGES
+        ):
+            return long_df
+        return values_of(narrow(ranges))
+
     for _ in range(64):
         open_ = [b for b in brackets if not b.settled(limit)]
         if not open_:
             break
-        _refine(long_df, group_cols, open_, buckets)
+        _refine(rows_for(open_), group_cols, open_, buckets)
 
     out_schema = T.StructType(
         [long_df.schema[g] for g in group_cols]
@@ -278,11 +291,7 @@ def exact_quantiles(
     direct_df = local_frame(spark, direct, out_schema)
     if not scanned:
         return direct_df
-    source = long_df
-    ranges = list(dict.fromkeys((b.key, b.lo, b.hi) for b in scanned))
-    if narrow is not None and any(b.inside < b.n for b in scanned) and len(ranges) <= NARROW_MAX_RANGES:
-        source = values_of(narrow(ranges))
-    return _final_pass(source, group_cols, probs, scanned, out_schema).unionByName(direct_df)
+    return _final_pass(rows_for(scanned), group_cols, probs, scanned, out_schema).unionByName(direct_df)
 
 
 def _final_pass(long_df: DataFrame, group_cols: list[str], probs: list[float], scanned: list[_Bracket], out_schema) -> DataFrame:

@@ -295,8 +295,9 @@ def test_refined_quartiles_match_reference_sql(spark, folder):
     assert_same_rows(got, duck(path, profile.CLASS_DESCRIBE_SQL), ["Class", "feature"], rel=1e-7)
 
 
+@pytest.mark.parametrize("buckets", [1024, 4], ids=["one-refinement", "many-refinements"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_refined_amount_quantiles_read_only_bracket_rows(spark, folder):
+def test_refined_amount_quantiles_read_only_bracket_rows(spark, folder, buckets):
     import os
 
     from cardlens.functions.missing import present
@@ -311,9 +312,12 @@ def test_refined_amount_quantiles_read_only_bracket_rows(spark, folder):
         return df.where(in_ranges("Amount", ranges)).select(present("Amount").alias("x"))
 
     probs = [0.0, 0.25, 0.5, 0.99, 1.0]
-    got = {r["p"]: r["value"] for r in exact_quantiles(df.select(present("Amount").alias("x")), [], "x", probs, max_bracket=30, narrow=narrow).collect()}
+    q = exact_quantiles(df.select(present("Amount").alias("x")), [], "x", probs, max_bracket=30, buckets=buckets, narrow=narrow)
+    got = {r["p"]: r["value"] for r in q.collect()}
     amounts = [r["Amount"] for r in df.select("Amount").collect()]
     vals = [a for a in amounts if a is not None and not math.isnan(a)]
     for p in probs:
         assert got[p] == pytest.approx(_np_quantile(vals, p), rel=1e-12)
     assert seen and all(len(r) <= len(probs) for r in seen)
+    if buckets == 4:
+        assert len(seen) >= 2  # later refinement passes read the narrowed rows too
