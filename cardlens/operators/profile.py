@@ -3,9 +3,11 @@
 The numeric columns are unpivoted into (feature, value) cells with one ``stack``
 generator; moments (count, mean, sample std, min, max) per feature come from one grouped
 aggregate, and exact quartiles reuse those counts in
-:func:`cardlens.operators.quantiles.exact_quantiles`, so the table is read twice however
-many columns it has. The approximate variant is a single pass with a mergeable quantile
-sketch per column.
+:func:`cardlens.operators.quantiles.exact_quantiles`, so a small table is read twice
+however many columns it has. On a large table the moments and the sketches that seed
+the quartile brackets come from one aggregate over the stored columns, and the later
+quartile passes unpivot only rows with a value inside some bracket. The approximate
+variant is a single pass with a mergeable quantile sketch per column.
 """
 
 from __future__ import annotations
@@ -58,31 +60,70 @@ def unpivot_present(df: DataFrame, group_cols: list[str], cols: list[str]) -> Da
     return stacked.where(F.col("x").isNotNull())
 
 
-def _moments(long_df: DataFrame, keys: list[str], seed: bool) -> list[dict]:
-    """n, mean, sample std, min and max per (group, feature) of the unpivoted cells; with
-    ``seed``, also the quantile sketch that seeds exact quartiles of large groups."""
+def _moments(long_df: DataFrame, keys: list[str]) -> list[dict]:
+    """n, mean, sample std, min and max per (group, feature) of the unpivoted cells."""
     x = F.col("x")
     aggs = [F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")]
-    if seed:
-        aggs.append(sketch_column(x, QUARTILES).alias("_sketch"))
     rows = long_df.groupBy(*keys).agg(*aggs).limit(MAX_GROUPS + 1).collect()
     if len(rows) > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} groups")
     out = []
     for r in rows:
         d = r.asDict()
-        d["sketch"] = read_sketch(d.pop("_sketch"), QUARTILES) if seed else None
+        d["sketch"] = None
         if d["n"] < 2:
             d["std"] = None
         out.append(d)
     return out
 
 
+def _wide_moments(df: DataFrame, group_cols: list[str], cols: list[str]) -> list[dict]:
+    """The figures of :func:`_moments`, with the sketches that seed exact quartiles of large
+    groups, from one aggregate over the table as stored: each task keeps a few numbers and
+    a sketch per column instead of expanding every row into one cell per column. Used on
+    large tables, where that expansion is the cost; the many aggregate expressions take
+    longer to compile, which only matters on small ones."""
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.nanvl(F.col(_quote(c)).cast("double"), F.lit(None).cast("double"))
+        aggs += [
+            F.count(x).alias(f"_n{i}"),
+            F.avg(x).alias(f"_mean{i}"),
+            F.stddev_samp(x).alias(f"_std{i}"),
+            F.min(x).alias(f"_min{i}"),
+            F.max(x).alias(f"_max{i}"),
+            sketch_column(x, QUARTILES).alias(f"_sketch{i}"),
+        ]
+    rows = df.groupBy(*[F.col(_quote(g)).alias(g) for g in group_cols]).agg(*aggs).limit(MAX_GROUPS + 1).collect()
+    if len(rows) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups")
+    out = []
+    for r in rows:
+        for i, c in enumerate(cols):
+            n = r[f"_n{i}"]
+            if not n:
+                continue  # as in the unpivoted form: no present cell, no row
+            out.append(
+                {
+                    **{g: r[g] for g in group_cols},
+                    "feature": c,
+                    "n": n,
+                    "mean": r[f"_mean{i}"],
+                    "std": r[f"_std{i}"] if n >= 2 else None,
+                    "min": r[f"_min{i}"],
+                    "max": r[f"_max{i}"],
+                    "sketch": read_sketch(r[f"_sketch{i}"], QUARTILES),
+                }
+            )
+    return out
+
+
 def _describe(df: DataFrame, group_cols: list[str], cols: list[str], max_bracket: int | None = None) -> DataFrame:
     spark: SparkSession = df.sparkSession
     keys = group_cols + ["feature"]
     long_df = unpivot_present(df, group_cols, cols)
-    moments = _moments(long_df, keys, may_need_seed(df, max_bracket))
+    large = may_need_seed(df, max_bracket)
+    moments = _wide_moments(df, group_cols, cols) if large else _moments(long_df, keys)
     # Columns without any present value still get a row (n = 0, statistics null).
     seen = {tuple(m[k] for k in keys) for m in moments}
     groups = {tuple(m[g] for g in group_cols) for m in moments} if group_cols else {()}

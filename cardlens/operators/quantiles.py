@@ -59,14 +59,25 @@ class _Bracket:
     g_min: float = 0.0  # the group's range, to fall back to
     g_max: float = 0.0
     seeded: bool = False  # [lo, hi] comes from a sketch and is not yet counted
+    value: float | None = None  # the answer, once known without a final pass
 
     def settled(self, max_bracket: int) -> bool:
+        if self.value is not None:
+            return True
         return not self.seeded and (self.lo == self.hi or self.inside <= max_bracket)
 
     def reset(self) -> None:
         self.lo, self.hi, self.offset, self.inside, self.seeded = self.g_min, self.g_max, 0, self.n, False
 
 
+def interpolate(a: float, b: float, t: float) -> float:
+    """Linear interpolation from the nearer end, as NumPy computes it (and the final pass)."""
+    if t == 0:
+        return a
+    d = b - a
+    return a + d * t if t < 0.5 else b - d * (1.0 - t)
+
+
 def _ranks(p: float, n: int) -> tuple[int, int, float]:
     pos = p * (n - 1)
     k_lo = int(math.floor(pos))
@@ -203,6 +214,14 @@ def _refine(long_df: DataFrame, group_cols: list[str], open_: list[_Bracket], bu
                 hi_row = r
                 break
             cum += r["c"]
+        if lo_row is not hi_row:
+            # The two ranks are neighbours (k_hi = k_lo + 1) in different buckets: k_lo is the
+            # last row of its bucket and k_hi the first of the next non-empty one, so their
+            # values are that bucket's max and the next one's min. This also settles a bracket
+            # that equal-width buckets cannot shrink, such as a value repeated a billion times
+            # next to the following value.
+            br.value = interpolate(float(lo_row["hi"]), float(hi_row["lo"]), br.frac)
+            continue
         br.lo, br.hi, br.offset, br.inside = lo_row["lo"], hi_row["hi"], below_lo, inside
 
 
@@ -286,9 +305,11 @@ def exact_quantiles(
         + [T.StructField("p", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("value", T.DoubleType())]
     )
     direct = [(*tuple(s[g] for g in group_cols), float(p), 0, None) for s in stats if not s["n"] for p in probs]
-    # A bracket holding a single value answers both order statistics without a pass.
-    direct += [(*b.key, b.p, b.n, float(b.lo)) for b in brackets if b.lo == b.hi]
-    scanned = [b for b in brackets if b.lo != b.hi]
+    # Brackets resolved from bucket bounds, and brackets holding a single value, are answered
+    # without a pass.
+    direct += [(*b.key, b.p, b.n, b.value) for b in brackets if b.value is not None]
+    direct += [(*b.key, b.p, b.n, float(b.lo)) for b in brackets if b.value is None and b.lo == b.hi]
+    scanned = [b for b in brackets if b.value is None and b.lo != b.hi]
     direct_df = local_frame(spark, direct, out_schema)
     if not scanned:
         return direct_df

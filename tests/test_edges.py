@@ -80,3 +80,21 @@ def test_nan_is_missing_everywhere(spark):
     prof = {r["column_name"]: r["n_missing"] for r in profile.column_profile(df).collect()}
     assert prof["V1"] == 1 and prof["Amount"] == 1
     assert select.table_scan(df).where(F.col("V1").isNull()).count() == 1
+
+
+def test_large_table_describe_path_equals_small_table_path(spark, one_row):
+    """A bracket limit below the row count takes the path of large tables (one wide aggregate with seeding
+    sketches, then narrowed passes); it must give what the unpivoted path gives, also with a
+    null label, a column without any present value and repeated values."""
+    rows = [
+        (0, "f.csv", 0.0, -1.0, None, 0.0, 0),
+        (1, "f.csv", 1.0, float("nan"), None, 5.0, 0),
+        (2, "g.csv", 1.0, 2.0, None, 5.0, None),
+        (3, "g.csv", 3.0, 2.0, None, 7.5, 1),
+    ]
+    for df, limit in ((one_row, 0), (spark.createDataFrame(rows, SCHEMA), 1)):
+        for op in (profile.describe_numeric, profile.class_describe):
+            small = op(df)
+            large = op(df, max_bracket=limit)
+            assert large.count() == small.count()
+            assert large.exceptAll(small).count() == 0 and small.exceptAll(large).count() == 0

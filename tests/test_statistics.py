@@ -321,3 +321,20 @@ def test_refined_amount_quantiles_read_only_bracket_rows(spark, folder, buckets)
     assert seen and all(len(r) <= len(probs) for r in seen)
     if buckets == 4:
         assert len(seen) >= 2  # later refinement passes read the narrowed rows too
+
+
+def test_hot_value_next_to_its_neighbour_resolves_in_one_pass(spark, monkeypatch):
+    """The median of 500 copies of 1.0 and 500 copies of 2.0 lies between two neighbouring
+    ranks in different buckets; no bucket split can shrink that bracket below 1,000 rows,
+    so it is answered from the buckets' bounds instead of gathering the values."""
+    from cardlens.operators import quantiles
+
+    passes = []
+    refine = quantiles._refine
+    monkeypatch.setattr(quantiles, "_refine", lambda *a, **k: passes.append(1) or refine(*a, **k))
+    vals = [1.0] * 500 + [2.0] * 500 + [None]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, [], "x", [0.25, 0.5, 0.999], max_bracket=10).collect()}
+    present = [v for v in vals if v is not None]
+    assert got == {p: pytest.approx(_np_quantile(present, p), rel=1e-12) for p in (0.25, 0.5, 0.999)}
+    assert len(passes) == 1
