@@ -28,6 +28,10 @@ MISS = 1e-6
 
 SLICE_CHARS = 4_000_000
 
+#: Documents compared at a time on either side, and shingles per matrix product.
+TILE = 2_000
+TILE_COLUMNS = 4_096
+
 _STEP = 0x9E3779B97F4A7C15
 _RANK_BITS = np.uint64(48)
 
@@ -160,6 +164,69 @@ def merged(links: DataFrame) -> DataFrame:
             return edges.select(F.col("node").alias("doc_id"), F.col("parent").alias("root"))
 
 
+def missing_links(clusters: DataFrame, roots: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between different components of one cluster: the exact rest.
+
+    ``clusters`` has the documents that buckets connect, ``roots`` those that links connect
+    so far. Documents outside a cluster's largest component are compared with all others of
+    the cluster, tile by tile as a matrix product. Only links leave a tile, one for each
+    document and component, never all pairs.
+    """
+    whole = clusters.unionByName(clusters.select(F.col("root").alias("doc_id"), "root").distinct()).withColumnRenamed("root", "cluster")
+    own = roots.withColumnRenamed("root", "component")
+    placed = whole.join(own, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
+    sizes = placed.groupBy("cluster", "component").count().groupBy("cluster")
+    sizes = sizes.agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("main")).filter(F.col("n") > F.col("main.count"))
+    tiles = lambda n: F.ceil(n / TILE).cast("int")
+    placed = placed.join(
+        sizes.select("cluster", F.col("main.component").alias("main"), tiles(F.col("n") - F.col("main.count")).alias("rows"), tiles(F.col("n")).alias("columns")),
+        "cluster",
+    ).checkpoint()
+    sets = _shingle_sets(docs.join(placed.select("doc_id"), "doc_id", "left_semi"), width).dropDuplicates(["doc_id"])
+    placed = placed.join(sets, "doc_id")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        spread = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        mine = F.pmod(F.xxhash64("doc_id"), F.col(f"{own}s")).cast("int")
+        return side.select("cluster", "doc_id", "component", "shingles", mine.alias(own), spread.alias(other))
+
+    rest = dealt(placed.filter(F.col("component") != F.col("main")), "row", "column")
+    everyone = dealt(placed, "column", "row")
+    rest = rest.toDF(*rest.columns)  # new column identities: both sides stem from one table
+
+    def compared(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        flat = [t["shingles"].combine_chunks() for t in (left, right)]
+        sizes = [np.diff(f.offsets.to_numpy()) for f in flat]
+        values = [f.flatten().to_numpy() for f in flat]
+        shared = np.intersect1d(*values)
+        entries = []
+        for value, size in zip(values, sizes):
+            at = np.searchsorted(shared, value)
+            hit = np.append(shared, 0)[at] == value if len(shared) else np.zeros(len(value), bool)
+            hit &= at < len(shared)
+            entries.append((np.repeat(np.arange(len(size)), size)[hit], at[hit]))
+        common = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, len(shared), TILE_COLUMNS):
+            dense = []
+            for (row, column), size in zip(entries, sizes):
+                now = (column >= start) & (column < start + TILE_COLUMNS)
+                has = np.zeros((len(size), min(TILE_COLUMNS, len(shared) - start)), np.float32)
+                has[row[now], column[now] - start] = 1
+                dense.append(has)
+            common += dense[0] @ dense[1].T
+        components = [t["component"].to_numpy() for t in (left, right)]
+        linked = 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
+        i, j = np.nonzero(linked & (components[0][:, None] != components[1]))
+        _, once = np.unique(np.column_stack([i, components[1][j]]), axis=0, return_index=True)
+        a, b = left["doc_id"].to_numpy()[i[once]], right["doc_id"].to_numpy()[j[once]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    keys = ["cluster", "row", "column"]
+    return rest.groupBy(*keys).cogroup(everyone.groupBy(*keys)).applyInArrow(compared, "a long, b long")
+
+
 def components(docs: DataFrame, work_folder: str, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -181,33 +248,23 @@ def components(docs: DataFrame, work_folder: str, width: int = 5, percent: int =
     )
     classes.write.parquet(f"{work_folder}/classes")
     classes = spark.read.parquet(f"{work_folder}/classes")
-    members = classes.select("class_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("class_id").alias("leader"), F.max("class_id").alias("last")).filter("leader < last")
+    members = classes.select("class_id", F.explode("bands").alias("band"))
+    by_chance = F.struct(F.xxhash64("band", "class_id"), "class_id")
+    shared = members.groupBy("band").agg(F.min(by_chance)["class_id"].alias("leader"), F.count("*").alias("n")).filter("n > 1")
     members.join(shared.select("band", "leader"), "band").write.parquet(f"{work_folder}/buckets")
     buckets = spark.read.parquet(f"{work_folder}/buckets")
 
-    # First every document against the smallest one of each of its buckets. That joins
-    # nearly all of a group without comparing its members with each other.
-    stars = buckets.filter("leader < class_id").select(F.col("leader").alias("a"), F.col("class_id").alias("b")).distinct()
-    links = confirmed(stars, docs, width, percent).checkpoint()
-    roots = merged(links)
-    # Then the pairs that share a bucket but are still in different components: the exact rest.
-    placed = buckets.join(roots, buckets["class_id"] == roots["doc_id"], "left").select(
-        "band", "class_id", "n_shingles", F.coalesce("root", "class_id").alias("root")
-    )
-    mixed_buckets = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    placed = placed.join(mixed_buckets, "band", "left_semi")
-    left, right = placed.alias("l"), placed.alias("r")
-    close = 100 * F.least("l.n_shingles", "r.n_shingles") >= percent * F.greatest("l.n_shingles", "r.n_shingles")
-    rest = (
-        left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.class_id") < F.col("r.class_id")) & (F.col("l.root") != F.col("r.root")) & close)
-        .select(F.col("l.class_id").alias("a"), F.col("r.class_id").alias("b"))
+    # First every document against one member of each of its buckets, another one for each
+    # band. That joins nearly all of a group without comparing its members with each other.
+    stars = (
+        buckets.filter(F.col("leader") != F.col("class_id"))
+        .select(F.least("leader", "class_id").alias("a"), F.greatest("leader", "class_id").alias("b"))
         .distinct()
-        .join(stars, ["a", "b"], "left_anti")
+        .checkpoint()
     )
-    more = confirmed(rest.checkpoint(), docs, width, percent).checkpoint()
-    if not more.isEmpty():
-        roots = merged(links.unionByName(more))
+    links = confirmed(stars, docs, width, percent).checkpoint()
+    more = missing_links(merged(stars), merged(links), docs, width, percent).checkpoint()
+    roots = merged(links.unionByName(more))
 
     class_of = classes.join(roots, classes["class_id"] == roots["doc_id"], "left").select(*whole, F.coalesce("root", "class_id").alias("component"))
     out = signed.drop("bands").join(class_of, whole, "left")
