@@ -26,6 +26,9 @@ from cardlens.llm.bpe import BLOCK_WORDS, default_vocabulary, encoder, words
 #: packs a little tighter; it bounds a task's memory (about 100 bytes a piece).
 GROUP_PIECES = 30_000
 
+#: Rounds of local search over all underfull sequences of a group.
+PASSES = 4
+
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_COLUMNS = PIECE_COLUMNS + ", sequence_id long, offset long"
 
@@ -87,24 +90,29 @@ def drain(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[lis
     raises the sum of squared fills."""
     least = math.ceil(int(lengths.sum()) / capacity)
     fill = {b: int(lengths[items].sum()) for b, items in enumerate(bins)}
-    underfull = sorted((b for b in fill if fill[b] < capacity), key=fill.get)
-    while len(fill) > least and len(underfull) > 1:
-        source, others = underfull[0], underfull[1:]
-        held = np.concatenate([bins[b] for b in others]).astype(int)
-        where = np.repeat(others, [len(bins[b]) for b in others])
-        room = np.array([capacity - fill[b] for b in others])
-        step = _step(bins[source], lengths, others, room, held, where, np.repeat(room, [len(bins[b]) for b in others]))
-        if step is None:
-            underfull.pop(0)  # nothing of this bin fits elsewhere; try the next emptiest
-            continue
-        target, out, back = step
-        bins[source] = [i for i in bins[source] if i not in out] + back
-        bins[target] = [i for i in bins[target] if i not in back] + out
-        for b in (source, target):
-            fill[b] = int(lengths[bins[b]].sum())
-        if not bins[source]:
-            del fill[source]
-        underfull = sorted((b for b in underfull if fill.get(b, capacity) < capacity), key=fill.get)
+    for _ in range(PASSES):  # a step can open room for a bin that was given up before
+        underfull = sorted((b for b in fill if fill[b] < capacity), key=fill.get)
+        changed = False
+        while len(fill) > least and len(underfull) > 1:
+            source, others = underfull[0], underfull[1:]
+            held = np.concatenate([bins[b] for b in others]).astype(int)
+            sizes = [len(bins[b]) for b in others]
+            room = np.array([capacity - fill[b] for b in others])
+            step = _step(bins[source], lengths, others, room, held, np.repeat(others, sizes), np.repeat(room, sizes))
+            if step is None:
+                underfull.pop(0)  # nothing of this bin fits elsewhere; try the next emptiest
+                continue
+            target, out, back = step
+            bins[source] = [i for i in bins[source] if i not in out] + back
+            bins[target] = [i for i in bins[target] if i not in back] + out
+            changed = True
+            for b in (source, target):
+                fill[b] = int(lengths[bins[b]].sum())
+            if not bins[source]:
+                del fill[source]
+            underfull = sorted((b for b in underfull if fill.get(b, capacity) < capacity), key=fill.get)
+        if not changed:
+            break
     return [items for items in bins if items]
 
 
