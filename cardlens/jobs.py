@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -246,7 +246,10 @@ def dataset_info(spark, folder):
 
 
 def feature_statistics(spark, folder):
-    return reports.feature_statistics(cards(spark, folder))[0]
+    """The statistics; the class split that goes with them is written to a run folder."""
+    statistics, split = reports.feature_statistics(cards(spark, folder))[:2]
+    split.write.parquet(f"{run_folder(spark, 'feature_statistics')}/class_distribution")
+    return statistics
 
 
 def summary_report(spark, folder):
@@ -284,16 +287,34 @@ def fraud_classifier(spark, folder):
 
 
 # Sources.
+def _loaded(classified: DataFrame, keys: list[str], source: Column, run: str) -> DataFrame:
+    """The valid rows; rejected lines go to a quarantine table in the run folder. The lines
+    are classified once."""
+    classified.write.parquet(f"{run}/classified")
+    staged = classified.sparkSession.read.parquet(f"{run}/classified")
+    csv_text.rejected_lines(staged, source).write.parquet(f"{run}/quarantine")
+    return csv_text.loaded_rows(staged, keys)
+
+
 def csv_ingest(spark, folder):
-    return csv_text.csv_ingest(read_table(spark, folder, LINES_TABLE))
+    lines = read_table(spark, folder, LINES_TABLE)
+    classified = csv_text.classify_lines(lines, ["file_name"])
+    return _loaded(classified, ["file_name"], F.col("file_name"), run_folder(spark, "csv_ingest"))
 
 
 def zip_csv_ingest(spark, folder):
-    return zips.zip_csv_ingest(read_table(spark, folder, ARCHIVES_TABLE))
+    """The valid rows; archives without a CSV member are listed in the run folder, too."""
+    archives, run = read_table(spark, folder, ARCHIVES_TABLE), run_folder(spark, "zip_csv_ingest")
+    zips.archives_without_csv(archives).write.parquet(f"{run}/archives_without_csv")
+    return _loaded(zips.zip_classified(archives), ["path", "member"], zips.archive_source(), run)
 
 
 def bad_row_quarantine(spark, folder):
-    return ingest.quarantine(_optional(spark, folder, LINES_TABLE), _optional(spark, folder, ARCHIVES_TABLE))
+    """Write rejected lines to a table of their own and read it back."""
+    rejects = ingest.quarantine(_optional(spark, folder, LINES_TABLE), _optional(spark, folder, ARCHIVES_TABLE))
+    root = f"{run_folder(spark, 'bad_row_quarantine')}/quarantine"
+    store.write_version(rejects, root)
+    return store.read_current(spark, root)
 
 
 def ingest_reconciliation(spark, folder):
@@ -350,8 +371,9 @@ def table_overwrite(spark, folder):
     """Write the card table twice as the content of a table and read it back."""
     df = cards(spark, folder)
     root = f"{run_folder(spark, 'table_overwrite')}/transactions"
+    rows = df.count()
     for _ in range(2):
-        written = store.replace_table(df, root)
+        written = store.replace_table(df, root, expected_rows=rows)
         log.info("replaced %s with %d rows (%d files, %d bytes)", root, written.rows, written.n_files, written.n_bytes)
     return store.read_current(spark, root, like=df)
 

@@ -28,9 +28,17 @@ from cardlens.schema import DEFAULT_ROLES, Roles, feature_columns
 HOLDOUT_MOD = 5
 
 
+class OneClass(ValueError):
+    """The training rows hold at most one class; ``score`` is the only sensible answer."""
+
+    def __init__(self, score: float):
+        super().__init__("training rows must hold both classes")
+        self.score = score
+
+
 @dataclass
 class FraudModel:
-    model: PipelineModel
+    model: PipelineModel | None
     auc: float | None
     scored: DataFrame
 
@@ -55,7 +63,10 @@ def train_fraud_classifier(df: DataFrame, roles: Roles = DEFAULT_ROLES, max_iter
     counts = {r[roles.label]: r["n"] for r in train.groupBy(roles.label).agg(F.count(F.lit(1)).alias("n")).collect()}
     n0, n1 = counts.get(0, 0), counts.get(1, 0)
     if n0 == 0 or n1 == 0:
-        raise ValueError("training rows must hold both classes")
+        raise OneClass(float(n1 > 0))
+    # An input without any value in the training rows has no mean to fill in and says nothing.
+    filled = train.agg(*(F.count(F.nanvl(c, F.lit(None))).alias(c) for c in inputs)).first()
+    inputs = [c for c in inputs if filled[c]]
     total = n0 + n1
     weight = F.when(F.col(roles.label) == 1, F.lit(total / (2.0 * n1))).otherwise(F.lit(total / (2.0 * n0)))
     train = train.withColumn("_w", weight).withColumn("_y", F.col(roles.label).cast("double"))
@@ -99,9 +110,14 @@ def fraud_classifier(df: DataFrame, model_path: str, roles: Roles = DEFAULT_ROLE
 
     Scoring uses the model as loaded back from ``model_path``: that is the model a later
     scoring job would use, and it carries no training summary (which holds a reference to
-    the session and cannot be shipped to tasks).
+    the session and cannot be shipped to tasks). When the training rows hold one class only,
+    there is no model, and every held-out row gets that class as its score.
     """
-    trained = train_fraud_classifier(df, roles)
+    try:
+        trained = train_fraud_classifier(df, roles)
+    except OneClass as e:
+        held = df.where(F.pmod(F.col(roles.id), F.lit(HOLDOUT_MOD)) == 0)
+        return FraudModel(None, None, held.select(roles.id, F.lit(e.score).alias("fraud_score")))
     trained.write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     scored = score(model, df, roles)

@@ -1,10 +1,10 @@
 """The tables behind distribution charts: histograms, densities, box plots, violins.
 
-Histogram edges follow NumPy: ``step = (hi - lo) / B``, ``edge(i) = i * step + lo`` with
-the last edge exactly ``hi``; bins are half-open except the last. Edges are computed once
-from the exact min and max and shipped as literals, so each histogram is two passes:
-min/max, then a partial-aggregated count per bin. Empty bins come from ``sequence``, not
-from a join against the data.
+Histogram edges are ``edge(i) = lo + i * (hi - lo) / B`` in double precision, with the last
+edge exactly ``hi``; bins are half-open except the last. Edges are computed once from the
+exact min and max and shipped as literals, so each histogram is two passes: min/max, then a
+partial-aggregated count per bin. Empty bins come from ``sequence``, not from a join
+against the data.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ def bin_edges(lo: float, hi: float, bins: int) -> list[float]:
     """B + 1 edges from lo to hi; a constant column spans value +- 0.5."""
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
-    step = (hi - lo) / bins
-    edges = [i * step + lo for i in range(bins + 1)]
+    edges = [lo + i * (hi - lo) / bins for i in range(bins + 1)]
     edges[-1] = hi
     return edges
 
@@ -297,7 +296,7 @@ def feature_kde_by_class(df: DataFrame, points: int = 100, roles: Roles = DEFAUL
     return kde_by_class(df, feats[0], points, roles)
 
 
-# Reference SQL for tests (DuckDB). Edges are i * step + lo with the last edge exactly hi;
+# Reference SQL for tests (DuckDB). Edges are lo + i * (hi - lo) / B with the last edge exactly hi;
 # a value falls in the bin whose edges hold it, the last bin closed on the right.
 def _histogram_sql(column: str, bins: int) -> str:
     x = present_sql(column)
@@ -305,8 +304,8 @@ def _histogram_sql(column: str, bins: int) -> str:
 WITH v AS (SELECT {x} AS x FROM card_txns WHERE {x} IS NOT NULL),
 s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v HAVING count(*) > 0),
-b AS (SELECT i::INTEGER AS bin, i * ((hi - lo) / {bins}) + lo AS bin_lo,
-             CASE WHEN i = {bins - 1} THEN hi ELSE (i + 1) * ((hi - lo) / {bins}) + lo END AS bin_hi
+b AS (SELECT i::INTEGER AS bin, lo + i * (hi - lo) / {bins} AS bin_lo,
+             CASE WHEN i = {bins - 1} THEN hi ELSE lo + (i + 1) * (hi - lo) / {bins} END AS bin_hi
       FROM s, range({bins}) t(i))
 SELECT bin, bin_lo, bin_hi,
        (SELECT count(*) FROM v WHERE x >= bin_lo AND (x < bin_hi OR (bin = {bins - 1} AND x <= bin_hi)))::BIGINT AS n
@@ -323,8 +322,8 @@ TIME_HISTOGRAM_BY_CLASS_SQL = f"""
 WITH v AS (SELECT Class, {_T} AS x FROM card_txns WHERE {_T} IS NOT NULL),
 s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
-b AS (SELECT i::INTEGER AS bin, i * ((hi - lo) / 50) + lo AS bin_lo,
-             CASE WHEN i = 49 THEN hi ELSE (i + 1) * ((hi - lo) / 50) + lo END AS bin_hi FROM s, range(50) t(i)),
+b AS (SELECT i::INTEGER AS bin, lo + i * (hi - lo) / 50 AS bin_lo,
+             CASE WHEN i = 49 THEN hi ELSE lo + (i + 1) * (hi - lo) / 50 END AS bin_hi FROM s, range(50) t(i)),
 c AS (SELECT Class, count(*) AS total FROM v GROUP BY Class)
 SELECT c.Class, b.bin, b.bin_lo, b.bin_hi,
        (SELECT count(*) FROM v WHERE v.Class IS NOT DISTINCT FROM c.Class AND x >= b.bin_lo
@@ -340,8 +339,8 @@ WITH v AS (SELECT Class, {_A} AS x FROM card_txns WHERE {_A} IS NOT NULL AND Cla
 s AS (SELECT Class, count(*) AS total,
              CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY Class),
-b AS (SELECT Class, total, i::INTEGER AS bin, i * ((hi - lo) / 30) + lo AS bin_lo,
-             CASE WHEN i = 29 THEN hi ELSE (i + 1) * ((hi - lo) / 30) + lo END AS bin_hi FROM s, range(30) t(i)),
+b AS (SELECT Class, total, i::INTEGER AS bin, lo + i * (hi - lo) / 30 AS bin_lo,
+             CASE WHEN i = 29 THEN hi ELSE lo + (i + 1) * (hi - lo) / 30 END AS bin_hi FROM s, range(30) t(i)),
 n AS (SELECT b.*, (SELECT count(*) FROM v WHERE v.Class = b.Class AND x >= b.bin_lo
           AND (x < b.bin_hi OR (b.bin = 29 AND x <= b.bin_hi)))::BIGINT AS n FROM b)
 SELECT Class, bin, bin_lo, bin_hi, n, n / (total * (bin_hi - bin_lo)) AS density FROM n

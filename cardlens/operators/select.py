@@ -132,6 +132,9 @@ def assign_row_id(df: DataFrame, id_col: str = "row_id") -> DataFrame:
 
     ``monotonically_increasing_id`` packs the partition index and the row's position in
     its partition, so it needs no shuffle and no coordination. Ids are fixed once the
-    result is written; reading the stored table gives the same ids again.
+    result is written; reading the stored table gives the same ids again, and a table that
+    already has the column keeps its ids.
     """
+    if id_col in df.columns:
+        return nan_to_null(df.select(id_col, *(c for c in df.columns if c != id_col)))
     return nan_to_null(df.select(F.monotonically_increasing_id().alias(id_col), *df.columns))

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,10 @@ class NoValidRows(ValueError):
     """A source was read but holds no line that can be loaded."""
 
 
+class UnreadableSource(ValueError):
+    """A source failed while it was read; nothing has reached the table."""
+
+
 @dataclass
 class IngestResult:
     table: DataFrame
@@ -129,22 +134,25 @@ def ingest_load(
     quarantine_root: str,
     work_folder: str,
     roles: Roles = DEFAULT_ROLES,
-    require_rows: bool = False,
 ) -> IngestResult:
     """Load every valid row of the sources into a new version of the table at ``table_root``.
 
-    With ``require_rows``, sources without a single valid line raise :class:`NoValidRows`
-    right after classification, before anything is written to the table.
+    Sources that fail to read raise :class:`UnreadableSource`, and sources without a single
+    valid line :class:`NoValidRows`, before anything is written: an empty load never
+    replaces the table.
     """
     classified = classified_sources(csv_lines, archives)
     if classified is None:
         raise ValueError("no source to read")
     staged_path = f"{work_folder.rstrip('/')}/classified"
-    classified.write.mode("errorifexists").parquet(staged_path)
+    try:
+        classified.write.mode("errorifexists").parquet(staged_path)
+    except PySparkException as e:
+        raise UnreadableSource(f"cannot be read: {str(e).splitlines()[0]}") from e
     staged = spark.read.parquet(staged_path)
     counts = {r["status"]: r["n"] for r in staged.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_valid, n_rejected = counts.get("loaded", 0), counts.get("rejected", 0)
-    if require_rows and n_valid == 0:
+    if n_valid == 0:
         raise NoValidRows(f"no valid line among {sum(counts.values())} data lines")
 
     valid = staged.where(F.col("status") == "loaded").select(
@@ -177,8 +185,8 @@ def ingest_first_source(
     """Load the first candidate source that yields valid lines; (its name, the result).
 
     ``candidates`` are ``(name, csv_lines, archives)`` in order of preference; one of the
-    two frames is usually None. A missing candidate (both None) or one without a valid
-    line is skipped and the next is tried; each attempt classifies into its own work
+    two frames is usually None. A missing candidate (both None), one that fails to read or
+    one without a valid line is skipped and the next is tried; each attempt classifies into its own work
     folder, and nothing reaches the table before a candidate is known to load. Raises
     ValueError, naming what was tried, when no candidate loads.
     """
@@ -189,8 +197,8 @@ def ingest_first_source(
             continue
         work = f"{work_root.rstrip('/')}/attempt-{i}"
         try:
-            result = ingest_load(spark, csv_lines, archives, table_root, quarantine_root, work, roles, require_rows=True)
-        except NoValidRows as e:
+            result = ingest_load(spark, csv_lines, archives, table_root, quarantine_root, work, roles)
+        except (NoValidRows, UnreadableSource) as e:
             tried.append(f"{name}: {e}")
             continue
         return name, result

@@ -7,6 +7,9 @@ unpacking runs in Python; parsing and validation are the JVM expressions of
 :mod:`cardlens.sources.csv_text`. Output is emitted in bounded chunks, so a large
 member never sits in memory whole.
 
+An archive that cannot be opened, or a member that breaks off, adds one row with a null line
+after the lines read so far, so that it is reported and the other sources still load.
+
 A member is a CSV member when its name ends in ``.csv`` (any case) and it is not under a
 ``__MACOSX/`` folder.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -45,15 +49,6 @@ MEMBER_SCHEMA = T.StructType(
 )
 
 
-def is_csv_member(name: str) -> bool:
-    """Ends in .csv (any case) and does not sit under a __MACOSX/ folder."""
-    if name.endswith("/"):
-        return False
-    if name.startswith("__MACOSX/") or "/__MACOSX/" in name:
-        return False
-    return name.lower().endswith(".csv")
-
-
 def _unpackers(chunk_lines: int = CHUNK_LINES):
     """The per-partition functions, built as closures so that they travel to the Python
     workers by value and need nothing from this package there."""
@@ -80,26 +75,36 @@ def _unpackers(chunk_lines: int = CHUNK_LINES):
             }
         )
 
+    def unreadable(path: str, member: str | None, line_no: int) -> pd.DataFrame:
+        return pd.DataFrame({"path": [path], "member": [member], "line_no": [line_no], "line": [None]})
+
     def member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 zf = open_zip(content)
                 if zf is None:
+                    yield unreadable(path, None, 2)
                     continue
                 for info in zf.infolist():
                     if not csv_member(info.filename):
                         continue
                     buf: list = []
                     start = 1
-                    with zf.open(info) as fh:
-                        for raw in fh:
-                            buf.append(raw.rstrip(b"\n").decode("utf-8", errors="replace"))
-                            if len(buf) >= chunk_lines:
-                                yield chunk(path, info.filename, start, buf)
-                                start += len(buf)
-                                buf = []
+                    whole = True
+                    try:
+                        with zf.open(info) as fh:
+                            for raw in fh:
+                                buf.append(raw.rstrip(b"\n").decode("utf-8", errors="replace"))
+                                if len(buf) >= chunk_lines:
+                                    yield chunk(path, info.filename, start, buf)
+                                    start += len(buf)
+                                    buf = []
+                    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+                        whole = False
                     if buf:
                         yield chunk(path, info.filename, start, buf)
+                    if not whole:
+                        yield unreadable(path, info.filename, max(2, start + len(buf)))
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -152,7 +157,7 @@ def zip_csv_ingest(archives: DataFrame, columns: list[str] = FEED_COLUMNS) -> Da
 
 def archive_source(path: str = "path", member: str = "member"):
     """Source name of an archive member: ``<archive path>!<member name>``."""
-    return F.concat(F.col(path), F.lit("!"), F.col(member))
+    return F.concat(F.col(path), F.lit("!"), F.coalesce(F.col(member), F.lit("")))
 
 
 def zip_rejects(archives: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:

@@ -14,10 +14,10 @@ expressions:
 All of it is built-in, code-generated expressions: the value rule is one anchored
 regular expression over the line (see ``VALUES_LINE_PATTERN``).
 
-The header of each file is attached with a join on the file key. The header table has
-one row per file; it is broadcast when the file count is within
-``BROADCAST_MAX_FILES`` (checked with a count), otherwise the join is a shuffle join and
-adaptive execution splits the few very large files.
+A null line stands for a source that could not be read; it is rejected as ``unreadable``.
+
+The header of each file is attached with a join on the file key; adaptive execution
+broadcasts the headers when they are small and splits the few very large files otherwise.
 """
 
 from __future__ import annotations
@@ -27,19 +27,15 @@ from pyspark.sql import functions as F
 
 from cardlens.schema import FEED_COLUMNS
 
-# Cells that mean "no value".
-MISSING_TOKENS = ["", "NA", "NaN"]
-# A decimal or scientific number: 12, -0.5, .5, 1.2e+04.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A comma followed by an even number of double quotes up to the end of the line.
-OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma outside quotes while a header is split; no header cell holds it.
+_SEPARATOR = "\x01"
 # One cell that passes the value rule: spaces, then a number or missing token, bare or in
 # one pair of quotes (no spaces inside them), then spaces.
 _VALUE = r"(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NA|NaN)?"
 _CELL = r' *(?:"' + _VALUE + r'"|' + _VALUE + r") *"
-# A line whose every cell passes; such a line has no comma inside quotes.
-VALUES_LINE_PATTERN = "^" + _CELL + "(?:," + _CELL + ")*$"
-BROADCAST_MAX_FILES = 200_000
+# A line whose every cell passes; such a line has no comma inside quotes. The cells are
+# matched without a way back, so a line of any length needs a bounded stack.
+VALUES_LINE_PATTERN = "^" + _CELL + "(?:," + _CELL + ")*+$"
 
 
 def strip_line_end(line: Column) -> Column:
@@ -57,12 +53,16 @@ def _clean_cell(c: Column) -> Column:
 
 def split_cells(text: Column) -> Column:
     """Cells of a CSV line: split on commas outside quotes, trimmed, then unquoted."""
-    raw = F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(F.split(text, OUTSIDE_QUOTES_COMMA, -1))
-    return F.transform(raw, _clean_cell)
+    parts = F.split(text, '"', -1)
+    # Counted from the end, every other part between quotes lies outside them.
+    marked = F.transform(parts, lambda p, i: F.when((F.size(parts) - 1 - i) % 2 == 0, F.translate(p, ",", _SEPARATOR)).otherwise(p))
+    return F.transform(F.split(F.array_join(marked, '"'), _SEPARATOR, -1), _clean_cell)
 
 
-def _is_missing_cell(c: Column) -> Column:
-    return c.isin(MISSING_TOKENS)
+def _count_cells(text: Column) -> Column:
+    """Commas outside quotes, plus one. Quotes pair up from the end of the line."""
+    outside = F.regexp_replace(F.reverse(text), '"[^"]*+"', "")
+    return F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit(""))) + 1
 
 
 def _header_positions(lines: DataFrame, key_cols: list[str], columns: list[str]) -> DataFrame:
@@ -74,12 +74,6 @@ def _header_positions(lines: DataFrame, key_cols: list[str], columns: list[str])
     )
 
 
-def _attach_header(data: DataFrame, header: DataFrame, key_cols: list[str]) -> DataFrame:
-    n_files = header.count()
-    right = F.broadcast(header) if n_files <= BROADCAST_MAX_FILES else header
-    return data.join(right, key_cols, "left")
-
-
 def classify_lines(
     lines: DataFrame,
     key_cols: list[str],
@@ -89,20 +83,19 @@ def classify_lines(
     """Every data line (line_no > 1) with its status, reason and parsed values.
 
     Output: key columns, line_no, ``text`` (line without its line end), ``status``
-    (blank / loaded / rejected), ``reason`` (cell_count / bad_value, null unless rejected)
+    (blank / loaded / rejected), ``reason`` (unreadable / cell_count / bad_value, null unless rejected)
     and one column per name in ``columns`` (doubles; the label as bigint).
     """
     text = strip_line_end(F.col("line"))
     data = lines.where(F.col("line_no") > 1).select(*key_cols, "line_no", text.alias("text"))
     header = _header_positions(lines, key_cols, columns)
-    j = _attach_header(data, header, key_cols)
+    j = data.join(header, key_cols, "left")
     # The value rule is one anchored regex over the line. A line that passes has no comma
     # inside quotes, so a plain split gives exactly its cells; only failing lines need the
     # quote-aware split, to tell a wrong cell count from a bad value. No higher-order
     # function is used, so the whole parse stays in generated code.
     values_ok = F.col("text").rlike(VALUES_LINE_PATTERN)
     plain = F.split(F.col("text"), ",", -1)
-    quoted = F.split(F.col("text"), OUTSIDE_QUOTES_COMMA, -1)
     staged = j.select(
         *key_cols,
         "line_no",
@@ -112,7 +105,7 @@ def classify_lines(
         values_ok.alias("_values_ok"),
         plain.alias("_cells"),
     )
-    n_cells = F.when(F.col("_values_ok"), F.size("_cells")).otherwise(F.size(quoted))
+    n_cells = F.when(F.col("_values_ok"), F.size("_cells")).otherwise(_count_cells(F.col("text")))
 
     def value(c: str):
         # On a line that passed, a cell is spaces, an optional pair of quotes and the value:
@@ -131,11 +124,13 @@ def classify_lines(
     )
     lab = F.col(label)
     label_ok = lab.isNull() | ((lab == F.floor(lab)) & lab.try_cast("bigint").isNotNull())
-    flagged = parsed.withColumn("_valid", F.col("_count_ok") & F.col("_values_ok") & label_ok)
-    blank = F.col("text") == ""
-    status = F.when(blank, "blank").when(F.col("_valid"), "loaded").otherwise("rejected")
+    flagged = parsed.withColumn("_valid", F.coalesce(F.col("_count_ok") & F.col("_values_ok") & label_ok, F.lit(False)))
+    blank = F.coalesce(F.col("text") == "", F.lit(False))
+    unreadable = F.col("text").isNull()
+    status = F.when(unreadable, "rejected").when(blank, "blank").when(F.col("_valid"), "loaded").otherwise("rejected")
     reason = (
         F.when(blank | F.col("_valid"), F.lit(None).cast("string"))
+        .when(unreadable, "unreadable")
         .when(~F.col("_count_ok"), "cell_count")
         .otherwise("bad_value")
     )
