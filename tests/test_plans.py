@@ -3,6 +3,7 @@ quantiles attach their brackets without a join, a refined quantile pass pushes i
 to the scan, repeats shuffle only candidate records, and only the archive reader and the
 correlation pass run Python."""
 
+from cardlens.sources.archives import zip_csv_ingest
 from cardlens import jobs
 from support import SMALL
 
@@ -39,7 +40,7 @@ def test_aggregates_are_partial_then_final(spark):
 def test_python_only_where_needed(spark):
     assert "MapInPandas" not in _plan(jobs.describe_numeric(spark, SMALL))
     assert "MapInPandas" not in _plan(jobs.csv_ingest(spark, SMALL))
-    assert "MapInPandas" in _plan(jobs.zip_csv_ingest(spark, SMALL))
+    assert "MapInPandas" in _plan(zip_csv_ingest(spark.read.parquet(f"{SMALL}/landed_archives.parquet")))
 
 
 def test_global_quantile_needs_no_join(spark):
