@@ -8,6 +8,7 @@ The ids equal those of the ``tokenizers`` library for the same vocabulary file.
 from __future__ import annotations
 
 import json
+import math
 import os
 import uuid
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,6 +39,9 @@ ODD_WORD = r"[^\t\n\r -~\x{A1}-\x{52F}]|[\t\n\r ]$|<\||^$"
 #: Words per block of documents; bounds what a task holds.
 BLOCK_WORDS = 4_000_000
 
+#: Characters of text for each group of distinct words; a group is encoded in one task.
+GROUP_CHARS = 16_000_000
+
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -100,6 +105,8 @@ def encode(docs: DataFrame, work_folder: str, vocabulary: str | None = None) ->
     the documents lie there by block, as word numbers beside the block's distinct words.
     """
     path = vocabulary or default_vocabulary()
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words().alias("words"), F.length("text").alias("chars"))
+    groups = math.ceil((rows.agg(F.sum("chars")).first()[0] or 0) / GROUP_CHARS) or 1
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,38 +119,55 @@ def encode(docs: DataFrame, work_folder: str, vocabulary: str | None = None) ->
                 order = np.argsort(-np.bincount(codes, minlength=len(coded.dictionary)), kind="stable")
                 rank = np.empty(len(order), np.uint32)
                 rank[order] = np.arange(len(order))
-                columns = [[uuid.uuid4().int >> 65], [part.column(0).to_pylist()], [ends], [_planes(rank[codes])]]
+                distinct = coded.dictionary.take(pa.array(order))
+                group = np.array([xxhash.xxh3_64_intdigest(w) % groups for w in distinct.to_pylist()], np.uint32)
+                by_group = np.argsort(group, kind="stable")
+                starts = np.searchsorted(group[by_group], np.arange(groups + 1))
+                grouped = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), distinct.take(pa.array(by_group)))
+                columns = [[uuid.uuid4().int >> 65], [part.column(0).to_pylist()], [ends], [_planes(rank[codes])], [_planes(group)]]
+                types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()))]
-                    + [pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), coded.dictionary.take(pa.array(order)))],
-                    names=["block", "doc_ids", "ends", "codes", "words"],
+                    [*(pa.array(c, t) for c, t in zip(columns, types)), pa.ListArray.from_arrays(pa.array([0, groups], pa.int32()), grouped)],
+                    names=["block", "doc_ids", "ends", "codes", "groups", "words"],
                 )
 
-    def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coded = batch.column(2).dictionary_encode()
-            ids = encoder(path).encode(coded.dictionary).take(coded.indices).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], names=["block", "pos", "ids"])
+    def encode_once(table: pa.Table) -> pa.Table:
+        lists = flat(table["words"])
+        coded = lists.flatten().dictionary_encode()
+        ids = encoder(path).encode(coded.dictionary).take(coded.indices)
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)
+        sizes = (pc.binary_length(ids).to_numpy(zero_copy_only=False) // 4).astype("<u4")
+        sizes = [_planes(x) for x in np.split(sizes, ends[:-1])]
+        # Each block gets the ids of its words in one value, small planes of bytes again.
+        joined_ids = [_planes(np.frombuffer(x.as_py(), "<u4")) for x in joined_rows(ids, ends)]
+        return pa.table({"block": table["block"], "word_group": table["word_group"], "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(joined_ids, pa.binary())})
 
     def joined(coded: pa.Table, word_ids: pa.Table) -> pa.Table:
-        by_place = flat(word_ids["ids"]).take(pc.sort_indices(word_ids["pos"])).cast(pa.large_binary())
         row = coded.to_pylist()[0]
-        ids = joined_rows(by_place.take(pa.array(_unplaned(row["codes"]))), np.array(row["ends"], np.int64))
-        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": ids.cast(pa.binary())})
+        found = word_ids.sort_by("word_group").to_pylist()
+        sizes = np.concatenate([_unplaned(x["sizes"]) for x in found] or [np.zeros(0, np.uint32)]).astype(np.int64)
+        ids = np.concatenate([_unplaned(x["ids"]) for x in found] or [np.zeros(0, np.uint32)])
+        offsets = 4 * np.concatenate(([0], np.cumsum(sizes)))
+        by_group = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4").tobytes())])
+        # Back from the order of the groups to the block's own numbers.
+        place = np.empty(len(sizes), np.int64)
+        place[np.argsort(_unplaned(row["groups"]), kind="stable")] = np.arange(len(sizes))
+        texts = joined_rows(by_group.take(pa.array(place[_unplaned(row["codes"])])), np.array(row["ends"], np.int64))
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": texts.cast(pa.binary())})
 
     (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), words().alias("words"))
-        .mapInArrow(blocks, "block long, doc_ids array<long>, ends array<long>, codes binary, words array<string>")
+        rows.drop("chars")
+        .mapInArrow(blocks, "block long, doc_ids array<long>, ends array<long>, codes binary, groups binary, words array<array<string>>")
         .write.option("compression", "zstd")
         .parquet(work_folder)
     )
     coded = docs.sparkSession.read.parquet(work_folder)
-    # Equal words meet in one task, in order, so each is encoded once.
+    # Equal words of all blocks meet in one group, so each is encoded once.
     word_ids = (
-        coded.select("block", F.posexplode("words").alias("pos", "word"))
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode_once, "block long, pos int, ids binary")
+        coded.select("block", F.posexplode("words").alias("word_group", "words"))
+        .filter(F.size("words") > 0)
+        .groupBy("word_group")
+        .applyInArrow(encode_once, "block long, word_group int, sizes binary, ids binary")
     )
     out = (
         coded.drop("words")
