@@ -29,8 +29,8 @@ BURN_IN = 3
 SAMPLES = 4
 
 #: Characters of text per shard of words; bounds a task's memory.
-SHARD_CHARS = 32_000_000
-SLICE_CHARS = 16_000_000
+SHARD_CHARS = 12_000_000
+SLICE_CHARS = 6_000_000
 
 #: The token that ends each text; no word has this hash but by chance.
 END = np.uint64(0x0E0D)
