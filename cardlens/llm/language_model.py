@@ -36,7 +36,9 @@ SLICE_CHARS = 6_000_000
 END = np.uint64(0x0E0D)
 
 COUNTED = "shard int, words binary, sizes binary, contexts binary, counts binary"
-TOKENS = "shard int, part int, rows binary, sizes binary, words binary, word_no binary, contexts binary"
+TOKENS = "shard int, part int, slice long, rows binary, sizes binary, words binary, word_no binary, contexts binary"
+
+SUMS = "slice long, rows binary, sums binary"
 
 
 def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -231,6 +233,7 @@ def score(docs: DataFrame, held_out: Column, work_folder: str) -> DataFrame:
                 ids = piece.column(0).to_numpy()
                 hashes, tokens, contexts, owner = _tokens(piece.column(1))
                 shard = _shard(hashes, shards)[tokens]
+                name = xxhash.xxh3_64_intdigest(ids.tobytes()) >> 1
                 part = owner % parts[shard]
                 group = shard * (parts.max() + 1) + part
                 order = np.argsort(group, kind="stable")
@@ -240,7 +243,7 @@ def score(docs: DataFrame, held_out: Column, work_folder: str) -> DataFrame:
                     own, sizes = np.unique(owner[at], return_counts=True)
                     words, word_no = np.unique(tokens[at], return_inverse=True)
                     data = (ids[own], sizes.astype("<u4"), hashes[words], word_no.astype("<u4"), contexts[at])
-                    rows.append((shard[at[0]], part[at[0]], *(x.tobytes() for x in data)))
+                    rows.append((shard[at[0]], part[at[0]], name, *(x.tobytes() for x in data)))
                 yield _rows(rows, TOKENS)
 
     def scored(model_rows: pa.Table, table: pa.Table) -> pa.Table:
@@ -277,7 +280,18 @@ def score(docs: DataFrame, held_out: Column, work_folder: str) -> DataFrame:
         base = np.log10((count + 1) / (trained + totals["vocabulary"] + 1))
         ends = np.cumsum(size.astype(np.int64)) - size
         sums = [np.add.reduceat(x[back], ends) if len(ends) else x[:0] for x in ((count > 0).astype(np.int64), base, np.log10(mean))]
-        return pa.table({"row": ids, "n_tokens": size.astype(np.int64), "n_known": sums[0], "base_score": sums[1], "score": sums[2]})
+        # One row for each slice of documents; a row for each document would be far more.
+        values = np.column_stack([size, *sums]).astype(float)
+        cuts = np.cumsum([len(r["rows"]) // 8 for r in asked_rows])[:-1]
+        packed = [(r["slice"], r["rows"], v.tobytes()) for r, v in zip(asked_rows, np.split(values, cuts))]
+        return pa.Table.from_batches([_rows(packed, SUMS)])
+
+    def summed(table: pa.Table) -> pa.Table:
+        rows, back = np.unique(_joined(table["rows"], np.int64), return_inverse=True)
+        values = _joined(table["sums"], float).reshape(-1, 4)
+        totals = [np.bincount(back, v, minlength=len(rows)) for v in values.T]
+        counts = [np.rint(t).astype(np.int64) for t in totals[:2]]
+        return pa.table({"row": rows, "n_tokens": counts[0], "n_known": counts[1], "base_score": totals[2], "score": totals[3]})
 
     # Rows are matched by content, so null and repeated ids need no special case.
     row_key = F.xxhash64("doc_id", "text")
@@ -288,7 +302,9 @@ def score(docs: DataFrame, held_out: Column, work_folder: str) -> DataFrame:
     sums = (
         copies.groupBy(*keys)
         .cogroup(keyed.mapInArrow(asked, TOKENS).groupBy(*keys))
-        .applyInArrow(scored, "row long, n_tokens long, n_known long, base_score double, score double")
+        .applyInArrow(scored, SUMS)
+        .groupBy("slice")
+        .applyInArrow(summed, "row long, n_tokens long, n_known long, base_score double, score double")
         .groupBy("row")
         .agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     )
