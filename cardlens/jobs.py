@@ -1,7 +1,8 @@
 """One function per named query: ``(spark, tables_folder) -> DataFrame``.
 
 ``tables_folder`` holds the input tables as ``<name>.parquet``: ``card_txns`` (loaded
-transactions), ``csv_lines`` (inbox CSV lines) and ``landed_archives`` (zip archives).
+transactions), ``csv_lines`` (inbox CSV lines), ``landed_archives`` (zip archives) and
+``feed_deliveries`` (records as a feed delivered them).
 Jobs that write (the table store, exports, ingest) put their output in a fresh folder
 under the session's shared folder (``spark.checkpoint.dir``).
 """
@@ -15,7 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cardlens.frames import local_frame
-from cardlens.operators import aggregate, classifier, correlation, distributions, duplicates, profile, sampling, select
+from cardlens.operators import (
+    aggregate,
+    classifier,
+    correlation,
+    deliveries,
+    distributions,
+    drift,
+    duplicates,
+    outliers,
+    profile,
+    sampling,
+    select,
+)
 from cardlens.plans import eda, ingest, reports
 from cardlens.session import read_table, run_folder
 from cardlens.sources import archives as zips
@@ -26,6 +39,7 @@ log = logging.getLogger("cardlens")
 CARD_TABLE = "card_txns"
 LINES_TABLE = "csv_lines"
 ARCHIVES_TABLE = "landed_archives"
+DELIVERIES_TABLE = "feed_deliveries"
 
 
 def cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,3 +412,20 @@ def csv_export(spark, folder):
     written = store.export_csv(df, out)
     log.info("exported %d rows to %s: %d files, %d bytes", written.rows, out, written.n_files, written.n_bytes)
     return store.read_csv_export(spark, out, like=df)
+
+
+# Feed deliveries, unusual transactions and drift.
+def late_delivery_report(spark, folder):
+    return deliveries.late_delivery_report(read_table(spark, folder, DELIVERIES_TABLE))
+
+
+def file_duplicate_overlap(spark, folder):
+    return deliveries.file_duplicate_overlap(read_table(spark, folder, DELIVERIES_TABLE))
+
+
+def transaction_outliers(spark, folder):
+    return outliers.transaction_outliers(cards(spark, folder))
+
+
+def feature_drift(spark, folder):
+    return drift.feature_drift(cards(spark, folder))

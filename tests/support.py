@@ -9,7 +9,7 @@ import pandas as pd
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_DIR, "sf0.01")
 ODD = os.path.join(DATA_DIR, "odd")
-TABLES = ["card_txns", "csv_lines", "landed_archives"]
+TABLES = ["card_txns", "csv_lines", "landed_archives", "feed_deliveries"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from cardlens import jobs
-from cardlens.operators import aggregate, correlation, distributions, duplicates, profile, sampling, select
+from cardlens.operators import aggregate, correlation, deliveries, distributions, drift, duplicates, profile, sampling, select
 from cardlens.plans import reports
 from cardlens.sources import csv_text
 from support import ODD, SMALL, assert_same_rows, duck
@@ -61,6 +61,9 @@ CASES = [
     ("dataset_info", jobs.dataset_info, reports.DATASET_INFO_SQL, None),
     ("feature_statistics", jobs.feature_statistics, reports.FEATURE_STATISTICS_SQL, ["feature"]),
     ("format_metrics", jobs.format_metrics, reports.FORMAT_METRICS_SQL, ["metric"]),
+    ("late_delivery_report", jobs.late_delivery_report, deliveries.LATE_DELIVERY_REPORT_SQL, ["src_file"]),
+    ("file_duplicate_overlap", jobs.file_duplicate_overlap, deliveries.FILE_DUPLICATE_OVERLAP_SQL, ["first_file", "later_file"]),
+    ("feature_drift", jobs.feature_drift, drift.FEATURE_DRIFT_SQL, ["feature"]),
 ]
 
 
