@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Documents with different surroundings that a template must recur in to be dropped.
+#: Unrelated documents that a template must recur in to be dropped.
 MIN_DOCUMENTS = 10
 
-#: Documents per distinct neighbour, at most. Lines of near copies have five and more.
-SAME_SURROUNDINGS = 4
+#: Smallest shingle hashes that stand for a document when texts are compared.
+SKETCH = 32
+
+#: Of those, the first few look for documents to compare with.
+PROBES = 8
+
+#: Documents that share this part of their shingles or more are copies of one text.
+SAME_TEXT = 0.4
 
 #: Shorter lines are too common in plain prose to count as boilerplate.
 MIN_WORDS = 3
@@ -25,9 +31,6 @@ HALVES_FROM = 8
 
 LEADING_WORDS = 2
 
-#: Letters of a neighbouring line that identify it.
-NEIGHBOUR_CHARS = 24
-
 
 def _document_key() -> Column:
     # Rows are matched by content, so null and repeated ids need no special case.
@@ -49,55 +52,75 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _with_neighbours(lines: Column) -> Column:
-    starts = F.transform(lines, lambda line: F.xxhash64(F.substring(line, 1, NEIGHBOUR_CHARS)))
-    return _once(
-        starts,
-        lambda s: F.arrays_zip(
-            lines.alias("line"), F.concat(F.array(F.lit(0).cast("long")), s).alias("before"), F.slice(s, 2, F.size(s)).alias("after")
-        ),
-    )
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of the text's shingles of three words."""
+    shingles = lambda words: F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+    return F.slice(F.array_sort(F.array_distinct(_once(F.split(text, r"\s+"), shingles))), 1, SKETCH)
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """Document key, line number, template hashes and both neighbours of every line.
-    Lines that are too short have no templates."""
-    line = F.trim("part.line")
+    """Document key, ``copy`` (equal for equal texts), line number and template hashes of every
+    line; the first line of a document has its sketch. Lines that are too short have no
+    templates."""
+    line = F.trim("line")
     # The search for a digit is much cheaper than the replacement, and few lines have one.
     general = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", "<*>")).otherwise(line)
     words = F.split(general, r"\s+")
     return (
         docs.filter(F.col("text").isNotNull())
-        .select(_document_key().alias("document"), F.posexplode(_once(F.split("text", "\n"), _with_neighbours)).alias("line_no", "part"))
-        .select("document", "line_no", "part.before", "part.after", _once(words, _templates).alias("templates"))
+        .select(_document_key().alias("document"), F.xxhash64("text").alias("copy"), _sketch(F.col("text")).alias("sketch"), F.split("text", "\n").alias("lines"))
+        .select("document", "copy", "sketch", F.posexplode("lines").alias("line_no", "line"))
+        .select("document", "copy", F.when(F.col("line_no") == 0, F.col("sketch")).alias("sketch"), "line_no", _once(words, _templates).alias("templates"))
     )
 
 
+def copy_groups(lines: DataFrame) -> DataFrame:
+    """``copy`` and ``group`` of the texts that are near copies of another one.
+
+    Each text is compared with the first text that has the same probe, for every probe, so
+    the work grows with the number of texts and not with the square of a group's size.
+    """
+    texts = lines.filter(F.col("sketch").isNotNull()).select("copy", "sketch").dropDuplicates(["copy"])
+    probes = texts.select("copy", F.explode(F.slice("sketch", 1, PROBES)).alias("probe"))
+    first = probes.groupBy("probe").agg(F.min("copy").alias("group"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    pairs = probes.join(first, "probe").filter(F.col("copy") != F.col("group")).select("copy", "group").distinct()
+    smallest = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, SKETCH)
+    shared = F.size(F.array_intersect(smallest, F.array_intersect("sketch", "other")))
+    links = (
+        pairs.join(texts, "copy")
+        .join(texts.select(F.col("copy").alias("group"), F.col("sketch").alias("other")), "group")
+        .filter(shared >= SAME_TEXT * F.size(smallest))
+        .groupBy("copy")
+        .agg(F.min("group").alias("group"))
+    ).checkpoint()
+    # The first text of a group is nearly always found at once; else it is a few links away.
+    while True:
+        onward = links.select(F.col("copy").alias("group"), F.col("group").alias("next"))
+        further = links.join(onward, "group", "left")
+        if further.filter(F.col("next").isNotNull()).isEmpty():
+            return links
+        links = further.select("copy", F.coalesce("next", "group").alias("group")).checkpoint()
+
+
 def recurring(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates of at least ``min_documents`` documents whose surroundings differ.
+    """Templates of at least ``min_documents`` unrelated documents.
 
-    Copies of a whole document repeat each line beside the same neighbours, near copies
-    almost always. A template counts as boilerplate only if it has a different neighbour in
-    one of ``SAME_SURROUNDINGS`` documents or more, so copies do not lose their text.
+    Copies and near copies of a text count once, however many there are: they neither make
+    their own lines boilerplate nor keep a line that recurs elsewhere.
     """
-    each = lines.select("document", "before", "after", F.explode("templates").alias("template"))
+    each = lines.select("copy", F.explode("templates").alias("template"))
     frequent = each.groupBy("template").count().filter(F.col("count") >= min_documents).select("template")
-    places = (
-        each.join(frequent, "template", "left_semi")
-        .groupBy("template", "document")
-        .agg(F.min("before").alias("before"), F.min(F.coalesce("after", F.lit(0))).alias("after"))
-    )
-    # Two plain counts per side, rather than one distinct count, so that a template found
-    # in a third of all documents is summed up before it is shuffled.
-    sides = places.select("template", F.posexplode(F.array("before", "after")).alias("side", "by"))
+    places = each.join(frequent, "template", "left_semi").distinct()
+    # Plain counts, rather than a distinct count, so that a template found in a third of all
+    # documents is summed up before it is shuffled.
     return (
-        sides.groupBy("template", "side", "by")
+        places.join(copy_groups(lines), "copy", "left")
+        .groupBy("template", F.coalesce("group", "copy").alias("group"))
         .count()
-        .groupBy("template", "side")
-        .agg(F.count("*").alias("surroundings"), F.sum("count").alias("documents"))
-        .filter((F.col("surroundings") >= min_documents) & (SAME_SURROUNDINGS * F.col("surroundings") >= F.col("documents")))
+        .groupBy("template")
+        .agg(F.count("*").alias("documents"))
+        .filter(F.col("documents") >= min_documents)
         .select("template")
-        .distinct()
     )
 
 

@@ -181,6 +181,14 @@ def test_boilerplate_goes_and_copies_stay(spark, scratch):
     assert [rows[i]["text"] for i in range(30, 64)] == copies + rest
 
 
+def test_inner_lines_of_a_recurring_block_go(spark, scratch):
+    own = prose(11, 30)
+    block = "first line of the notice\nsecond line of the notice\nthird line of the notice"
+    texts = [f"{a}\n{block}" for a in own[:15]] + [f"{block}\n{a}" for a in own[15:]]
+    rows = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(documents(spark, texts), f"{scratch}/lines").collect()}
+    assert [rows[i] for i in range(30)] == own
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "text"), ("a/b/own.txt", "text\nLicensed under the Apache License, Version 2.0."),
              ("a/b/c/COPYING", "All rights reserved."), ("a/b/c/y.txt", None), ("z/no.txt", "a driving licence is needed"), (None, "Released under the MIT License."), ("top.txt", "")]
