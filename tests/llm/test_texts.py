@@ -189,6 +189,16 @@ def test_inner_lines_of_a_recurring_block_go(spark, scratch):
     assert [rows[i] for i in range(30)] == own
 
 
+def test_many_copies_do_not_keep_a_line_that_recurs_elsewhere(spark, scratch):
+    own, line = prose(12, 12), "shared line of many texts"
+    long = [f"{a}\n{b}" for a, b in zip(prose(13, 6), prose(14, 6))]
+    copied = "\n".join(long)
+    # Near copies: each has a last line of its own.
+    texts = [f"{a}\n{line}" for a in own] + [f"{copied}\n{line}\nversion {a}" for a in "abcdefghijklmnopqrstuvwxyz" * 4]
+    rows = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(documents(spark, texts), f"{scratch}/lines").collect()}
+    assert [rows[i] for i in range(len(texts))] == [t.replace(f"\n{line}", "") for t in texts]
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "text"), ("a/b/own.txt", "text\nLicensed under the Apache License, Version 2.0."),
              ("a/b/c/COPYING", "All rights reserved."), ("a/b/c/y.txt", None), ("z/no.txt", "a driving licence is needed"), (None, "Released under the MIT License."), ("top.txt", "")]
