@@ -3,13 +3,16 @@
 Lines are parsed by a tree of fixed depth: word count, then leading words, then what is left
 once variable fields are generalised. Words with digits are always a variable field. In
 lines of eight words or more either half may vary as a whole, so a name or a title in a
-recurring line does not hide it. Everything is a DataFrame expression.
+recurring line does not hide it; but then most lines with the same opening or closing words
+must be of that template, or it is just a common turn of phrase. Everything is a DataFrame
+expression.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 #: Unrelated documents that a template must recur in to be dropped.
 MIN_DOCUMENTS = 10
@@ -31,6 +34,12 @@ HALVES_FROM = 8
 
 LEADING_WORDS = 2
 
+#: Words at either end of a line that tell how common its turn of phrase is.
+END_WORDS = 4
+
+#: A template with a variable half has at least this part of the lines with the same end.
+OWN_PHRASE = 0.5
+
 
 def _document_key() -> Column:
     # Rows are matched by content, so null and repeated ids need no special case.
@@ -47,6 +56,12 @@ def _templates(words: Column) -> Column:
     return F.when(n >= HALVES_FROM, halves).when(n >= MIN_WORDS, F.array(whole))
 
 
+def _ends(words: Column) -> Column:
+    """Hashes of the opening and the closing words of a line, whatever its length."""
+    ends = F.array(F.xxhash64(F.lit("opening"), F.slice(words, 1, END_WORDS)), F.xxhash64(F.lit("closing"), F.slice(words, -END_WORDS, END_WORDS)))
+    return F.when(F.size(words) >= END_WORDS, ends)
+
+
 def _once(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
@@ -59,9 +74,9 @@ def _sketch(text: Column) -> Column:
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """Document key, ``copy`` (equal for equal texts), line number and template hashes of every
-    line; the first line of a document has its sketch. Lines that are too short have no
-    templates."""
+    """Document key, ``copy`` (equal for equal texts), line number, template hashes and hashes
+    of both ends of every line; the first line of a document has its sketch. Lines that are too
+    short have no templates or ends."""
     line = F.trim("line")
     # The search for a digit is much cheaper than the replacement, and few lines have one.
     general = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", "<*>")).otherwise(line)
@@ -70,7 +85,8 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
         docs.filter(F.col("text").isNotNull())
         .select(_document_key().alias("document"), F.xxhash64("text").alias("copy"), _sketch(F.col("text")).alias("sketch"), F.split("text", "\n").alias("lines"))
         .select("document", "copy", "sketch", F.posexplode("lines").alias("line_no", "line"))
-        .select("document", "copy", F.when(F.col("line_no") == 0, F.col("sketch")).alias("sketch"), "line_no", _once(words, _templates).alias("templates"))
+        .select("document", "copy", F.when(F.col("line_no") == 0, F.col("sketch")).alias("sketch"), "line_no", _once(words, lambda w: F.struct(_templates(w).alias("templates"), _ends(w).alias("ends"))).alias("of"))
+        .select("document", "copy", "sketch", "line_no", "of.*")
     )
 
 
@@ -108,20 +124,30 @@ def recurring(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
     Copies and near copies of a text count once, however many there are: they neither make
     their own lines boilerplate nor keep a line that recurs elsewhere.
     """
-    each = lines.select("copy", F.explode("templates").alias("template"))
-    frequent = each.groupBy("template").count().filter(F.col("count") >= min_documents).select("template")
-    places = each.join(frequent, "template", "left_semi").distinct()
+    # Ends are counted like templates; ``end`` names the one that a variable half is held against.
+    whole = F.transform(F.slice("templates", 1, 1), lambda t: F.struct(t.alias("template"), F.lit(None).cast("long").alias("end")))
+    halves = F.zip_with(F.slice("templates", 2, 2), "ends", lambda t, e: F.struct(t.alias("template"), e.alias("end")))
+    ends = F.transform("ends", lambda e: F.struct(F.lit(None).cast("long").alias("template"), e.alias("end")))
+    some = lambda part: F.coalesce(part, F.array())
+    halves = F.when(F.size("templates") > 1, halves)
+    each = lines.select("copy", F.inline(F.concat(some(whole), some(halves), some(ends))))
+    key = ["template", "end"]
+    frequent = each.groupBy(*key).count().filter(F.col("count") >= min_documents).select(F.xxhash64(*key).alias("key"))
+    places = each.withColumn("key", F.xxhash64(*key)).join(frequent, "key", "left_semi").distinct()
     # Plain counts, rather than a distinct count, so that a template found in a third of all
     # documents is summed up before it is shuffled.
-    return (
+    found = (
         places.join(copy_groups(lines), "copy", "left")
-        .groupBy("template", F.coalesce("group", "copy").alias("group"))
+        .groupBy(*key, F.coalesce("group", "copy").alias("group"))
         .count()
-        .groupBy("template")
+        .groupBy(*key)
         .agg(F.count("*").alias("documents"))
         .filter(F.col("documents") >= min_documents)
-        .select("template")
     )
+    same_end = F.max(F.when(F.col("template").isNull(), F.col("documents"))).over(Window.partitionBy("end"))
+    common = found.filter(F.col("end").isNotNull()).withColumn("same_end", same_end)
+    variable = common.filter(F.col("template").isNotNull() & (F.col("documents") >= OWN_PHRASE * F.col("same_end")))
+    return found.filter(F.col("end").isNull()).select("template").union(variable.select("template")).distinct()
 
 
 def drop_boilerplate(docs: DataFrame, work_folder: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

@@ -199,6 +199,17 @@ def test_many_copies_do_not_keep_a_line_that_recurs_elsewhere(spark, scratch):
     assert [rows[i] for i in range(len(texts))] == [t.replace(f"\n{line}", "") for t in texts]
 
 
+def test_common_openings_are_no_templates(spark, scratch):
+    # Words without digits, which would make a variable field of each.
+    own = [p.translate(str.maketrans("0123456789", "abcdefghij")) for p in prose(15, 240)]
+    word = random.Random(16)
+    plain = [" ".join(["at the end of", *(f"v{chr(97 + i % 26)}{word.choice('abcdefgh')}x{chr(97 + word.randrange(26))}" for _ in range(4 + i % 20))]) for i in range(220)]
+    names = [f"this story was written by {a} {a}son junior" for a in "abcdefghijklmnopqrst"]
+    texts = [f"{a}\n{b}" for a, b in zip(own, plain + names)]
+    rows = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(documents(spark, texts), f"{scratch}/lines").collect()}
+    assert [rows[i] for i in range(240)] == texts[:220] + own[220:]
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "text"), ("a/b/own.txt", "text\nLicensed under the Apache License, Version 2.0."),
              ("a/b/c/COPYING", "All rights reserved."), ("a/b/c/y.txt", None), ("z/no.txt", "a driving licence is needed"), (None, "Released under the MIT License."), ("top.txt", "")]
