@@ -17,6 +17,11 @@ from pyspark.sql.window import Window
 #: Unrelated documents that a template must recur in to be dropped.
 MIN_DOCUMENTS = 10
 
+#: Chance repeats get rarer with length: beyond ``SHORT`` fixed words, every ``WORDS_PER_DOCUMENT``
+#: more make up for one document, down to two documents for lines of 50 words.
+SHORT = 10
+WORDS_PER_DOCUMENT = 5
+
 #: Smallest shingle hashes that stand for a document when texts are compared.
 SKETCH = 32
 
@@ -74,8 +79,8 @@ def _sketch(text: Column) -> Column:
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """Document key, ``copy`` (equal for equal texts), line number, template hashes and hashes
-    of both ends of every line; the first line of a document has its sketch. Lines that are too
+    """Document key, ``copy`` (equal for equal texts), line number, number of fixed words, template
+    hashes and hashes of both ends of every line; the first line of a document has its sketch. Lines that are too
     short have no templates or ends."""
     line = F.trim("line")
     # The search for a digit is much cheaper than the replacement, and few lines have one.
@@ -85,7 +90,7 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
         docs.filter(F.col("text").isNotNull())
         .select(_document_key().alias("document"), F.xxhash64("text").alias("copy"), _sketch(F.col("text")).alias("sketch"), F.split("text", "\n").alias("lines"))
         .select("document", "copy", "sketch", F.posexplode("lines").alias("line_no", "line"))
-        .select("document", "copy", F.when(F.col("line_no") == 0, F.col("sketch")).alias("sketch"), "line_no", _once(words, lambda w: F.struct(_templates(w).alias("templates"), _ends(w).alias("ends"))).alias("of"))
+        .select("document", "copy", F.when(F.col("line_no") == 0, F.col("sketch")).alias("sketch"), "line_no", _once(words, lambda w: F.struct(F.size(F.array_remove(w, "<*>")).alias("words"), _templates(w).alias("templates"), _ends(w).alias("ends"))).alias("of"))
         .select("document", "copy", "sketch", "line_no", "of.*")
     )
 
@@ -119,20 +124,24 @@ def copy_groups(lines: DataFrame) -> DataFrame:
 
 
 def recurring(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates of at least ``min_documents`` unrelated documents.
+    """Templates of at least ``min_documents`` unrelated documents, or fewer for long lines.
 
     Copies and near copies of a text count once, however many there are: they neither make
     their own lines boilerplate nor keep a line that recurs elsewhere.
     """
     # Ends are counted like templates; ``end`` names the one that a variable half is held against.
-    whole = F.transform(F.slice("templates", 1, 1), lambda t: F.struct(t.alias("template"), F.lit(None).cast("long").alias("end")))
-    halves = F.zip_with(F.slice("templates", 2, 2), "ends", lambda t, e: F.struct(t.alias("template"), e.alias("end")))
-    ends = F.transform("ends", lambda e: F.struct(F.lit(None).cast("long").alias("template"), e.alias("end")))
+    none, usual = F.lit(None).cast("long"), F.lit(min_documents).cast("long")
+    saved = F.floor(F.greatest(F.col("words") - SHORT, F.lit(0)) / WORDS_PER_DOCUMENT)
+    fewer = F.greatest(usual - saved, F.least(usual, F.lit(2).cast("long")))
+    counted = lambda template, end, needed: F.struct(template.alias("template"), end.alias("end"), needed.alias("needed"))
+    whole = F.transform(F.slice("templates", 1, 1), lambda t: counted(t, none, fewer))
+    halves = F.zip_with(F.slice("templates", 2, 2), "ends", lambda t, e: counted(t, e, usual))
+    ends = F.transform("ends", lambda e: counted(none, e, usual))
     some = lambda part: F.coalesce(part, F.array())
     halves = F.when(F.size("templates") > 1, halves)
     each = lines.select("copy", F.inline(F.concat(some(whole), some(halves), some(ends))))
-    key = ["template", "end"]
-    frequent = each.groupBy(*key).count().filter(F.col("count") >= min_documents).select(F.xxhash64(*key).alias("key"))
+    key = ["template", "end", "needed"]
+    frequent = each.groupBy(*key).count().filter(F.col("count") >= F.col("needed")).select(F.xxhash64(*key).alias("key"))
     places = each.withColumn("key", F.xxhash64(*key)).join(frequent, "key", "left_semi").distinct()
     # Plain counts, rather than a distinct count, so that a template found in a third of all
     # documents is summed up before it is shuffled.
@@ -142,7 +151,7 @@ def recurring(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
         .count()
         .groupBy(*key)
         .agg(F.count("*").alias("documents"))
-        .filter(F.col("documents") >= min_documents)
+        .filter(F.col("documents") >= F.col("needed"))
     )
     same_end = F.max(F.when(F.col("template").isNull(), F.col("documents"))).over(Window.partitionBy("end"))
     common = found.filter(F.col("end").isNotNull()).withColumn("same_end", same_end)

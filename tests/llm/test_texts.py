@@ -210,6 +210,15 @@ def test_common_openings_are_no_templates(spark, scratch):
     assert [rows[i] for i in range(240)] == texts[:220] + own[220:]
 
 
+def test_a_long_passage_goes_from_two_unrelated_documents(spark, scratch):
+    own = ["\n".join(prose(seed, 8)) for seed in range(20, 24)]
+    passage, kept = (" ".join(f"{kind}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(55)) for kind in ("passage", "kept"))
+    # The last two are near copies of one text, so their long line is no repeated passage.
+    texts = [f"{own[0]}\n{passage}", f"{passage}\n{own[1]}", f"{own[2]}\n{kept}\nfirst version", f"{own[2]}\n{kept}\nsecond version", own[3]]
+    rows = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(documents(spark, texts), f"{scratch}/lines").collect()}
+    assert [rows[i] for i in range(5)] == [own[0], own[1], *texts[2:]]
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "text"), ("a/b/own.txt", "text\nLicensed under the Apache License, Version 2.0."),
              ("a/b/c/COPYING", "All rights reserved."), ("a/b/c/y.txt", None), ("z/no.txt", "a driving licence is needed"), (None, "Released under the MIT License."), ("top.txt", "")]
