@@ -58,7 +58,9 @@ def _templates(words: Column) -> Column:
     head, tail = F.slice(words, 1, half), F.slice(words, half + 1, n)
     whole = F.xxhash64(n, words)
     halves = F.array(whole, F.xxhash64(n, F.lit("head"), head), F.xxhash64(n, F.slice(words, 1, LEADING_WORDS), F.lit("tail"), tail))
-    return F.when(n >= HALVES_FROM, halves).when(n >= MIN_WORDS, F.array(whole))
+    # Nothing recurs in a line of variable fields alone, such as a row of numbers.
+    fixed = F.size(F.array_remove(words, "<*>")) > 0
+    return F.when(fixed & (n >= HALVES_FROM), halves).when(fixed & (n >= MIN_WORDS), F.array(whole))
 
 
 def _ends(words: Column) -> Column:
