@@ -11,12 +11,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm import bpe, exact_search, language_model, line_templates, near_duplicates, nearest_neighbours, packing, pseudonyms, toxicity
+from cardlens.llm import (
+    alignment,
+    bpe,
+    exact_search,
+    language_model,
+    line_templates,
+    near_duplicates,
+    nearest_neighbours,
+    packing,
+    pseudonyms,
+    token_counts,
+    toxicity,
+)
 from cardlens.session import read_table, run_folder
 
 #: Set this environment variable to a secret; without it, pseudonyms can be undone by anyone.
 PSEUDONYM_KEY = "CARDLENS_PSEUDONYM_KEY"
 
+#: Longest text, in tokens, that fits into a training sequence.
+SEQUENCE_TOKENS = 2048
+
 #: Documents with this expected grade or more count as toxic.
 TOXIC_FROM = 0.5
 
@@ -78,6 +93,16 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     return line_templates.drop_boilerplate(read_table(spark, folder, "documents"), run_folder(spark, "line_templates"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document."""
+    return alignment.align(read_table(spark, folder, "documents"), run_folder(spark, "alignment"))
+
+
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a sequence."""
+    return token_counts.token_counts(read_table(spark, folder, "documents"), SEQUENCE_TOKENS)
+
+
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that do not count as toxic."""
     return docs.filter(_severity(docs, labels) < TOXIC_FROM)
