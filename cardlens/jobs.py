@@ -4,7 +4,8 @@
 transactions), ``csv_lines`` (inbox CSV lines), ``landed_archives`` (zip archives) and
 ``feed_deliveries`` (records as a feed delivered them).
 Jobs that write (the table store, exports, ingest) put their output in a fresh folder
-under the session's shared folder (``spark.checkpoint.dir``).
+under the session's shared folder (``spark.checkpoint.dir``). The ingest jobs each load into
+a lasting table there, which they find again in the next run.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ from cardlens.operators import (
     select,
 )
 from cardlens.plans import eda, ingest, reports
-from cardlens.session import read_table, run_folder
+from cardlens.session import read_table, run_folder, table_folder
 from cardlens.sources import archives as zips
-from cardlens.sources import csv_text, store
+from cardlens.sources import csv_text, feed_table, store
 
 log = logging.getLogger("cardlens")
 
@@ -349,8 +350,8 @@ def _ingest(spark, folder) -> ingest.IngestResult:
         spark,
         _optional(spark, folder, LINES_TABLE),
         _optional(spark, folder, ARCHIVES_TABLE),
-        table_root=f"{run}/transactions",
-        quarantine_root=f"{run}/quarantine",
+        table_root=table_folder(spark, folder, "transactions"),
+        quarantine_root=table_folder(spark, folder, "quarantine"),
         work_folder=f"{run}/work",
     )
 
@@ -361,7 +362,7 @@ def ingest_load(spark, folder):
 
 def ingest_pipeline(spark, folder):
     """Load the first source that yields valid rows, landed archives before inbox lines,
-    into a new clustered table, then verify it: the verify summary with the source used."""
+    into the clustered table, then verify it: the verify summary with the source used."""
     run = run_folder(spark, "ingest_pipeline")
     name, result = ingest.ingest_first_source(
         spark,
@@ -369,8 +370,8 @@ def ingest_pipeline(spark, folder):
             (ARCHIVES_TABLE, None, _optional(spark, folder, ARCHIVES_TABLE)),
             (LINES_TABLE, _optional(spark, folder, LINES_TABLE), None),
         ],
-        table_root=f"{run}/transactions",
-        quarantine_root=f"{run}/quarantine",
+        table_root=table_folder(spark, folder, "transactions"),
+        quarantine_root=table_folder(spark, folder, "quarantine"),
         work_root=f"{run}/work",
     )
     return result.summary.select(F.lit(name).alias("source"), "*")
@@ -380,6 +381,17 @@ def verify_load(spark, folder):
     return _ingest(spark, folder).summary
 
 
+def incremental_load(spark, folder):
+    """Load the feed files that the lasting table does not know yet; the table afterwards. What
+    the load changed is logged and written to a run folder (``report``)."""
+    root = table_folder(spark, folder, "feed_transactions")
+    report = feed_table.load_new_files(read_table(spark, folder, DELIVERIES_TABLE), root)
+    log.info("%d new files: %d transactions added, %d relabelled", report.files, report.added, report.relabelled)
+    row = (report.files, report.added, report.relabelled)
+    local_frame(spark, [row], "files long, added long, relabelled long").write.parquet(f"{run_folder(spark, 'incremental_load')}/report")
+    return feed_table.read_transactions(spark, root)
+
+
 # Table store.
 def table_overwrite(spark, folder):
     """Write the card table twice as the content of a table and read it back."""

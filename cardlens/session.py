@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,3 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_folder(spark)}/cardlens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def table_folder(spark: SparkSession, tables_folder: str, name: str) -> str:
+    """The folder of the lasting table ``name`` that is fed from ``tables_folder``. It is the
+    same in every run, so a job finds what earlier ones stored."""
+    source = hashlib.sha256(tables_folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/cardlens/tables/{source}/{name}"
