@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.labels import class_label, percent_of
 from cardlens.functions.missing import present, present_sql
 from cardlens.functions.money import exact_money_sum
-from cardlens.operators.quantiles import exact_quantiles, in_ranges, may_need_seed
+from cardlens.operators.quantiles import exact_quantiles
 from cardlens.operators.ranking import smallest_rows
 from cardlens.schema import DEFAULT_ROLES, Roles
 
@@ -163,15 +163,7 @@ def avg_fraud_amount(df: DataFrame, limit: int | None = 1000, roles: Roles = DEF
 
 def amount_quantile(df: DataFrame, p: float = 0.99, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Exact quantile of present amounts, linear interpolation; one row (p, value)."""
-    q = exact_quantiles(
-        df.select(present(roles.amount).alias("x")), [], "x", [p], seed=may_need_seed(df), narrow=_amounts_in(df, roles)
-    )
-    return q.select("p", "value")
-
-
-def _amounts_in(df: DataFrame, roles: Roles):
-    """Present amounts inside the given ranges, filtered on the stored column."""
-    return lambda ranges: df.where(in_ranges(roles.amount, ranges)).select(present(roles.amount).alias("x"))
+    return exact_quantiles(df.select(present(roles.amount).alias("x")), [], "x", [p]).select("p", "value")
 
 
 def amount_summary(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -184,8 +176,7 @@ def amount_summary(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
         F.min(a).alias("min"),
         F.max(a).alias("max"),
     ).first()
-    stats = [{"n": moments["n"], "min": moments["min"], "max": moments["max"]}]
-    median = exact_quantiles(df.select(a.alias("x")), [], "x", [0.5], stats=stats, narrow=_amounts_in(df, roles))
+    median = exact_quantiles(df.select(a.alias("x")), [], "x", [0.5])
     std = F.lit(moments["std"]).cast("double") if moments["n"] and moments["n"] >= 2 else F.lit(None).cast("double")
     return median.select(
         F.lit(moments["mean"]).cast("double").alias("mean"),

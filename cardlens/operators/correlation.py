@@ -5,8 +5,9 @@ present: n_ij, sum x_i, sum x_j, sum x_i^2, sum x_j^2 and sum x_i x_j. Per Arrow
 these are a handful of k x k matrix products (``M'M``, ``X'M``, ``(X*X)'M``, ``X'X`` with
 X zero where missing and M the presence mask), so each task emits k*k partial rows and
 Spark adds them up in a small aggregate. Values are shifted by each column's minimum
-first, which keeps the sums well conditioned and makes a constant column's variance
-exactly zero (its correlation is then null, never an error).
+first, which keeps the sums well conditioned. The smallest and largest value of each column
+over the rows it shares with another one travel along, so a column that is constant there is
+told exactly and gives null, whatever the sums round to.
 
 No row is ever exploded into pairs; the work per row is O(k^2) multiply-adds in BLAS.
 """
@@ -27,7 +28,7 @@ from cardlens.schema import DEFAULT_ROLES, Roles, numeric_columns
 _PARTIAL_SCHEMA = T.StructType(
     [T.StructField(c, T.IntegerType()) for c in ("i", "j")]
     + [T.StructField("n", T.LongType())]
-    + [T.StructField(c, T.DoubleType()) for c in ("sx", "sy", "sxx", "syy", "sxy")]
+    + [T.StructField(c, T.DoubleType()) for c in ("sx", "sy", "sxx", "syy", "sxy", "low_x", "high_x", "low_y", "high_y")]
 )
 
 
@@ -40,6 +41,7 @@ def _partials(shift: np.ndarray):
         sx = np.zeros((k, k))
         sxx = np.zeros((k, k))
         sxy = np.zeros((k, k))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)  # of x_i where x_j is present
         for pdf in batches:
             x = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
             m = ~np.isnan(x)
@@ -49,6 +51,13 @@ def _partials(shift: np.ndarray):
             sx += x0.T @ mf  # sx[i, j]: sum of x_i over rows where x_i and x_j are present
             sxx += (x0 * x0).T @ mf
             sxy += x0.T @ x0
+            # Pairs seen to vary need no closer look; after the first batch few are left.
+            open_ = ~(low < high)
+            for j in np.flatnonzero(open_.any(axis=0)):
+                i = np.flatnonzero(open_[:, j])
+                shared = x[m[:, j]][:, i]
+                low[i, j] = np.fmin(low[i, j], np.fmin.reduce(shared, axis=0, initial=np.inf))
+                high[i, j] = np.fmax(high[i, j], np.fmax.reduce(shared, axis=0, initial=-np.inf))
         yield pd.DataFrame(
             {
                 "i": ii.ravel().astype(np.int32),
@@ -59,6 +68,10 @@ def _partials(shift: np.ndarray):
                 "sxx": sxx.ravel(),
                 "syy": sxx.T.ravel(),
                 "sxy": sxy.ravel(),
+                "low_x": low.ravel(),
+                "high_x": high.ravel(),
+                "low_y": low.T.ravel(),
+                "high_y": high.T.ravel(),
             }
         )
 
@@ -74,13 +87,17 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None, roles: R
     mins = vals.agg(*[F.min(f"c{i}").alias(f"c{i}") for i in range(k)]).first()
     shift = np.array([0.0 if mins[f"c{i}"] is None else float(mins[f"c{i}"]) for i in range(k)])
     partial = vals.mapInPandas(_partials(shift), _PARTIAL_SCHEMA)
-    s = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    s = partial.groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+        (F.min("low_x") < F.max("high_x")).alias("x_varies"),
+        (F.min("low_y") < F.max("high_y")).alias("y_varies"),
+    )
     nd = F.col("n").cast("double")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / nd
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / nd
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / nd
-    r = cxy / F.sqrt(cxx * cyy)
-    ok = (F.col("n") >= 2) & (cxx > 0) & (cyy > 0)
+    r = F.try_divide(cxy, F.sqrt(cxx * cyy))
+    ok = (F.col("n") >= 2) & F.col("x_varies") & F.col("y_varies") & (cxx > 0) & (cyy > 0)
     corr = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
     names = F.array(*[F.lit(c) for c in cols])
     return s.select(

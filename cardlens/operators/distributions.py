@@ -10,14 +10,18 @@ against the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlens.frames import local_frame
 from cardlens.functions.missing import present, present_sql
-from cardlens.operators.quantiles import MAX_GROUPS, exact_quantiles, in_ranges, may_need_seed
+from cardlens.operators.columns import rows_by_label
+from cardlens.operators.quantiles import quantiles_of_counts
 from cardlens.operators.select import quantile_trim
 from cardlens.schema import DEFAULT_ROLES, Roles, feature_columns
 
@@ -107,11 +111,8 @@ def _class_stats(df: DataFrame, label: str, x: Column, classes=None) -> list:
             F.max("x").alias("hi"),
             F.stddev_samp("x").alias("std"),
         )
-        .limit(MAX_GROUPS + 1)
         .collect()
     )
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} classes")
     return rows
 
 
@@ -190,50 +191,30 @@ def time_histogram_by_class(df: DataFrame, bins: int = 50, roles: Roles = DEFAUL
     return histogram_by_class(df, roles.time, bins, roles)
 
 
-def box_by_class(
-    df: DataFrame, column: str, whisker: float = 1.5, roles: Roles = DEFAULT_ROLES, max_bracket: int | None = None
-) -> DataFrame:
+def box_by_class(df: DataFrame, column: str, whisker: float = 1.5, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Per class (null label excluded): n, exact quartiles, whiskers and outlier count.
 
     Fences are ``q1 - whisker * IQR`` and ``q3 + whisker * IQR``; whiskers are the most
-    extreme data values inside the fences. Quartiles come from the exact quantile
-    operator; a second pass against the per-class fences finds whiskers and outliers.
+    extreme data values inside the fences. Equal values of a class are counted first, and
+    both the quartiles and the figures at the fences come from those counts.
     """
     label = roles.label
-    data = df.where(F.col(label).isNotNull()).select(label, present(F.col(column).cast("double")).alias("x")).where(F.col("x").isNotNull())
-    labelled = df.where(F.col(label).isNotNull())
-
-    def narrow(ranges):
-        kept = labelled.where(in_ranges(column, ranges, [label]))
-        return kept.select(label, present(F.col(column).cast("double")).alias("x"))
-
-    q = exact_quantiles(
-        data, [label], "x", [0.25, 0.5, 0.75], max_bracket=max_bracket, seed=may_need_seed(df, max_bracket), narrow=narrow
-    ).collect()
-    per: dict = {}
-    for r in q:
-        per.setdefault(r[label], {"n": r["n"]})[r["p"]] = r["value"]
-    spark = df.sparkSession
-    label_field = T.StructField(label, df.schema[label].dataType)
-    fence_schema = T.StructType(
-        [label_field] + [T.StructField(c, T.DoubleType()) for c in ("q1", "median", "q3", "lf", "uf")] + [T.StructField("n", T.LongType())]
+    values = df.where(F.col(label).isNotNull()).select(label, present(F.col(column).cast("double")).alias("x")).where("x IS NOT NULL")
+    counts = values.groupBy(label, "x").agg(F.count("*").alias("n"))
+    quartiles = quantiles_of_counts(counts, [label], ["x"], [0.25, 0.5, 0.75])
+    box = quartiles.groupBy(label).agg(
+        F.max("n").alias("rows"), *(F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")))
     )
-    fence_rows = []
-    for k, d in per.items():
-        q1, med, q3 = d[0.25], d[0.5], d[0.75]
-        iqr = q3 - q1
-        fence_rows.append((k, q1, med, q3, q1 - whisker * iqr, q3 + whisker * iqr, d["n"]))
-    fences = local_frame(spark, fence_rows, fence_schema)
-    # One row per class: broadcast is bounded by the class count checked above.
-    j = data.join(F.broadcast(fences), label)
-    inside = (F.col("x") >= F.col("lf")) & (F.col("x") <= F.col("uf"))
-    agg = j.groupBy(label).agg(
-        F.min(F.when(F.col("x") >= F.col("lf"), F.col("x"))).alias("whisker_lo"),
-        F.max(F.when(F.col("x") <= F.col("uf"), F.col("x"))).alias("whisker_hi"),
-        F.count_if(~inside).alias("n_outliers"),
-    )
-    return fences.join(agg, label, "left").select(
-        label, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", F.coalesce(F.col("n_outliers"), F.lit(0)).cast("bigint").alias("n_outliers")
+    reach = whisker * (F.col("q3") - F.col("q1"))
+    inside_low, inside_high = F.col("x") >= F.col("q1") - reach, F.col("x") <= F.col("q3") + reach
+    return (
+        counts.join(box, label)
+        .groupBy(label, F.col("rows").alias("n"), "q1", "median", "q3")
+        .agg(
+            F.min(F.when(inside_low, F.col("x"))).alias("whisker_lo"),
+            F.max(F.when(inside_high, F.col("x"))).alias("whisker_hi"),
+            F.coalesce(F.sum(F.when(~(inside_low & inside_high), counts["n"])), F.lit(0)).alias("n_outliers"),
+        )
     )
 
 
@@ -251,8 +232,8 @@ def kde_by_class(df: DataFrame, column: str, points: int = 100, roles: Roles = D
 
     Bandwidth is Scott's rule ``h = std * n^(-1/5)``; the grid runs from ``min - 2h`` to
     ``max + 2h``. Every row adds its kernel to every grid point of its class (an exact
-    evaluation), summed with partial aggregation so only ``classes * points`` partial
-    sums leave each task. A class with n < 2 or zero variance gives no rows.
+    evaluation). Each task adds them up in NumPy and passes on one sum per class and point.
+    A class with n < 2 or zero variance gives no rows.
     """
     label = roles.label
     x = present(F.col(column).cast("double"))
@@ -267,25 +248,39 @@ def kde_by_class(df: DataFrame, column: str, points: int = 100, roles: Roles = D
         h = std * n ** (-1.0 / 5.0)
         lo, hi = r["lo"] - 2 * h, r["hi"] + 2 * h
         params.append((r["k"], float(h), float(lo), float(hi), float((hi - lo) / (points - 1)), int(n)))
-    schema = T.StructType(
-        [label_field] + [T.StructField(c, T.DoubleType()) for c in ("h", "g_lo", "g_hi", "g_step")] + [T.StructField("n", T.LongType())]
-    )
-    pf = local_frame(spark, params, schema)
     if not params:
         return local_frame(spark, [], T.StructType([label_field, T.StructField("point", T.IntegerType()),
                                                       T.StructField("x", T.DoubleType()), T.StructField("density", T.DoubleType())]))
-    grid_x = F.when(F.col("point") == points - 1, F.col("g_hi")).otherwise(F.col("point") * F.col("g_step") + F.col("g_lo"))
-    rows = (
-        df.select(label, x.alias("v"))
-        .where(F.col("v").isNotNull())
-        .join(F.broadcast(pf), label)
-        .select(label, "v", "h", "n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "g_lo", "g_hi", "g_step")
-        .withColumn("g", grid_x)
+    # Grid points ascend by equal steps; the last one is the upper end itself.
+    curves = {k: (h, n, np.append(np.arange(points - 1) * step + lo, hi)) for k, h, lo, hi, step, n in params}
+    kernels = df.select(label, x.alias("x")).where("x IS NOT NULL").mapInArrow(
+        _kernel_sums({k: (h, grid) for k, (h, _, grid) in curves.items()}), T.StructType([label_field, T.StructField("sums", T.ArrayType(T.DoubleType()))])
+    )
+    sums = kernels.select(label, F.posexplode("sums").alias("point", "s")).groupBy(label, "point").agg(F.sum("s").alias("s"))
+    grid = local_frame(
+        spark,
+        [(k, i, float(g), float(n * h * math.sqrt(2 * math.pi))) for k, (h, n, grid) in curves.items() for i, g in enumerate(grid)],
+        T.StructType([label_field, T.StructField("point", T.IntegerType()), T.StructField("x", T.DoubleType()), T.StructField("norm", T.DoubleType())]),
     )
-    z = (F.col("g") - F.col("v")) / F.col("h")
-    dens = rows.groupBy(label, "point", "g", "h", "n").agg(F.sum(F.exp(-0.5 * z * z)).alias("s"))
-    norm = F.col("n").cast("double") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return dens.select(label, F.col("point").cast("int").alias("point"), F.col("g").alias("x"), (F.col("s") / norm).alias("density"))
+    return grid.join(sums, [label, "point"]).select(label, "point", "x", (F.col("s") / F.col("norm")).alias("density"))
+
+
+def _kernel_sums(curves: dict):
+    """Per class the Gaussian kernels of all its rows, summed at each grid point, once per task."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        for batch in batches:
+            kind, name = batch.schema.field(0).type, batch.schema.names[0]
+            for value, x in rows_by_label(batch, True):
+                if value in curves:
+                    h, grid = curves[value]
+                    z = (grid - x) / h
+                    sums[value] = sums.get(value, 0) + np.exp(-0.5 * z * z).sum(axis=0)
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array([*sums], kind), pa.array([*sums.values()], pa.list_(pa.float64()))], names=[name, "sums"])
+
+    return summed
 
 
 def feature_kde_by_class(df: DataFrame, points: int = 100, roles: Roles = DEFAULT_ROLES) -> DataFrame:

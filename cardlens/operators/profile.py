@@ -1,13 +1,8 @@
 """Column profiles and descriptive statistics.
 
-The numeric columns are unpivoted into (feature, value) cells with one ``stack``
-generator; moments (count, mean, sample std, min, max) per feature come from one grouped
-aggregate, and exact quartiles reuse those counts in
-:func:`cardlens.operators.quantiles.exact_quantiles`, so a small table is read twice
-however many columns it has. On a large table the moments and the sketches that seed
-the quartile brackets come from one aggregate over the stored columns, and the later
-quartile passes unpivot only rows with a value inside some bracket. The approximate
-variant is a single pass with a mergeable quantile sketch per column.
+Exact figures of all numeric columns come from two passes over the table as it is stored
+(:mod:`cardlens.operators.columns`). The approximate variant is a single pass with a mergeable
+quantile sketch per column.
 """
 
 from __future__ import annotations
@@ -18,7 +13,7 @@ from pyspark.sql import types as T
 
 from cardlens.frames import local_frame
 from cardlens.functions.missing import is_missing, present, present_sql
-from cardlens.operators.quantiles import MAX_GROUPS, exact_quantiles, may_need_seed, read_sketch, sketch_column
+from cardlens.operators import columns
 from cardlens.schema import (
     DEFAULT_ROLES,
     Roles,
@@ -29,19 +24,7 @@ from cardlens.schema import (
     numeric_columns,
 )
 
-QUARTILES = [0.25, 0.5, 0.75]
-
-_DESCRIBE_FIELDS = [
-    T.StructField("feature", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("mean", T.DoubleType()),
-    T.StructField("std", T.DoubleType()),
-    T.StructField("min", T.DoubleType()),
-    T.StructField("p25", T.DoubleType()),
-    T.StructField("p50", T.DoubleType()),
-    T.StructField("p75", T.DoubleType()),
-    T.StructField("max", T.DoubleType()),
-]
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def _quote(name: str) -> str:
@@ -60,113 +43,14 @@ def unpivot_present(df: DataFrame, group_cols: list[str], cols: list[str]) -> Da
     return stacked.where(F.col("x").isNotNull())
 
 
-def _moments(long_df: DataFrame, keys: list[str]) -> list[dict]:
-    """n, mean, sample std, min and max per (group, feature) of the unpivoted cells."""
-    x = F.col("x")
-    aggs = [F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")]
-    rows = long_df.groupBy(*keys).agg(*aggs).limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups")
-    out = []
-    for r in rows:
-        d = r.asDict()
-        d["sketch"] = None
-        if d["n"] < 2:
-            d["std"] = None
-        out.append(d)
-    return out
-
-
-def _wide_moments(df: DataFrame, group_cols: list[str], cols: list[str]) -> list[dict]:
-    """The figures of :func:`_moments`, with the sketches that seed exact quartiles of large
-    groups, from one aggregate over the table as stored: each task keeps a few numbers and
-    a sketch per column instead of expanding every row into one cell per column. Used on
-    large tables, where that expansion is the cost; the many aggregate expressions take
-    longer to compile, which only matters on small ones."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.nanvl(F.col(_quote(c)).cast("double"), F.lit(None).cast("double"))
-        aggs += [
-            F.count(x).alias(f"_n{i}"),
-            F.avg(x).alias(f"_mean{i}"),
-            F.stddev_samp(x).alias(f"_std{i}"),
-            F.min(x).alias(f"_min{i}"),
-            F.max(x).alias(f"_max{i}"),
-            sketch_column(x, QUARTILES).alias(f"_sketch{i}"),
-        ]
-    rows = df.groupBy(*[F.col(_quote(g)).alias(g) for g in group_cols]).agg(*aggs).limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups")
-    out = []
-    for r in rows:
-        for i, c in enumerate(cols):
-            n = r[f"_n{i}"]
-            if not n:
-                continue  # as in the unpivoted form: no present cell, no row
-            out.append(
-                {
-                    **{g: r[g] for g in group_cols},
-                    "feature": c,
-                    "n": n,
-                    "mean": r[f"_mean{i}"],
-                    "std": r[f"_std{i}"] if n >= 2 else None,
-                    "min": r[f"_min{i}"],
-                    "max": r[f"_max{i}"],
-                    "sketch": read_sketch(r[f"_sketch{i}"], QUARTILES),
-                }
-            )
-    return out
-
-
-def _describe(df: DataFrame, group_cols: list[str], cols: list[str], max_bracket: int | None = None) -> DataFrame:
-    spark: SparkSession = df.sparkSession
-    keys = group_cols + ["feature"]
-    long_df = unpivot_present(df, group_cols, cols)
-    large = may_need_seed(df, max_bracket)
-    moments = _wide_moments(df, group_cols, cols) if large else _moments(long_df, keys)
-    # Columns without any present value still get a row (n = 0, statistics null).
-    seen = {tuple(m[k] for k in keys) for m in moments}
-    groups = {tuple(m[g] for g in group_cols) for m in moments} if group_cols else {()}
-    for g in groups:
-        for c in cols:
-            if (*g, c) not in seen:
-                moments.append({**dict(zip(group_cols, g)), "feature": c, "n": 0, "mean": None, "std": None, "min": None, "max": None})
-
-    def narrow(ranges):
-        # Keep the wide rows with at least one column inside its bracket, then unpivot.
-        cond = F.lit(False)
-        for key, lo, hi in ranges:
-            *group_vals, feature = key
-            term = F.col(_quote(feature)).between(F.lit(float(lo)), F.lit(float(hi)))
-            for g, v in zip(group_cols, group_vals):
-                term = term & F.col(_quote(g)).eqNullSafe(F.lit(v))
-            cond = cond | term
-        return unpivot_present(df.where(cond), group_cols, cols)
-
-    quart = exact_quantiles(long_df, keys, "x", QUARTILES, stats=moments, max_bracket=max_bracket, narrow=narrow)
-    wide_q = quart.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in zip(QUARTILES, ["p25", "p50", "p75"])]
-    )
-    fields = [df.schema[g] for g in group_cols] + [f for f in _DESCRIBE_FIELDS if f.name not in ("p25", "p50", "p75")]
-    base = local_frame(spark, [tuple(m[f.name] for f in fields) for m in moments], T.StructType(fields))
-    cond = [base[k].eqNullSafe(wide_q[k]) for k in keys]
-    joined = base.join(wide_q, cond, "left")
-    return joined.select(
-        *[base[g] for g in group_cols], base["feature"], "n", "mean", "std", "min", "p25", "p50", "p75", "max"
-    )
-
-
-def describe_numeric(df: DataFrame, roles: Roles = DEFAULT_ROLES, max_bracket: int | None = None) -> DataFrame:
-    """Per numeric column (row id excluded): n, mean, std, min, exact quartiles, max.
-
-    ``max_bracket`` bounds the values gathered per quartile bracket (see
-    :func:`cardlens.operators.quantiles.exact_quantiles`)."""
-    return _describe(df, [], numeric_columns(df, exclude=(roles.id,)), max_bracket)
+def describe_numeric(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Per numeric column (row id excluded): n, mean, std, min, exact quartiles, max."""
+    return columns.describe(df, numeric_columns(df, exclude=(roles.id,)), None, QUARTILES)
 
 
-def class_describe(df: DataFrame, roles: Roles = DEFAULT_ROLES, max_bracket: int | None = None) -> DataFrame:
+def class_describe(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """describe_numeric per label value (null its own group), label and row id excluded."""
-    return _describe(df, [roles.label], numeric_columns(df, exclude=(roles.id, roles.label)), max_bracket)
+    return columns.describe(df, numeric_columns(df, exclude=(roles.id, roles.label)), roles.label, QUARTILES)
 
 
 def feature_class_separation(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -231,7 +115,7 @@ def approx_describe(df: DataFrame, accuracy: int = 1000, roles: Roles = DEFAULT_
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"),
-        F.percentile_approx(x, QUARTILES, accuracy).alias("q"),
+        F.percentile_approx(x, list(QUARTILES.values()), accuracy).alias("q"),
         F.max(x).alias("max"),
     )
     names = local_frame(df.sparkSession, [(c,) for c in cols], "feature string")

@@ -5,399 +5,83 @@ statistic at position p * (n - 1), interpolated linearly between its two neighbo
 (pandas' and NumPy's default).
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer, which cannot
-hold billions of distinct doubles. Here the work is split by exact counting instead:
-
-1. one aggregate gives n, min and max per group (callers may pass these in);
-2. while the bracket that holds the wanted ranks has more than ``max_bracket`` rows, one
-   aggregate counts rows per equal-width bucket of the bracket and the bracket shrinks to
-   the buckets holding the ranks (rows below it are counted, so ranks stay exact);
-3. a final pass keeps only rows inside each bracket, collapses ties to (value, count) and
-   walks a cumulative sum to the two order statistics.
-
-On small groups step 2 never runs. On large groups the first bracket comes from a quantile
-sketch computed in step 1 (rank error about n / 10000): the first pass of step 2 counts the
-rows below and above it, keeps it if the wanted ranks are inside, and otherwise falls
-back to the group's whole range, so results are exact either way. Only per-group
-statistics and bucket counts reach the driver; the number of groups is checked before
-anything is collected.
+hold billions of distinct doubles. Here equal values are counted first, so a value that
+fills a third of the table is one row. The counted values are sorted into ranges, each range
+adds the rows of its group in the ranges before it, and only the ranges that hold a wanted
+rank are looked into. The plan is the same at every size, for any number of groups.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardlens.frames import local_frame
-
-MAX_BRACKET = 2_000_000
-BUCKETS = 1024
-MAX_GROUPS = 100_000
-# Most value ranges a ``narrow`` filter is built from (one OR term each).
-NARROW_MAX_RANGES = 256
-# Quantile sketch used to seed the brackets of large groups: rank error about n / 10000.
-SKETCH_ACCURACY = 10_000
-SKETCH_MARGIN = 5.0 / SKETCH_ACCURACY
-
-
-@dataclass
-class _Bracket:
-    key: tuple
-    p: float
-    n: int
-    k_lo: int
-    k_hi: int
-    frac: float
-    lo: float
-    hi: float
-    offset: int  # rows of the group below ``lo``
-    inside: int  # rows of the group in [lo, hi]
-    g_min: float = 0.0  # the group's range, to fall back to
-    g_max: float = 0.0
-    seeded: bool = False  # [lo, hi] comes from a sketch and is not yet counted
-    value: float | None = None  # the answer, once known without a final pass
-
-    def settled(self, max_bracket: int) -> bool:
-        if self.value is not None:
-            return True
-        return not self.seeded and (self.lo == self.hi or self.inside <= max_bracket)
-
-    def reset(self) -> None:
-        self.lo, self.hi, self.offset, self.inside, self.seeded = self.g_min, self.g_max, 0, self.n, False
-
-
-def interpolate(a: float, b: float, t: float) -> float:
-    """Linear interpolation from the nearer end, as NumPy computes it (and the final pass)."""
-    if t == 0:
-        return a
-    d = b - a
-    return a + d * t if t < 0.5 else b - d * (1.0 - t)
-
-
-def _ranks(p: float, n: int) -> tuple[int, int, float]:
-    pos = p * (n - 1)
-    k_lo = int(math.floor(pos))
-    k_hi = min(k_lo + 1, n - 1) if pos > k_lo else k_lo
-    return k_lo, k_hi, pos - k_lo
-
-
-def sketch_probs(probs: list[float]) -> list[float]:
-    """Probabilities just below and above each wanted one, for seeding brackets."""
-    out = set()
-    for p in probs:
-        out.add(max(0.0, p - SKETCH_MARGIN))
-        out.add(min(1.0, p + SKETCH_MARGIN))
-    return sorted(out)
-
-
-def sketch_column(x, probs: list[float]):
-    """Aggregate expression of the seeding sketch over column ``x``."""
-    return F.percentile_approx(x, sketch_probs(probs), SKETCH_ACCURACY)
-
-
-def read_sketch(values, probs: list[float]) -> dict | None:
-    """{p: (low, high)} from a sketch aggregate's result, or None."""
-    if values is None:
-        return None
-    at = dict(zip(sketch_probs(probs), values))
-    return {float(p): (at[max(0.0, p - SKETCH_MARGIN)], at[min(1.0, p + SKETCH_MARGIN)]) for p in probs}
-
-
-def may_need_seed(table: DataFrame, max_bracket: int | None = None) -> bool:
-    """Whether a group of ``table`` can exceed the bracket limit: a row count of the source
-    table (cheap on Parquet: no column is decoded) bounds every group's size."""
-    return table.count() > (MAX_BRACKET if max_bracket is None else max_bracket)
-
-
-def group_stats(long_df: DataFrame, group_cols: list[str], value_col: str, probs: list[float] | None = None) -> list[dict]:
-    """Per group n, min and max of ``value_col`` (rows must already be present values), and
-    with ``probs`` a sketch that seeds the brackets of large groups."""
-    aggs = [F.count(value_col).alias("n"), F.min(value_col).alias("min"), F.max(value_col).alias("max")]
-    if probs:
-        aggs.append(sketch_column(F.col(value_col), probs).alias("_sketch"))
-    rows = long_df.groupBy(*group_cols).agg(*aggs).limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; quantiles are per group statistics")
-    out = []
-    for r in rows:
-        d = r.asDict()
-        if probs:
-            d["sketch"] = read_sketch(d.pop("_sketch"), probs)
-        out.append(d)
-    return out
+from cardlens.functions.missing import present
 
 
-def _bracket_rows(brackets: list[_Bracket], group_cols: list[str], schema_of: DataFrame) -> tuple[list[tuple], T.StructType]:
-    fields = [schema_of.schema[g] for g in group_cols] + [
-        T.StructField("p", T.DoubleType()),
-        T.StructField("_lo", T.DoubleType()),
-        T.StructField("_hi", T.DoubleType()),
-        T.StructField("_off", T.LongType()),
-        T.StructField("_klo", T.LongType()),
-        T.StructField("_khi", T.LongType()),
-        T.StructField("_frac", T.DoubleType()),
-        T.StructField("_n", T.LongType()),
-        T.StructField("_seeded", T.BooleanType()),
-    ]
-    data = [
-        (*b.key, float(b.p), float(b.lo), float(b.hi), b.offset, b.k_lo, b.k_hi, float(b.frac), b.n, b.seeded)
-        for b in brackets
-    ]
-    return data, T.StructType(fields)
-
-
-def _attach_constants(long_df: DataFrame, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """Each row of ``long_df`` once per driver-side row. Without group columns there is one
-    such row per wanted probability, so they travel as literal structs expanded by
-    ``inline`` in the same stage: no join, and a fan-out bounded by the probabilities."""
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, schema.fields)]) for r in rows
-    ]
-    return long_df.select("*", F.inline(F.array(*structs)))
-
-
-def _join_brackets(long_df: DataFrame, rows: list[tuple], schema: T.StructType, group_cols: list[str]) -> DataFrame:
-    """Attach each row's brackets. The bracket table has one row per (group, p), a size
-    bounded by MAX_GROUPS * len(probs), so it is broadcast; without groups it is a few
-    literal rows."""
-    if not group_cols:
-        return _attach_constants(long_df, rows, schema)
-    bf = local_frame(long_df.sparkSession, rows, schema)
-    cond = [long_df[g].eqNullSafe(bf[g]) for g in group_cols]
-    joined = long_df.join(F.broadcast(bf), cond, "inner")
-    return joined.select(
-        *[long_df[g] for g in group_cols], long_df["_x"], *[bf[c] for c in bf.columns if c not in group_cols]
-    )
-
-
-def _refine(long_df: DataFrame, group_cols: list[str], open_: list[_Bracket], buckets: int) -> None:
-    """One pass: count rows per equal-width bucket of each open bracket and shrink it to the
-    buckets holding its ranks. A sketch-seeded bracket also counts the rows below and
-    above it; if its ranks are not inside, it falls back to the group's whole range."""
-    rows, schema = _bracket_rows(open_, group_cols, long_df)
-    x, lo, hi = F.col("_x"), F.col("_lo"), F.col("_hi")
-    j = _join_brackets(long_df, rows, schema, group_cols).where(F.col("_seeded") | x.between(lo, hi))
-    width = hi - lo
-    inner = F.when(width == 0, F.lit(0)).otherwise(F.least(F.floor((x - lo) / width * F.lit(float(buckets))), F.lit(buckets - 1)))
-    b = F.when(x < lo, F.lit(-1)).when(x > hi, F.lit(buckets)).otherwise(inner).cast("int")
-    hist = (
-        j.groupBy(*group_cols, "p", b.alias("b"))
-        .agg(F.count(F.lit(1)).alias("c"), F.min("_x").alias("lo"), F.max("_x").alias("hi"))
-        .collect()
-    )
-    by_key: dict = {}
-    for r in hist:
-        by_key.setdefault((tuple(r[g] for g in group_cols), r["p"]), []).append(r)
-    for br in open_:
-        rows = sorted(by_key.get((br.key, br.p), []), key=lambda r: r["b"])
-        if br.seeded:
-            below = sum(r["c"] for r in rows if r["b"] < 0)
-            above = sum(r["c"] for r in rows if r["b"] >= buckets)
-            if not (below <= br.k_lo and br.k_hi < br.n - above):
-                br.reset()
-                continue
-            br.offset, br.seeded = below, False
-            rows = [r for r in rows if 0 <= r["b"] < buckets]
-        cum = br.offset
-        lo_row = hi_row = None
-        below_lo = inside = 0
-        for r in rows:
-            if lo_row is None and cum + r["c"] > br.k_lo:
-                lo_row, below_lo = r, cum
-            if lo_row is not None:
-                inside += r["c"]
-            if cum + r["c"] > br.k_hi:
-                hi_row = r
-                break
-            cum += r["c"]
-        if lo_row is not hi_row:
-            # The two ranks are neighbours (k_hi = k_lo + 1) in different buckets: k_lo is the
-            # last row of its bucket and k_hi the first of the next non-empty one, so their
-            # values are that bucket's max and the next one's min. This also settles a bracket
-            # that equal-width buckets cannot shrink, such as a value repeated a billion times
-            # next to the following value.
-            br.value = interpolate(float(lo_row["hi"]), float(hi_row["lo"]), br.frac)
-            continue
-        br.lo, br.hi, br.offset, br.inside = lo_row["lo"], hi_row["hi"], below_lo, inside
-
-
-def exact_quantiles(
-    long_df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: list[float],
-    stats: list[dict] | None = None,
-    max_bracket: int | None = None,
-    buckets: int = BUCKETS,
-    seed: bool = False,
-    narrow: Callable[[list[tuple]], DataFrame] | None = None,
-) -> DataFrame:
+def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str, probs: Sequence[float]) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, one row per (group, p).
 
-    ``long_df`` holds the group columns and the value; null values are skipped (callers
-    turn NaN into null first). ``stats`` may supply n/min/max per group as dicts with the
-    group columns and keys ``n``, ``min``, ``max`` (and ``sketch``). ``seed`` computes the
-    seeding sketch with the statistics; worth it only when a group may exceed
-    ``max_bracket`` rows (see :func:`may_need_seed`). Output: group columns, ``p``, ``n``,
-    ``value`` (null for an empty group).
-
-    ``narrow``, given value ranges as ``(group key tuple, lo, hi)``, returns ``long_df``'s
-    rows restricted to values that may lie in them. Once brackets are refined (and at most
-    ``NARROW_MAX_RANGES``), later refinement passes and the final pass read those rows, so
-    the caller can filter before an unpivot, or on a stored column the scan skips by,
-    rather than every row of ``long_df``. Rows it keeps beyond the ranges are dropped anyway.
+    Null values are skipped (callers turn NaN into null first), and a group without any value
+    has no row; without ``group_cols`` an empty table gives n = 0 and null values. Output:
+    group columns, ``p``, ``n``, ``value``.
     """
-    limit = MAX_BRACKET if max_bracket is None else max_bracket
-    for p in probs:
-        if not 0.0 <= p <= 1.0:
-            raise ValueError("probabilities must lie in [0, 1]")
-    spark = long_df.sparkSession
+    x = values.select(*group_cols, F.col(value_col).cast("double").alias("x")).where("x IS NOT NULL")
+    return quantiles_of_counts(x.groupBy(*group_cols, "x").agg(F.count("*").alias("n")), group_cols, ["x"], probs)
 
-    def values_of(frame: DataFrame) -> DataFrame:
-        return frame.select(*group_cols, F.col(value_col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
 
-    long_df = values_of(long_df)
-    if stats is None:
-        stats = group_stats(long_df, group_cols, "_x", probs if seed else None)
-    brackets: list[_Bracket] = []
-    for s in stats:
-        n = int(s["n"] or 0)
-        if n == 0:
-            continue
-        sketch = s.get("sketch")
-        for p in probs:
-            k_lo, k_hi, frac = _ranks(float(p), n)
-            key = tuple(s[g] for g in group_cols)
-            g_min, g_max = float(s["min"]), float(s["max"])
-            br = _Bracket(key, float(p), n, k_lo, k_hi, frac, g_min, g_max, 0, n, g_min, g_max)
-            if n > limit and sketch and sketch.get(float(p)) and g_min < g_max:
-                # A large group starts from the sketch's narrow bracket, checked by counting.
-                br.lo, br.hi = (float(v) for v in sketch[float(p)])
-                br.seeded = True
-            brackets.append(br)
+def quantiles_of_counts(counts: DataFrame, group_cols: list[str], order: list[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles from counted values: ``x`` stands for ``n`` rows, ascending by ``order``.
 
-    def rows_for(active: list[_Bracket]) -> DataFrame:
-        """``long_df``, or the caller's rows narrowed to the brackets' ranges when they are
-        refined, few and none still needs the rows outside it (a seeded one does)."""
-        ranges = list(dict.fromkeys((b.key, b.lo, b.hi) for b in active))
-        if (
-            narrow is None
-            or any(b.seeded for b in active)
-            or not any(b.inside < b.n for b in active)
-            or len(ranges) > NARROW_MAX_RANGES
-        ):
-            return long_df
-        return values_of(narrow(ranges))
-
-    # Each pass narrows every open bracket to at most a few of ``buckets`` sub-ranges.
-    for _ in range(64):
-        open_ = [b for b in brackets if not b.settled(limit)]
-        if not open_:
-            break
-        _refine(rows_for(open_), group_cols, open_, buckets)
-
-    out_schema = T.StructType(
-        [long_df.schema[g] for g in group_cols]
-        + [T.StructField("p", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("value", T.DoubleType())]
-    )
-    direct = [(*tuple(s[g] for g in group_cols), float(p), 0, None) for s in stats if not s["n"] for p in probs]
-    # Brackets resolved from bucket bounds, and brackets holding a single value, are answered
-    # without a pass.
-    direct += [(*b.key, b.p, b.n, b.value) for b in brackets if b.value is not None]
-    direct += [(*b.key, b.p, b.n, float(b.lo)) for b in brackets if b.value is None and b.lo == b.hi]
-    scanned = [b for b in brackets if b.value is None and b.lo != b.hi]
-    direct_df = local_frame(spark, direct, out_schema)
-    if not scanned:
-        return direct_df
-    return _final_pass(rows_for(scanned), group_cols, probs, scanned, out_schema).unionByName(direct_df)
-
-
-def _final_pass(long_df: DataFrame, group_cols: list[str], probs: list[float], scanned: list[_Bracket], out_schema) -> DataFrame:
-    """Order statistics from the rows inside each bracket.
-
-    Brackets of one group that share a value range (always the case before any
-    refinement) become one row carrying the ranks of every probability, so each row is
-    attached once. Rows inside a bracket are at most ``max_bracket`` (checked above), so
-    they are gathered into one sorted list per bracket and the order statistics are read
-    at their ranks minus the rows below the bracket.
+    Rows whose ``x`` no wanted rank falls on may leave it null, if ``order`` places them.
     """
     probs = [float(p) for p in probs]
-    merged: dict = {}
-    for b in scanned:
-        merged.setdefault((b.key, b.lo, b.hi, b.offset), {})[b.p] = b
-    fields = [long_df.schema[g] for g in group_cols] + [
-        T.StructField("_bid", T.IntegerType()),
-        T.StructField("_lo", T.DoubleType()),
-        T.StructField("_hi", T.DoubleType()),
-        T.StructField("_off", T.LongType()),
-        T.StructField("_n", T.LongType()),
-    ]
-    for i in range(len(probs)):
-        fields += [T.StructField(f"_klo{i}", T.LongType()), T.StructField(f"_khi{i}", T.LongType()), T.StructField(f"_frac{i}", T.DoubleType())]
-    rows = []
-    for bid, ((key, lo, hi, off), by_p) in enumerate(merged.items()):
-        n = next(iter(by_p.values())).n
-        row = [*key, bid, float(lo), float(hi), int(off), int(n)]
-        for p in probs:
-            b = by_p.get(p)
-            row += [b.k_lo, b.k_hi, float(b.frac)] if b else [None, None, None]
-        rows.append(tuple(row))
-    source = long_df
-    if not group_cols:
-        # A handful of ranges: drop the rows outside all of them before they are expanded.
-        in_any = F.lit(False)
-        for lo, hi in sorted({(key_lo, key_hi) for _, key_lo, key_hi, _ in merged}):
-            in_any = in_any | F.col("_x").between(F.lit(float(lo)), F.lit(float(hi)))
-        source = long_df.where(in_any)
-    j = _join_brackets(source, rows, T.StructType(fields), group_cols)
-    inside = j.where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
-    keep = [*group_cols, "_bid", "_off", "_n"] + [f"_{c}{i}" for i in range(len(probs)) for c in ("klo", "khi", "frac")]
-    # At most max_bracket values per bracket, so the sorted list is bounded.
-    picked = inside.groupBy(*keep).agg(F.sort_array(F.collect_list("_x")).alias("_v"))
-    at = []
-    for i in range(len(probs)):
-        at.append(F.element_at("_v", (F.col(f"_klo{i}") - F.col("_off") + 1).cast("int")).alias(f"_a{i}"))
-        at.append(F.element_at("_v", (F.col(f"_khi{i}") - F.col("_off") + 1).cast("int")).alias(f"_b{i}"))
-    picked = picked.select(*keep, *at)
-    per_p = []
-    for i, p in enumerate(probs):
-        a, b, t = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_frac{i}")
-        d = b - a
-        # Linear interpolation as NumPy computes it (from the nearer end).
-        v = F.when(t == 0, a).when(t < 0.5, a + d * t).otherwise(b - d * (F.lit(1.0) - t))
-        per_p.append(F.struct(F.lit(p).alias("p"), t.alias("_t"), v.alias("value")))
-    out = picked.select(*group_cols, F.col("_n").alias("n"), F.inline(F.array(*per_p)))
-    return out.where(F.col("_t").isNotNull()).select(*group_cols, "p", "n", "value")
-
-
-def in_ranges(column: str, ranges: list[tuple], group_cols: list[str] | tuple = ()) -> Column:
-    """``column`` inside the range of its group, for any ``(group key, lo, hi)`` of
-    ``ranges``. Written on stored columns so that the Parquet scan can skip row groups by
-    their statistics; NaN is never inside a range."""
-    c = F.col(column)
-    cond = F.lit(False)
-    for key, lo, hi in ranges:
-        term = c.between(F.lit(float(lo)), F.lit(float(hi)))
-        for g, v in zip(group_cols, key):
-            term = term & F.col(g).eqNullSafe(F.lit(v))
-        cond = cond | term
-    return cond
+    if not all(0.0 <= p <= 1.0 for p in probs):
+        raise ValueError("probabilities must lie in [0, 1]")
+    # Kept in the shared folder: a range must hold the same values whenever it is read.
+    ranged = counts.repartitionByRange(*group_cols, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+    totals = ranged.groupBy(*group_cols, "_range").agg(F.sum("n").alias("_rows"))
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("*", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_below"), F.sum("_rows").over(group).alias("_all"))
+    position = F.col("p") * (F.col("_all") - 1)
+    wanted = totals.select("*", F.explode(F.array(*map(F.lit, probs))).alias("p")).withColumns(
+        {"_low": F.floor(position), "_high": F.ceil(position), "_t": position - F.floor(position)}
+    )
+    wanted = wanted.where("_high >= _below AND _low < _below + _rows")
+    wanted = wanted.groupBy(*group_cols, "_range", "_below", "_all").agg(F.collect_list(F.struct("p", "_low", "_high", "_t")).alias("_wanted"))
+
+    names = [f"_group{i}" for i in range(len(group_cols))]
+    wanted = wanted.withColumnsRenamed(dict(zip(group_cols, names))).withColumnRenamed("_range", "_of")
+    same = F.col("_range") == F.col("_of")
+    for g, name in zip(group_cols, names):
+        same &= F.col(g).eqNullSafe(F.col(name))
+    upto = Window.partitionBy(*group_cols, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranged.join(wanted, same).withColumn("_upto", F.col("_below") + F.sum("n").over(upto))
+    found = placed.select(*group_cols, "x", "n", "_upto", "_all", F.inline("_wanted"))
+
+    def at(rank: str):
+        return F.max(F.when((F.col(rank) < F.col("_upto")) & (F.col(rank) >= F.col("_upto") - F.col("n")), F.col("x")))
+
+    ends = found.groupBy(*group_cols, "p", F.col("_all").alias("n"), "_t").agg(at("_low").alias("a"), at("_high").alias("b"))
+    # Linear interpolation from the nearer end, as NumPy computes it.
+    a, b, t = F.col("a"), F.col("b"), F.col("_t")
+    value = F.when(t == 0, a).when(t < 0.5, a + (b - a) * t).otherwise(b - (b - a) * (1 - t))
+    out = ends.select(*group_cols, "p", "n", value.alias("value"))
+    if group_cols:
+        return out
+    asked = local_frame(counts.sparkSession, [(p,) for p in dict.fromkeys(probs)], "p double")
+    return asked.join(out, "p", "left").select("p", F.coalesce("n", F.lit(0)).alias("n"), "value")
 
 
 def exact_quantile_values(df: DataFrame, column: str, probs: list[float]) -> dict[float, float | None]:
     """Exact quantiles of one column over the whole table, as driver-side numbers."""
-    from cardlens.functions.missing import present
-
-    long_df = df.select(present(column).alias("x"))
-    rows = exact_quantiles(
-        long_df, [], "x", probs, seed=may_need_seed(df), narrow=lambda r: df.where(in_ranges(column, r)).select(present(column).alias("x"))
-    ).collect()
-    got = {r["p"]: r["value"] for r in rows}
-    return {float(p): got.get(float(p)) for p in probs}
+    rows = exact_quantiles(df.select(present(column).alias("x")), [], "x", probs).collect()
+    return {r["p"]: r["value"] for r in rows}
 
 
 def approx_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str, probs: list[float], accuracy: int) -> DataFrame:

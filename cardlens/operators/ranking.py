@@ -1,12 +1,10 @@
 """The n rows with the smallest key, without sending them through one task.
 
-``orderBy(k).limit(n)`` keeps a top-n heap per task and merges the heaps in a single
-task, which is right for a small n and wrong for a large one. For a large n we find the
-n-th key instead: count rows per equal-width key bucket, keep every bucket below the
-one that holds rank n, and refine inside that bucket until it is small enough for a
-bounded top-k. The result is then a plain filter ``key <= threshold`` that every task
-applies on its own. Each refinement is one aggregate whose output is at most
-``buckets`` rows.
+``orderBy(k).limit(n)`` lets every task pass on its n smallest rows and merges them all in a
+single task. Here the n-th key is found instead: count rows per equal-width key bucket, keep
+every bucket below the one that holds rank n, and refine inside that bucket until few
+candidates are left. The result is then a plain filter ``key <= threshold`` that every task
+applies on its own. Each refinement is one aggregate whose output is at most ``buckets`` rows.
 """
 
 from __future__ import annotations
@@ -14,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest n answered with a per-task heap and one merge.
-DIRECT_TOP_N = 100_000
+# Candidates among which the n-th key is looked up by sorting.
+CANDIDATES = 100_000
 # Buckets per refinement pass.
 BUCKETS = 4096
 
@@ -36,15 +34,19 @@ def _bucket(k: Column, lo: float, hi: float, buckets: int) -> Column:
 
 
 def _threshold(keyed: DataFrame, key_cols: list[str], n: int, direct: int, buckets: int):
-    """Largest key tuple among the n smallest rows of ``keyed`` (lexicographic order)."""
+    """Largest key tuple among the n smallest rows of ``keyed`` (lexicographic order), or None
+    if it has no more than n rows."""
     cond = F.lit(True)
     fixed: list = []  # values of leading key columns already pinned by refinement
     need = n
     level = 0
+    narrowed = False
     while True:
         k = key_cols[level]
         st = keyed.where(cond).agg(F.count(F.lit(1)).alias("c"), F.min(k).alias("lo"), F.max(k).alias("hi")).first()
         count, lo, hi = st["c"], st["lo"], st["hi"]
+        if not narrowed and count <= n:
+            return None
         if count <= direct:
             order = [F.col(c) for c in key_cols]
             top = keyed.where(cond).orderBy(*order).limit(need)
@@ -53,7 +55,7 @@ def _threshold(keyed: DataFrame, key_cols: list[str], n: int, direct: int, bucke
         if lo == hi:
             # Every candidate shares this key value: pin it and order by the next key.
             fixed.append(lo)
-            cond = cond & (F.col(k) == F.lit(lo))
+            cond, narrowed = cond & (F.col(k) == F.lit(lo)), True
             level += 1
             if level >= len(key_cols):
                 raise ValueError("key columns do not identify rows uniquely")
@@ -68,7 +70,7 @@ def _threshold(keyed: DataFrame, key_cols: list[str], n: int, direct: int, bucke
         below = 0
         for r in hist:
             if below + r["c"] >= need:
-                cond = cond & F.col(k).between(r["lo"], r["hi"])
+                cond, narrowed = cond & F.col(k).between(r["lo"], r["hi"]), True
                 need -= below
                 break
             below += r["c"]
@@ -79,7 +81,7 @@ def smallest_rows(
     n: int,
     key: Column | str,
     tiebreak: str | None = None,
-    direct: int = DIRECT_TOP_N,
+    direct: int = CANDIDATES,
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """The ``min(n, rows)`` rows of ``df`` with the smallest ``(key, tiebreak)``.
@@ -92,15 +94,11 @@ def smallest_rows(
     key_col = F.col(key) if isinstance(key, str) else key
     if n == 0:
         return df.limit(0)
-    if n <= direct:
-        order = [key_col] + ([F.col(tiebreak)] if tiebreak else [])
-        return df.orderBy(*order).limit(n)
     keyed = df.select(key_col.alias("_k"), *([F.col(tiebreak).alias("_t")] if tiebreak else []))
     key_cols = ["_k"] + (["_t"] if tiebreak else [])
-    total = keyed.count()
-    if n >= total:
-        return df
     thr = _threshold(keyed, key_cols, n, direct, buckets)
+    if thr is None:
+        return df
     if tiebreak:
         pred = (key_col < F.lit(thr[0])) | ((key_col == F.lit(thr[0])) & (F.col(tiebreak) <= F.lit(thr[1])))
     else:

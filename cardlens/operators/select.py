@@ -52,16 +52,15 @@ def table_scan(df: DataFrame) -> DataFrame:
 
 
 def limit_rows(df: DataFrame, n: int | None = 100, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """At most ``n`` rows: those with the smallest row id. ``None`` or 0 keeps every row."""
-    if n is None or n == 0:
-        return df
-    if n < 0:
+    """At most ``n`` rows: those with the smallest row id. ``None`` or 0 keeps every row. NaN is
+    read as null."""
+    if n is not None and n < 0:
         raise ValueError("limit must not be negative")
-    return smallest_rows(df, n, roles.id)
+    return nan_to_null(smallest_rows(df, n, roles.id) if n else df)
 
 
 def _filtered(df: DataFrame, pred, limit: int | None, roles: Roles) -> DataFrame:
-    return nan_to_null(limit_rows(df.where(pred), limit, roles))
+    return limit_rows(df.where(pred), limit, roles)
 
 
 def by_class(df: DataFrame, value: int, limit: int | None = None, roles: Roles = DEFAULT_ROLES) -> DataFrame:

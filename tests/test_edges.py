@@ -82,19 +82,37 @@ def test_nan_is_missing_everywhere(spark):
     assert select.table_scan(df).where(F.col("V1").isNull()).count() == 1
 
 
-def test_large_table_describe_path_equals_small_table_path(spark, one_row):
-    """A bracket limit below the row count takes the path of large tables (one wide aggregate with seeding
-    sketches, then narrowed passes); it must give what the unpivoted path gives, also with a
-    null label, a column without any present value and repeated values."""
+def test_describe_with_nulls_repeats_and_empty_columns(spark, one_row):
     rows = [
         (0, "f.csv", 0.0, -1.0, None, 0.0, 0),
         (1, "f.csv", 1.0, float("nan"), None, 5.0, 0),
         (2, "g.csv", 1.0, 2.0, None, 5.0, None),
         (3, "g.csv", 3.0, 2.0, None, 7.5, 1),
     ]
-    for df, limit in ((one_row, 0), (spark.createDataFrame(rows, SCHEMA), 1)):
-        for op in (profile.describe_numeric, profile.class_describe):
-            small = op(df)
-            large = op(df, max_bracket=limit)
-            assert large.count() == small.count()
-            assert large.exceptAll(small).count() == 0 and small.exceptAll(large).count() == 0
+    df = spark.createDataFrame(rows, SCHEMA)
+    whole = {r["feature"]: tuple(r)[1:] for r in profile.describe_numeric(df).collect()}
+    assert whole["V1"] == pytest.approx((3, 1.0, 3**0.5, -1.0, 0.5, 2.0, 2.0, 2.0))
+    assert whole["V2"] == (0, *[None] * 7)
+    by_class = {(r["Class"], r["feature"]): tuple(r)[2:] for r in profile.class_describe(df).collect()}
+    assert len(by_class) == 3 * 4
+    assert by_class[0, "Amount"] == pytest.approx((2, 2.5, 12.5**0.5, 0.0, 1.25, 2.5, 3.75, 5.0))
+    assert by_class[None, "V1"] == (1, 2.0, None, 2.0, 2.0, 2.0, 2.0, 2.0)
+    assert by_class[1, "V2"] == (0, *[None] * 7)
+    for op in (profile.describe_numeric, profile.class_describe):
+        assert {r["n"] for r in op(one_row).collect()} <= {0, 1}
+    assert [r["n"] for r in profile.describe_numeric(df.limit(0)).collect()] == [0] * 5
+
+
+def test_limit_reads_nan_as_null(spark):
+    df = spark.createDataFrame([(i, "f", 1.0, float("nan"), 1.0, 2.0, 0) for i in range(5)], SCHEMA)
+    for n in (2, 0, None, 9):
+        out = select.limit_rows(df, n).collect()
+        assert [r["txn_id"] for r in sorted(out)] == list(range(2 if n == 2 else 5)) and all(r["V1"] is None for r in out)
+
+
+def test_constant_columns_have_no_correlation(spark):
+    """0.01 is constant over the rows that it shares with V1, although sums of it round."""
+    rows = [(i, "f", float(i), float(i * i) if i < 3 else None, 0.01 if i < 3 else 5.0, 1.0, 0) for i in range(6)]
+    got = {(r["feature_a"], r["feature_b"]): r["corr"] for r in correlation.matrix(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got["V1", "V2"] is None and got["V2", "V1"] is None and got["Amount", "Time"] is None
+    assert got["V2", "Time"] > 0.8 and got["V1", "Time"] > 0.9

@@ -43,9 +43,9 @@ def test_python_only_where_needed(spark):
     assert "MapInPandas" in _plan(zip_csv_ingest(spark.read.parquet(f"{SMALL}/landed_archives.parquet")))
 
 
-def test_global_quantile_needs_no_join(spark):
+def test_global_quantile_compares_no_row_with_every_rank(spark):
     plan = _plan(jobs.amount_quantile(spark, SMALL))
-    assert "Join" not in plan and "Generate inline" in plan
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_repeats_shuffle_only_candidate_records(spark):
@@ -58,14 +58,9 @@ def test_repeats_shuffle_only_candidate_records(spark):
     assert "BroadcastHashJoin [_h" in plan[full_record_exchange:]
 
 
-def test_refined_quantile_pass_pushes_its_bracket_to_the_scan(spark):
-    from cardlens.functions.missing import present
-    from cardlens.operators.quantiles import exact_quantiles, in_ranges
+def test_describe_reads_columns_without_a_row_per_cell(spark):
+    from cardlens.operators import profile
 
     df = spark.read.parquet(f"{SMALL}/card_txns.parquet")
-    q = exact_quantiles(
-        df.select(present("Amount").alias("x")), [], "x", [0.99], max_bracket=30,
-        narrow=lambda r: df.where(in_ranges("Amount", r)).select(present("Amount").alias("x")),
-    )
-    plan = _plan(q)
-    assert "GreaterThanOrEqual(Amount," in plan and "LessThanOrEqual(Amount," in plan
+    plan = _plan(profile.describe_numeric(df))
+    assert "stack(" not in plan and "Expand" not in plan

@@ -48,9 +48,7 @@ def _np_quantile(values, p):
 def test_exact_quantile_matches_numpy(spark, values, p):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     direct = exact_quantiles(df, [], "x", [p]).first()["value"]
-    refined = exact_quantiles(df, [], "x", [p], max_bracket=3, buckets=4).first()["value"]
     assert math.isclose(direct, _np_quantile(values, p), rel_tol=1e-12, abs_tol=1e-9)
-    assert refined == direct
 
 
 def test_grouped_quantiles_with_empty_and_single_groups(spark):
@@ -121,9 +119,8 @@ def test_density_integrates_to_one(tiny):
         assert math.isclose(total, 1.0, rel_tol=1e-9)
 
 
-@pytest.mark.parametrize("max_bracket", [None, 2], ids=["one-pass", "refined"])
-def test_box_by_class_against_brute_force(tiny, max_bracket):
-    got = {r["Class"]: r for r in distributions.box_by_class(tiny, "Amount", max_bracket=max_bracket).collect()}
+def test_box_by_class_against_brute_force(tiny):
+    got = {r["Class"]: r for r in distributions.box_by_class(tiny, "Amount").collect()}
     for cls, vals in ((0, [0, 10, 20, 30, 40, 100, 5000]), (1, [99.99, 1000.0, 1000.01])):
         q1, med, q3 = (float(np.quantile(vals, q)) for q in (0.25, 0.5, 0.75))
         lo_f, hi_f = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
@@ -202,21 +199,17 @@ def test_approx_describe_rank_error_within_bound(spark):
     assert got["Amount"]["n"] == exact["Amount"]["n"] and got["Amount"]["max"] == exact["Amount"]["max"]
 
 
-def test_seeded_brackets_are_exact_even_with_a_wrong_sketch(spark):
-    from cardlens.operators.quantiles import group_stats
-
+def test_quantiles_of_many_groups_and_hot_values(spark):
+    """More groups than ranges, and values that fill most of a group."""
     rng = np.random.default_rng(11)
-    vals = np.concatenate([np.round(rng.lognormal(2, 1.0, 3000), 2), np.full(500, 1.0)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
-    probs = [0.1, 0.5, 0.9]
-    expected = {p: float(np.quantile(vals, p)) for p in probs}
-    long_df = df.select(F.col("x").alias("_x"))
-    good = group_stats(long_df, [], "_x", probs)
-    got = {r["p"]: r["value"] for r in exact_quantiles(df, [], "x", probs, stats=good, max_bracket=50, buckets=8).collect()}
-    assert got == pytest.approx(expected, abs=1e-9)
-    wrong = [dict(good[0], sketch={p: (1e6, 2e6) for p in probs})]  # a bracket far above every rank
-    got = {r["p"]: r["value"] for r in exact_quantiles(df, [], "x", probs, stats=wrong, max_bracket=50, buckets=8).collect()}
-    assert got == pytest.approx(expected, abs=1e-9)
+    groups = {g: np.concatenate([np.round(rng.lognormal(2, 1.0, 1 + g % 40), 2), np.full(g % 7 * 20, 1.0)]) for g in range(300)}
+    groups[None] = np.concatenate([rng.normal(0, 1e-3, 5000), np.full(5000, -7.0)])
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [(1, None), (999, None)]
+    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    out = exact_quantiles(spark.createDataFrame(rows, "g int, x double"), ["g"], "x", probs).collect()
+    assert {(r["g"], r["p"], r["n"]): r["value"] for r in out} == pytest.approx(
+        {(g, p, len(values)): _np_quantile(values, p) for g, values in groups.items() for p in probs}, rel=1e-12
+    )
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -280,62 +273,40 @@ def test_feature_class_separation_against_brute_force(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_refined_quartiles_match_reference_sql(spark, folder):
-    """With a small bracket limit the quartile brackets are refined, and the final pass reads
-    only rows inside them (filtered before the unpivot): results stay those of SQL."""
+def test_quartiles_of_all_columns_match_reference_sql(spark, folder):
     import os
 
     from cardlens.operators import profile
     from support import assert_same_rows, duck
 
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    df = spark.read.parquet(f"{path}/card_txns.parquet")
-    got = profile.describe_numeric(df, max_bracket=40).toPandas()
-    assert_same_rows(got, duck(path, profile.DESCRIBE_NUMERIC_SQL), ["feature"], rel=1e-7)
-    got = profile.class_describe(df, max_bracket=40).toPandas()
-    assert_same_rows(got, duck(path, profile.CLASS_DESCRIBE_SQL), ["Class", "feature"], rel=1e-7)
+    df = spark.read.parquet(f"{path}/card_txns.parquet").repartition(7)  # parts that have to be merged
+    assert_same_rows(profile.describe_numeric(df).toPandas(), duck(path, profile.DESCRIBE_NUMERIC_SQL), ["feature"], rel=1e-7)
+    assert_same_rows(profile.class_describe(df).toPandas(), duck(path, profile.CLASS_DESCRIBE_SQL), ["Class", "feature"], rel=1e-7)
+
+
+def test_leading_bits_follow_the_order_of_values():
+    from cardlens.operators.columns import leading_bits
+
+    x = np.array([-np.inf, -1e300, -2.5, -2.0, -1e-300, -0.0, 0.0, 5e-324, 1.0, 1.5, 1e300, np.inf])
+    assert (np.diff(leading_bits(x)) >= 0).all() and leading_bits(x)[5] == leading_bits(x)[6]
 
 
-@pytest.mark.parametrize("buckets", [1024, 4], ids=["one-refinement", "many-refinements"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_refined_amount_quantiles_read_only_bracket_rows(spark, folder, buckets):
+def test_amount_quantiles_match_numpy(spark, folder):
     import os
 
-    from cardlens.functions.missing import present
-    from cardlens.operators.quantiles import in_ranges
+    from cardlens.operators.quantiles import exact_quantile_values
 
-    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    df = spark.read.parquet(f"{path}/card_txns.parquet")
-    seen = []
+    df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "card_txns.parquet"))
+    probs = [0.0, 0.25, 0.5, 0.99, 1.0]
+    vals = [r["Amount"] for r in df.select("Amount").collect() if r["Amount"] is not None and not math.isnan(r["Amount"])]
+    assert exact_quantile_values(df, "Amount", probs) == {p: pytest.approx(_np_quantile(vals, p), rel=1e-12) for p in probs}
 
-    def narrow(ranges):
-        seen.append(ranges)
-        return df.where(in_ranges("Amount", ranges)).select(present("Amount").alias("x"))
 
-    probs = [0.0, 0.25, 0.5, 0.99, 1.0]
-    q = exact_quantiles(df.select(present("Amount").alias("x")), [], "x", probs, max_bracket=30, buckets=buckets, narrow=narrow)
-    got = {r["p"]: r["value"] for r in q.collect()}
-    amounts = [r["Amount"] for r in df.select("Amount").collect()]
-    vals = [a for a in amounts if a is not None and not math.isnan(a)]
-    for p in probs:
-        assert got[p] == pytest.approx(_np_quantile(vals, p), rel=1e-12)
-    assert seen and all(len(r) <= len(probs) for r in seen)
-    if buckets == 4:
-        assert len(seen) >= 2  # later refinement passes read the narrowed rows too
-
-
-def test_hot_value_next_to_its_neighbour_resolves_in_one_pass(spark, monkeypatch):
-    """The median of 500 copies of 1.0 and 500 copies of 2.0 lies between two neighbouring
-    ranks in different buckets; no bucket split can shrink that bracket below 1,000 rows,
-    so it is answered from the buckets' bounds instead of gathering the values."""
-    from cardlens.operators import quantiles
-
-    passes = []
-    refine = quantiles._refine
-    monkeypatch.setattr(quantiles, "_refine", lambda *a, **k: passes.append(1) or refine(*a, **k))
-    vals = [1.0] * 500 + [2.0] * 500 + [None]
-    df = spark.createDataFrame([(v,) for v in vals], "x double")
-    got = {r["p"]: r["value"] for r in exact_quantiles(df, [], "x", [0.25, 0.5, 0.999], max_bracket=10).collect()}
-    present = [v for v in vals if v is not None]
+def test_median_between_two_hot_values(spark):
+    present = [1.0] * 500 + [2.0] * 500
+    df = spark.createDataFrame([(v,) for v in [*present, None]], "x double")
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, [], "x", [0.25, 0.5, 0.999]).collect()}
     assert got == {p: pytest.approx(_np_quantile(present, p), rel=1e-12) for p in (0.25, 0.5, 0.999)}
-    assert len(passes) == 1
+    assert [tuple(r) for r in exact_quantiles(df.limit(0), [], "x", [0.5]).collect()] == [(0.5, 0, None)]
