@@ -33,7 +33,7 @@ from cardlens.operators import (
 from cardlens.plans import eda, ingest, reports
 from cardlens.session import read_table, run_folder, table_folder
 from cardlens.sources import archives as zips
-from cardlens.sources import csv_text, feed_table, store
+from cardlens.sources import csv_text, feed_table, layout, store
 
 log = logging.getLogger("cardlens")
 
@@ -411,6 +411,15 @@ def clustered_layout(spark, folder):
     return store.read_current(spark, root, like=df)
 
 
+def multi_column_layout(spark, folder):
+    """Rewrite the card table so that a filter on any searched column skips data. How much it
+    skips is written to the run folder (``skipped``)."""
+    df, run = cards(spark, folder), run_folder(spark, "multi_column_layout")
+    layout.multi_column_write(df, f"{run}/transactions")
+    layout.skipped_by_filters(spark, f"{run}/transactions").coalesce(1).write.parquet(f"{run}/skipped")
+    return store.read_current(spark, f"{run}/transactions", like=df)
+
+
 def storage_stats(spark, folder):
     df = cards(spark, folder)
     root = f"{run_folder(spark, 'storage_stats')}/transactions"
