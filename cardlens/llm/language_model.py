@@ -3,11 +3,12 @@
 Every token is a customer in the restaurant of its context, the word before it; each table
 there sends one customer to the root restaurant, the parent that all contexts share. Tables
 are resampled by Gibbs sweeps, and the predictive probabilities of several sweeps are
-averaged. The previous word is hashed into ``CONTEXTS`` restaurants: a frequent word has
+averaged; each uses the totals of that very sweep, so the probabilities of all words add up to 1. The previous word is hashed into ``CONTEXTS`` restaurants: a frequent word has
 one practically to itself, rare ones share.
 
 The counts of a word lie in one shard, whichever context it follows. Shards are resampled
-in parallel with the restaurants' totals of the last pass (approximate distributed Gibbs).
+in parallel, steered by the restaurants' totals before the first sweep (approximate
+distributed Gibbs).
 A shard with very frequent words is scored in several parts, each with the shard's counts.
 """
 
@@ -127,10 +128,10 @@ def seated(customers: np.ndarray, new: np.ndarray, discount: float, random: np.r
 
 
 class Shard:
-    """The counts of one shard's words, with the totals of all restaurants.
+    """The counts of one shard's words, and the tables at which they sit.
 
-    ``totals``: customers and tables by context, and for the root customers, tables, words
-    and the two discounts."""
+    ``totals`` steer the sweeps: customers and tables by context, and for the root customers,
+    tables, words and the two discounts. The same seed gives the same tables again."""
 
     def __init__(self, row: dict, totals: dict, seed: int):
         self.words = np.frombuffer(row["words"], np.uint64)
@@ -140,67 +141,85 @@ class Shard:
         self.count = np.frombuffer(row["counts"], "<u8").astype(np.int64)
         self.totals, self.random = totals, np.random.default_rng(seed)
         self.tables = np.ones(len(self.count))
-        self.sweep()
+        self._seat_root()
 
-    def sweep(self) -> None:
-        t = self.totals
-        root = np.bincount(self.word, self.tables, minlength=len(self.words))
-        base = (1 + t["root_discount"] * t["root_tables"]) / (t["vocabulary"] + 1)
-        root_tables = seated(root.astype(np.int64), np.full(len(root), base), t["root_discount"], self.random)
-        self.parent = (root - t["root_discount"] * root_tables + base) / (1 + t["root_customers"])
-        self.unknown = base / (1 + t["root_customers"])
-        new = (1 + t["discount"] * t["tables"][self.context]) * self.parent[self.word]
-        self.tables = seated(self.count, new, t["discount"], self.random)
-
-    def probability(self, word: np.ndarray, pair: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """Predictive probabilities; -1 stands for a word or a pair without counts."""
+    def _seat_root(self) -> None:
+        """Each table of a context sends a customer to the root."""
+        self.root = np.bincount(self.word, self.tables, minlength=len(self.words))
+        new = np.full(len(self.root), _unseen(self.totals))
+        self.root_tables = seated(self.root.astype(np.int64), new, self.totals["root_discount"], self.random)
+
+    def samples(self) -> Iterator[int]:
+        """Gibbs sweeps; stops at each sample after the burn-in."""
         t = self.totals
-        parent = np.where(word >= 0, self.parent[word], self.unknown)
-        own = np.where(pair >= 0, self.count[pair] - t["discount"] * self.tables[pair], 0)
-        return (own + (1 + t["discount"] * t["tables"][context]) * parent) / (1 + t["customers"][context])
+        for i in range(-BURN_IN, SAMPLES):
+            new = (1 + t["discount"] * t["tables"][self.context]) * self._parent(t)[self.word]
+            self.tables = seated(self.count, new, t["discount"], self.random)
+            self._seat_root()
+            if i >= 0:
+                yield i
+
+    def _parent(self, t: dict) -> np.ndarray:
+        """The root's probability of each word, and last that of any unknown word."""
+        seen = np.append(self.root - t["root_discount"] * self.root_tables, 0)
+        return (seen + _unseen(t)) / (1 + t["root_customers"])
+
+    def probability(self, t: dict, word: np.ndarray, pair: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """Predictive probabilities; -1 stands for a word or a pair without counts. If ``t`` are
+        the totals of all shards' present tables, those of all words add up to 1."""
+        own = np.append(self.count - t["discount"] * self.tables, 0)[pair]
+        return (own + (1 + t["discount"] * t["tables"][context]) * self._parent(t)[word]) / (1 + t["customers"][context])
+
 
+def _unseen(t: dict) -> float:
+    """What the root gives to a word for a new table: all words and the unknown one are alike."""
+    return (1 + t["root_discount"] * t["root_tables"]) / (t["vocabulary"] + 1)
 
-def restaurant_totals(model: DataFrame, previous: dict | None) -> dict:
-    """The totals of all restaurants after burn-in sweeps of every shard. At most
-    ``CONTEXTS`` + 1 rows come to the driver."""
+
+def restaurant_totals(model: DataFrame, steering: dict | None) -> list[dict]:
+    """The totals of all restaurants at each sample of the sweeps that ``steering`` steers; without
+    it, those of one table for each pair. At most ``CONTEXTS`` + 1 rows come to the driver."""
+    tables = [f"tables{i}" for i in range(SAMPLES if steering else 1)]
+    names = ["context", "customers", *tables, "ones", "twos", "root_ones", "root_twos"]
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                if previous is None:
-                    n = np.frombuffer(row["counts"], "<u8").astype(np.int64)
-                    context = np.frombuffer(row["contexts"], "<u2").astype(np.int64)
-                    sizes, tables = np.frombuffer(row["sizes"], "<u4"), np.ones(len(n))
-                    root_tables, ones, twos = len(sizes), (n == 1).sum(), (n == 2).sum()
-                else:
-                    shard = Shard(row, previous, row["shard"])
-                    for _ in range(BURN_IN):
-                        shard.sweep()
-                    n, context, tables = shard.count, shard.context, shard.tables
-                    sizes = np.bincount(shard.word, tables)
-                    root_tables, ones, twos = len(sizes), 0, 0
+                n = np.frombuffer(row["counts"], "<u8").astype(np.int64)
+                context = np.frombuffer(row["contexts"], "<u2").astype(np.int64)
+                sizes = np.frombuffer(row["sizes"], "<u4")
                 customers = np.bincount(context, n, minlength=CONTEXTS)
-                by_context = np.bincount(context, tables, minlength=CONTEXTS)
                 some = np.flatnonzero(customers)
-                columns = [np.append(some, -1), np.append(customers[some], len(sizes)), np.append(by_context[some], root_tables)]
-                more = [np.zeros((len(some) + 1)) for _ in range(4)]
-                for column, value in zip(more, (ones, twos, (sizes == 1).sum(), (sizes == 2).sum())):
-                    column[-1] = value
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.float64()) for c in columns[1:] + more)], names)
+                columns = [np.append(some, -1), np.append(customers[some], len(sizes))]
+                if steering:
+                    shard = Shard(row, steering, row["shard"])
+                    for _ in shard.samples():
+                        columns.append(np.append(np.bincount(context, shard.tables, minlength=CONTEXTS)[some], shard.root_tables.sum()))
+                else:
+                    columns.append(np.append(np.bincount(context, minlength=CONTEXTS)[some], len(sizes)))
+                for value in ((n == 1).sum(), (n == 2).sum(), (sizes == 1).sum(), (sizes == 2).sum()):
+                    columns.append(np.append(np.zeros(len(some)), value))
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.float64()) for c in columns[1:])], names)
 
-    names = ["context", "customers", "tables", "ones", "twos", "root_ones", "root_twos"]
     schema = "context int, " + ", ".join(f"{n} double" for n in names[1:])
     total = model.mapInArrow(summed, schema).groupBy("context").agg(*(F.sum(n).alias(n) for n in names[1:])).toArrow().to_pydict()
     context = np.array(total["context"], np.int64)
-    out = {n: np.zeros(CONTEXTS) for n in ("customers", "tables")}
-    for n in out:
-        out[n][context[context >= 0]] = np.array(total[n])[context >= 0]
     root = {n: float(np.array(total[n])[context < 0].sum()) for n in names[1:]}
-    out |= {"vocabulary": root["customers"], "root_tables": root["tables"], "root_customers": out["tables"].sum()}
-    if previous is None:  # the usual estimate from how many counts are one and two
-        share = lambda one, two: min(0.95, max(0.05, one / max(1.0, one + 2 * two)))
-        return out | {"discount": share(root["ones"], root["twos"]), "root_discount": share(root["root_ones"], root["root_twos"])}
-    return out | {n: previous[n] for n in ("discount", "root_discount")}
+
+    def by_context(name: str) -> np.ndarray:
+        out = np.zeros(CONTEXTS)
+        out[context[context >= 0]] = np.array(total[name])[context >= 0]
+        return out
+
+    # The usual estimate from how many counts are one and two.
+    share = lambda one, two: min(0.95, max(0.05, one / max(1.0, one + 2 * two)))
+    same = {
+        "customers": by_context("customers"),
+        "vocabulary": root["customers"],
+        "discount": share(root["ones"], root["twos"]),
+        "root_discount": share(root["root_ones"], root["root_twos"]),
+    }
+    return [same | {"tables": (t := by_context(name)), "root_customers": t.sum(), "root_tables": root[name]} for name in tables]
 
 
 def score(docs: DataFrame, held_out: Column, work_folder: str) -> DataFrame:
@@ -219,8 +238,8 @@ def score(docs: DataFrame, held_out: Column, work_folder: str) -> DataFrame:
     shards = math.ceil(chars / SHARD_CHARS) or 1
     counts(rows.filter(~F.col("_held_out")), shards).write.option("compression", "zstd").parquet(work_folder)
     model = spark.read.parquet(work_folder)
-    totals = restaurant_totals(model, None)
-    totals = restaurant_totals(model, totals)
+    totals = restaurant_totals(model, None)[0]
+    samples = restaurant_totals(model, totals)
     trained = totals["customers"].sum()
     # Very frequent words make a shard long; it is scored in as many parts as it needs.
     sizes = {r["shard"]: r["n"] for r in model.select("shard", F.octet_length("contexts").alias("n")).collect()}
@@ -270,13 +289,8 @@ def score(docs: DataFrame, held_out: Column, work_folder: str) -> DataFrame:
         hit = (word >= 0) & (np.append(pair_key, -1)[pair] == word * CONTEXTS + context)
         pair = np.where(hit, pair, -1)
         count = np.append(np.bincount(shard.word, shard.count, minlength=len(shard.words)), 0)[word]
-        if not len(shard.words):  # nothing to look up; -1 must still point at something
-            shard.parent, shard.count, shard.tables = np.zeros(1), np.zeros(1), np.zeros(1)
-        mean = np.zeros(len(key))
-        for _ in range(SAMPLES):
-            mean += shard.probability(word, pair, context) / SAMPLES
-            if len(shard.words):
-                shard.sweep()
+        # The same sweeps as for the totals, so both belong to the same tables.
+        mean = sum(shard.probability(samples[i], word, pair, context) for i in shard.samples()) / SAMPLES
         base = np.log10((count + 1) / (trained + totals["vocabulary"] + 1))
         ends = np.cumsum(size.astype(np.int64)) - size
         sums = [np.add.reduceat(x[back], ends) if len(ends) else x[:0] for x in ((count > 0).astype(np.int64), base, np.log10(mean))]

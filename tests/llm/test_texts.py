@@ -134,6 +134,29 @@ def test_language_model_counts_are_exact_and_context_helps(spark, scratch):
     assert sum(x["score"] for x in fresh) > 0.6 * sum(x["base_score"] for x in fresh)
 
 
+def test_word_probabilities_add_up_to_one(spark):
+    """After every context, frequent or rare, over several shards and the unknown word."""
+    texts = [f"the {t} {'common pair ' * 20}" for t in prose(5, 200)] + ODD
+    model = language_model.counts(documents(spark, texts), 3).cache()
+    steering = language_model.restaurant_totals(model, None)[0]
+    samples = language_model.restaurant_totals(model, steering)
+    used = np.flatnonzero(steering["customers"])
+    contexts = np.concatenate((used[np.argsort(steering["customers"][used])][[0, 1, -2, -1]], np.flatnonzero(steering["customers"] == 0)[:1]))
+    total = np.zeros((len(samples), len(contexts)))
+    for row in model.collect():
+        shard = language_model.Shard(row.asDict(), steering, row["shard"])
+        words = np.arange(len(shard.words))
+        for i in shard.samples():
+            for j, context in enumerate(contexts):
+                pair = np.full(len(words), -1)
+                here = np.flatnonzero(shard.context == context)
+                pair[shard.word[here]] = here
+                total[i, j] += shard.probability(samples[i], words, pair, np.full(len(words), context)).sum()
+                if row["shard"] == 0:
+                    total[i, j] += shard.probability(samples[i], np.array([-1]), np.array([-1]), np.array([context]))[0]
+    assert total == pytest.approx(1)
+
+
 def test_toxicity_finds_held_out_texts_and_inflected_markers(spark):
     r = random.Random(4)
     clean = prose(7, 400)
