@@ -2,14 +2,15 @@
 
 Steps:
 
-1. classify every data line of every source (valid / blank / rejected with a reason);
-2. write that classification once to the run folder, which cuts the lineage, so a lost
-   executor re-reads Parquet instead of re-parsing archives;
+1. unpack the archives once into a table of raw lines in the run folder;
+2. classify every data line of every source (valid / blank / rejected with a reason) and
+   write that to the run folder, too, so a lost executor re-reads Parquet; it must account
+   for every physical line counted in the sources;
 3. give valid rows a unique id and write them, clustered by label and amount, as a new
-   version of the table; the version is published only when the rows written equal the
-   valid lines counted in step 2;
+   version of the table; the version is published only when the written files, read back,
+   have the fingerprint of the valid lines;
 4. write rejected lines to their own quarantine table;
-5. verify the stored table against its sources.
+5. summarise the stored table.
 
 A source that is missing, or that yields no valid line, adds nothing; the others still
 load. If anything fails before the publish, readers keep the previous version.
@@ -54,17 +55,22 @@ class IngestResult:
     rows_written: int
 
 
-def classified_sources(csv_lines: DataFrame | None, archives: DataFrame | None) -> DataFrame | None:
+def classified_sources(
+    csv_lines: DataFrame | None, archives: DataFrame | None, unpacked: DataFrame | None = None
+) -> DataFrame | None:
     """Every data line of the inbox files, then of the archive members, classified.
 
-    ``source`` is the inbox file name, or ``<archive path>!<member>`` for archives.
+    ``source`` is the inbox file name, or ``<archive path>!<member>`` for archives. The lines
+    of archives may be given as ``unpacked`` (see ``archive_lines``) in their place.
     """
+    if archives is not None:
+        unpacked = zips.archive_lines(archives)
     parts = []
     if csv_lines is not None:
         c = classify_lines(csv_lines, ["file_name"])
         parts.append(c.withColumnRenamed("file_name", "source").select(*_CLASSIFIED_COLUMNS))
-    if archives is not None:
-        z = zips.zip_classified(archives)
+    if unpacked is not None:
+        z = classify_lines(unpacked, ["path", "member"])
         parts.append(z.select(zips.archive_source().alias("source"), *_CLASSIFIED_COLUMNS[1:]))
     if not parts:
         return None
@@ -82,18 +88,23 @@ def quarantine(csv_lines: DataFrame | None, archives: DataFrame | None) -> DataF
     return c.where(F.col("status") == "rejected").select("source", "line_no", F.col("text").alias("line"), "reason")
 
 
-def source_line_total(csv_lines: DataFrame | None, archives: DataFrame | None) -> int:
+def source_line_total(csv_lines: DataFrame | None, unpacked: DataFrame | None) -> int:
     """Physical lines minus one header per inbox file and per archive CSV member."""
     total = 0
-    if csv_lines is not None:
-        r = csv_lines.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("file_name").alias("f")).first()
-        total += r["n"] - r["f"]
-    if archives is not None:
-        r = zips.member_line_counts(archives).agg(F.sum("n_lines").alias("n"), F.count(F.lit(1)).alias("f")).first()
-        total += (r["n"] or 0) - r["f"]
+    for lines, file in ((csv_lines, ["file_name"]), (unpacked, ["path", "member"])):
+        if lines is not None:
+            # A null line stands for a source that cannot be read on, not for a line.
+            files = lines.where("line IS NOT NULL").groupBy(*file).agg(F.count("*").alias("n"))
+            total += files.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
     return int(total)
 
 
+def fingerprint(rows: DataFrame) -> tuple:
+    """Number of rows and the sum of their hashes: equal for the same rows in any order."""
+    values = F.xxhash64("source", "line_no", *FEED_COLUMNS).cast("decimal(38, 0)")
+    return tuple(rows.agg(F.count("*"), F.sum(values)).first())
+
+
 def verify_summary(
     stored: DataFrame, n_source_rows: int, n_rejected: int, roles: Roles = DEFAULT_ROLES
 ) -> DataFrame:
@@ -141,12 +152,17 @@ def ingest_load(
     valid line :class:`NoValidRows`, before anything is written: an empty load never
     replaces the table.
     """
-    classified = classified_sources(csv_lines, archives)
-    if classified is None:
+    if csv_lines is None and archives is None:
         raise ValueError("no source to read")
+    unpacked = None
     staged_path = f"{work_folder.rstrip('/')}/classified"
     try:
-        classified.write.mode("errorifexists").parquet(staged_path)
+        if archives is not None:
+            lines_path = f"{work_folder.rstrip('/')}/archive_lines"
+            zips.archive_lines(archives).write.mode("errorifexists").parquet(lines_path)
+            unpacked = spark.read.parquet(lines_path)
+        classified_sources(csv_lines, None, unpacked).write.mode("errorifexists").parquet(staged_path)
+        n_source_rows = source_line_total(csv_lines, unpacked)
     except PySparkException as e:
         raise UnreadableSource(f"cannot be read: {str(e).splitlines()[0]}") from e
     staged = spark.read.parquet(staged_path)
@@ -154,22 +170,25 @@ def ingest_load(
     n_valid, n_rejected = counts.get("loaded", 0), counts.get("rejected", 0)
     if n_valid == 0:
         raise NoValidRows(f"no valid line among {sum(counts.values())} data lines")
+    n_lines = staged.where("text IS NOT NULL").count()
+    if n_lines != n_source_rows:
+        raise ValueError(f"{n_lines} lines were read, but the sources hold {n_source_rows}; the table was not replaced")
 
     valid = staged.where(F.col("status") == "loaded").select(
         F.monotonically_increasing_id().alias(roles.id), "source", "line_no", *FEED_COLUMNS
     )
-    written = clustered_write(valid, table_root, roles.amount, roles, expected_rows=n_valid)
+    loaded = fingerprint(valid)
+
+    def same_rows(folder: str) -> None:
+        stored = fingerprint(spark.read.schema(valid.schema).parquet(folder))
+        if stored != loaded:
+            raise ValueError(f"the written rows differ from the {n_valid} valid source lines; the table was not replaced")
+
+    written = clustered_write(valid, table_root, roles.amount, roles, expected_rows=n_valid, check=same_rows)
     rejects = staged.where(F.col("status") == "rejected").select("source", "line_no", F.col("text").alias("line"), "reason")
     write_version(rejects, quarantine_root, expected_rows=n_rejected)
 
     table = read_current(spark, table_root, like=valid)
-    n_stored = table.count()
-    if n_stored != n_valid:
-        raise ValueError(f"stored {n_stored} rows but {n_valid} source lines are valid")
-    # Physical lines minus one header per file or member are exactly the data lines that
-    # were classified, so the staged counts give the expected source rows without a
-    # second pass over the sources (or a second unzip of every archive).
-    n_source_rows = sum(counts.values())
     summary = verify_summary(table, n_source_rows, n_rejected, roles)
     return IngestResult(table, read_current(spark, quarantine_root), summary, written.rows)
 

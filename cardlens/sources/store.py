@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -82,11 +83,13 @@ def write_version(
     expected_rows: int | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    check: Callable[[str], None] | None = None,
 ) -> WriteResult:
     """Write ``df`` as the next version of the table at ``root`` and publish it.
 
     The row count is observed while writing (no second pass). When ``expected_rows`` is
-    given and differs, nothing is published and ValueError is raised.
+    given and differs, nothing is published and ValueError is raised. ``check`` gets the
+    folder of the written files before they are published; if it raises, they are not.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
@@ -104,6 +107,12 @@ def write_version(
     if expected_rows is not None and rows != expected_rows:
         fs.delete(_path(spark, staging), True)
         raise ValueError(f"wrote {rows} rows, expected {expected_rows}; the table was not replaced")
+    if check:
+        try:
+            check(staging)
+        except Exception:
+            fs.delete(_path(spark, staging), True)
+            raise
     version = f"{root}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     if not fs.rename(_path(spark, staging), _path(spark, version)):
         raise RuntimeError(f"could not publish {staging} as {version}")
@@ -134,6 +143,7 @@ def clustered_write(
     column: str = "Amount",
     roles: Roles = DEFAULT_ROLES,
     expected_rows: int | None = None,
+    check: Callable[[str], None] | None = None,
 ) -> WriteResult:
     """Rewrite the table with one folder per label value and rows ordered by ``column``
     inside each, so filters on the label prune folders and range filters on ``column``
@@ -144,7 +154,7 @@ def clustered_write(
     """
     clean = nan_to_null(df)
     laid = clean.repartitionByRange(roles.label, column, roles.id).sortWithinPartitions(roles.label, column)
-    return write_version(laid, root, partition_by=[roles.label], expected_rows=expected_rows)
+    return write_version(laid, root, partition_by=[roles.label], expected_rows=expected_rows, check=check)
 
 
 def storage_stats(spark: SparkSession, root: str, like: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:

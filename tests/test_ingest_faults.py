@@ -5,11 +5,12 @@ import zipfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlens.operators import classifier, distributions, select
 from cardlens.plans import ingest
 from cardlens.schema import FEED_COLUMNS
-from cardlens.sources import archives, csv_text
+from cardlens.sources import archives, csv_text, store
 
 HEADER = ",".join(FEED_COLUMNS)
 ROW = ",".join("1" for _ in FEED_COLUMNS)
@@ -83,3 +84,31 @@ def test_classifier_scores_with_one_class_or_an_empty_input(spark, scratch):
     rows = [(i, float(i), None, float(i % 3), int(i % 3 == 0)) for i in range(40)]
     scored = classifier.fraud_classifier(spark.createDataFrame(rows, schema), f"{scratch}/two").scored
     assert scored.count() == 8
+
+
+@pytest.mark.parametrize("fault", ["altered", "swapped"])
+def test_a_row_that_changes_on_its_way_stops_the_load(spark, scratch, monkeypatch, fault):
+    roots = (f"{scratch}/table", f"{scratch}/quarantine")
+    lines = lines_frame(spark, [HEADER, ROW, ROW, ROW])
+    ingest.ingest_load(spark, lines, None, *roots, f"{scratch}/one")
+    before = store.current_version(spark, roots[0])
+    write = ingest.clustered_write
+
+    def faulty(rows, *args, **options):
+        if fault == "altered":
+            rows = rows.withColumn("Amount", F.when(F.col("line_no") == 3, F.col("Amount") + 0.01).otherwise(F.col("Amount")))
+        else:  # one row lost, another one twice
+            rows = rows.withColumn("line_no", F.when(F.col("line_no") == 3, 2).otherwise(F.col("line_no")).cast("long"))
+        return write(rows, *args, **options)
+
+    monkeypatch.setattr(ingest, "clustered_write", faulty)
+    with pytest.raises(ValueError, match="not replaced"):
+        ingest.ingest_load(spark, lines, None, *roots, f"{scratch}/two")
+    assert store.current_version(spark, roots[0]) == before
+
+
+def test_damaged_archives_add_no_source_lines(spark, scratch):
+    rows = [("good.zip", datetime(2024, 1, 1), zipped([HEADER, ROW])), ("bad.zip", datetime(2024, 1, 1), b"no archive")]
+    landed = spark.createDataFrame(rows, "path string, modified_at timestamp, content binary")
+    result = ingest.ingest_load(spark, None, landed, f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/work")
+    assert result.summary.first()["n_source_rows"] == 1
