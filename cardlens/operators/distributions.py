@@ -99,6 +99,10 @@ def feature_histogram(df: DataFrame, bins: int = 50, roles: Roles = DEFAULT_ROLE
     return histogram(df, feats[0], bins)
 
 
+#: Parts in which the values of one class are compared with its fences.
+CLASS_PARTS = 64
+
+
 def _class_stats(df: DataFrame, label: str, x: Column, classes=None) -> list:
     src = df if classes is None else df.where(F.col(label).isin(list(classes)))
     rows = (
@@ -200,20 +204,24 @@ def box_by_class(df: DataFrame, column: str, whisker: float = 1.5, roles: Roles
     """
     label = roles.label
     values = df.where(F.col(label).isNotNull()).select(label, present(F.col(column).cast("double")).alias("x")).where("x IS NOT NULL")
-    counts = values.groupBy(label, "x").agg(F.count("*").alias("n"))
-    quartiles = quantiles_of_counts(counts, [label], ["x"], [0.25, 0.5, 0.75])
+    counts = values.groupBy(label, "x").agg(F.count("*").alias("count"))
+    quartiles = quantiles_of_counts(counts.withColumnRenamed("count", "n"), [label], ["x"], [0.25, 0.5, 0.75])
     box = quartiles.groupBy(label).agg(
         F.max("n").alias("rows"), *(F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")))
     )
     reach = whisker * (F.col("q3") - F.col("q1"))
     inside_low, inside_high = F.col("x") >= F.col("q1") - reach, F.col("x") <= F.col("q3") + reach
+    # Each class is dealt out in parts, so one that has most rows does not fill a single task.
+    part = F.pmod(F.hash("x"), F.lit(CLASS_PARTS)).alias("part")
+    box = box.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CLASS_PARTS - 1))))
     return (
-        counts.join(box, label)
+        counts.select("*", part)
+        .join(box, [label, "part"])
         .groupBy(label, F.col("rows").alias("n"), "q1", "median", "q3")
         .agg(
             F.min(F.when(inside_low, F.col("x"))).alias("whisker_lo"),
             F.max(F.when(inside_high, F.col("x"))).alias("whisker_hi"),
-            F.coalesce(F.sum(F.when(~(inside_low & inside_high), counts["n"])), F.lit(0)).alias("n_outliers"),
+            F.coalesce(F.sum(F.when(~(inside_low & inside_high), F.col("count"))), F.lit(0)).alias("n_outliers"),
         )
     )
 
