@@ -57,7 +57,13 @@ def describe(df: DataFrame, cols: list[str], label: str | None, quartiles: dict[
         wanted |= (F.ceil(position) >= F.col("upto") - F.col("n")) & (F.floor(position) < F.col("upto"))
     # Neighbours that no quantile falls on stay together, which leaves a few rows per column.
     run = F.count_if("wanted").over(order)
-    runs = counts.select(*keys, "bits", "n", wanted.alias("wanted")).withColumn("run", run).groupBy(*keys, "wanted", "run").agg(F.max("bits").alias("bits"), F.sum("n").alias("n")).collect()
+    runs = (
+        counts.select(*keys, "bits", "n", wanted.alias("wanted"))
+        .withColumn("run", run)
+        .groupBy(*keys, "wanted", "run")
+        .agg(F.max("bits").alias("bits"), F.sum("n").alias("n"))
+        .collect()
+    )
     looked_up: dict = {}
     for row in runs:
         if row["wanted"]:

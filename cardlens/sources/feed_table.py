@@ -94,7 +94,8 @@ def load_new_files(deliveries: DataFrame, root: str) -> LoadReport:
     report.added, report.relabelled = changes.get["added"], changes.get["relabelled"]
 
     folders |= {day: f"{part}/day={day}" for day in days}
-    loaded = known.union(files.select("src_file")).select(F.lit("file").alias("kind"), F.col("src_file").alias("name"), F.lit(None).cast("string").alias("folder"))
+    no_folder = F.lit(None).cast("string").alias("folder")
+    loaded = known.union(files.select("src_file")).select(F.lit("file").alias("kind"), F.col("src_file").alias("name"), no_folder)
     current = spark.createDataFrame([("day", day, folder) for day, folder in folders.items()], loaded.schema)
     write_version(loaded.union(current).coalesce(1), root)
     return report

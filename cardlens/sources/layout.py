@@ -78,7 +78,12 @@ def skipped_by_filters(spark: SparkSession, root: str, columns: Sequence[str] =
     by_value = (
         files.join(local_frame(spark, probes, "column_name string, value double"), "column_name")
         .groupBy("column_name", "value")
-        .agg(F.count("*").alias("n_files"), F.count_if(read).alias("read"), F.sum("rows").alias("rows"), F.sum(F.when(read, F.col("rows"))).alias("rows_read"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_if(read).alias("read"),
+            F.sum("rows").alias("rows"),
+            F.sum(F.when(read, F.col("rows"))).alias("rows_read"),
+        )
     )
     skipped = 100 * (1 - F.coalesce("rows_read", F.lit(0)) / F.col("rows"))
     return by_value.groupBy("column_name").agg(
