@@ -38,7 +38,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ODD_WORD = r"[^\t\n\r -~\x{A1}-\x{52F}]|[\t\n\r ]$|<\||^$"
 
 #: Words per block of documents; bounds what a task holds.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 3_000_000
 
 #: Characters of text for each group of distinct words; a group is encoded in one task.
 GROUP_CHARS = 16_000_000
