@@ -318,10 +318,14 @@ def csv_ingest(spark, folder):
 
 
 def zip_csv_ingest(spark, folder):
-    """The valid rows; archives without a CSV member are listed in the run folder, too."""
+    """The valid rows. The run folder lists archives without a CSV member, and archives and
+    members that could not be read to their end (``unreadable_sources``)."""
     archives, run = read_table(spark, folder, ARCHIVES_TABLE), run_folder(spark, "zip_csv_ingest")
     zips.archives_without_csv(archives).write.parquet(f"{run}/archives_without_csv")
-    return _loaded(zips.zip_classified(archives), ["path", "member"], zips.archive_source(), run)
+    loaded = _loaded(zips.zip_classified(archives), ["path", "member"], zips.archive_source(), run)
+    staged = spark.read.parquet(f"{run}/classified")
+    zips.unreadable_sources(staged, zips.archive_source()).write.parquet(f"{run}/unreadable_sources")
+    return loaded
 
 
 def bad_row_quarantine(spark, folder):

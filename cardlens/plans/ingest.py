@@ -2,14 +2,15 @@
 
 Steps:
 
-1. unpack the archives once into a table of raw lines in the run folder;
+1. unpack the archives once into a table of runs of raw lines in the run folder;
 2. classify every data line of every source (valid / blank / rejected with a reason) and
    write that to the run folder, too, so a lost executor re-reads Parquet; it must account
    for every physical line counted in the sources;
 3. give valid rows a unique id and write them, clustered by label and amount, as a new
    version of the table; the version is published only when the written files, read back,
    have the fingerprint of the valid lines;
-4. write rejected lines to their own quarantine table;
+4. write rejected lines to their own quarantine table, and list archives and members that
+   could not be read to their end in the run folder;
 5. summarise the stored table.
 
 A source that is missing, or that yields no valid line, adds nothing; the others still
@@ -33,7 +34,7 @@ from cardlens.functions.labels import percent_of
 from cardlens.functions.missing import present
 from cardlens.schema import DEFAULT_ROLES, FEED_COLUMNS, Roles, numbered_feature_columns
 from cardlens.sources import archives as zips
-from cardlens.sources.csv_text import classify_lines
+from cardlens.sources.csv_text import classify_lines, rejected_lines
 from cardlens.sources.store import clustered_write, read_current, write_version
 
 _CLASSIFIED_COLUMNS = ["source", "line_no", "text", "status", "reason"] + FEED_COLUMNS
@@ -51,6 +52,7 @@ class UnreadableSource(ValueError):
 class IngestResult:
     table: DataFrame
     quarantine: DataFrame
+    unreadable: DataFrame
     summary: DataFrame
     rows_written: int
 
@@ -61,16 +63,16 @@ def classified_sources(
     """Every data line of the inbox files, then of the archive members, classified.
 
     ``source`` is the inbox file name, or ``<archive path>!<member>`` for archives. The lines
-    of archives may be given as ``unpacked`` (see ``archive_lines``) in their place.
+    of archives may be given as ``unpacked`` (see ``archive_runs``) in their place.
     """
     if archives is not None:
-        unpacked = zips.archive_lines(archives)
+        unpacked = zips.archive_runs(archives)
     parts = []
     if csv_lines is not None:
         c = classify_lines(csv_lines, ["file_name"])
         parts.append(c.withColumnRenamed("file_name", "source").select(*_CLASSIFIED_COLUMNS))
     if unpacked is not None:
-        z = classify_lines(unpacked, ["path", "member"])
+        z = zips.classify_archive_runs(unpacked)
         parts.append(z.select(zips.archive_source().alias("source"), *_CLASSIFIED_COLUMNS[1:]))
     if not parts:
         return None
@@ -85,17 +87,19 @@ def quarantine(csv_lines: DataFrame | None, archives: DataFrame | None) -> DataF
     c = classified_sources(csv_lines, archives)
     if c is None:
         raise ValueError("no source to read")
-    return c.where(F.col("status") == "rejected").select("source", "line_no", F.col("text").alias("line"), "reason")
+    return rejected_lines(c, F.col("source"))
 
 
 def source_line_total(csv_lines: DataFrame | None, unpacked: DataFrame | None) -> int:
     """Physical lines minus one header per inbox file and per archive CSV member."""
     total = 0
-    for lines, file in ((csv_lines, ["file_name"]), (unpacked, ["path", "member"])):
-        if lines is not None:
-            # A null line stands for a source that cannot be read on, not for a line.
-            files = lines.where("line IS NOT NULL").groupBy(*file).agg(F.count("*").alias("n"))
-            total += files.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
+    if csv_lines is not None:
+        # A null line stands for a source that cannot be read on, not for a line.
+        files = csv_lines.where("line IS NOT NULL").groupBy("file_name").agg(F.count("*").alias("n"))
+        total += files.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
+    if unpacked is not None:
+        lines = F.size("lines") - (F.col("first_line") == 1).cast("int")
+        total += unpacked.where("lines IS NOT NULL").agg(F.coalesce(F.sum(lines), F.lit(0))).first()[0]
     return int(total)
 
 
@@ -159,7 +163,7 @@ def ingest_load(
     try:
         if archives is not None:
             lines_path = f"{work_folder.rstrip('/')}/archive_lines"
-            zips.archive_lines(archives).write.mode("errorifexists").parquet(lines_path)
+            zips.archive_runs(archives).write.mode("errorifexists").parquet(lines_path)
             unpacked = spark.read.parquet(lines_path)
         classified_sources(csv_lines, None, unpacked).write.mode("errorifexists").parquet(staged_path)
         n_source_rows = source_line_total(csv_lines, unpacked)
@@ -185,12 +189,13 @@ def ingest_load(
             raise ValueError(f"the written rows differ from the {n_valid} valid source lines; the table was not replaced")
 
     written = clustered_write(valid, table_root, roles.amount, roles, expected_rows=n_valid, check=same_rows)
-    rejects = staged.where(F.col("status") == "rejected").select("source", "line_no", F.col("text").alias("line"), "reason")
-    write_version(rejects, quarantine_root, expected_rows=n_rejected)
+    write_version(rejected_lines(staged, F.col("source")), quarantine_root, expected_rows=n_rejected)
+    unreadable = f"{work_folder.rstrip('/')}/unreadable_sources"
+    zips.unreadable_sources(staged, F.col("source")).write.mode("errorifexists").parquet(unreadable)
 
     table = read_current(spark, table_root, like=valid)
     summary = verify_summary(table, n_source_rows, n_rejected, roles)
-    return IngestResult(table, read_current(spark, quarantine_root), summary, written.rows)
+    return IngestResult(table, read_current(spark, quarantine_root), spark.read.parquet(unreadable), summary, written.rows)
 
 
 def ingest_first_source(

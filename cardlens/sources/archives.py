@@ -1,14 +1,14 @@
 """Zip archives landed as binary rows (path, modified_at, content).
 
-Spark has no zip reader, and a zip cannot be split, so each archive is one unit of work:
-``mapInPandas`` opens it with :mod:`zipfile` and streams every CSV member line by line
-(splitting at ``\\n``; a ``\\r`` before it is removed later by the CSV parser). Only this
-unpacking runs in Python; parsing and validation are the JVM expressions of
-:mod:`cardlens.sources.csv_text`. Output is emitted in bounded chunks, so a large
-member never sits in memory whole.
+Spark has no zip reader. One task reads an archive's directory and cuts out the compressed
+bytes of every CSV member; the members are then dealt out, and each is unpacked once, by
+whichever task it falls to. Lines (split at newlines; a carriage return before one is removed
+later by the CSV parser) leave the unpacker in bounded runs that carry the header of their
+member. Only this runs in Python; parsing and validation are the JVM expressions of
+:mod:`cardlens.sources.csv_text`.
 
-An archive that cannot be opened, or a member that breaks off, adds one row with a null line
-after the lines read so far, so that it is reported and the other sources still load.
+An archive that cannot be opened, or a member that breaks off, adds one run without lines
+after those read so far: it is reported (:func:`unreadable_sources`) and the rest still loads.
 
 A member is a CSV member when its name ends in ``.csv`` (any case) and it is not under a
 ``__MACOSX/`` folder.
@@ -21,114 +21,112 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardlens.schema import FEED_COLUMNS
-from cardlens.sources.csv_text import classify_lines, loaded_rows, rejected_lines
-
-CHUNK_LINES = 50_000
-
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-MEMBER_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("n_bytes", T.LongType()),
-        T.StructField("is_csv", T.BooleanType()),
-    ]
-)
-
-
-def _unpackers(chunk_lines: int = CHUNK_LINES):
-    """The per-partition functions, built as closures so that they travel to the Python
-    workers by value and need nothing from this package there."""
-
-    def csv_member(name: str) -> bool:
-        if name.endswith("/") or name.startswith("__MACOSX/") or "/__MACOSX/" in name:
-            return False
-        return name.lower().endswith(".csv")
-
-    def open_zip(content: bytes):
+from cardlens.sources.csv_text import classify_runs, loaded_rows, rejected_lines
+
+#: Bytes of text in one run of lines; a longer line is a run of its own.
+RUN_BYTES = 1 << 20
+
+#: One row per member that is not a folder. ``data`` holds the compressed bytes of a CSV member;
+#: a null ``member`` stands for an archive that cannot be opened.
+MEMBER_COLUMNS = "path string, member string, is_csv boolean, n_bytes long, packed_bytes long, method int, checksum long, data binary"
+RUN_COLUMNS = "path string, member string, first_line long, header string, lines array<string>"
+
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
+
+
+def _batch(columns: str, rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"string": pa.string(), "boolean": pa.bool_(), "long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<string>": pa.list_(pa.string())}
+    fields = [c.split() for c in columns.split(", ")]
+    values = zip(*rows) if rows else [()] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(v, kinds[kind]) for v, (_, kind) in zip(values, fields)], [name for name, _ in fields])
+
+
+def _is_csv(name: str) -> bool:
+    return name.lower().endswith(".csv") and not name.startswith("__MACOSX/") and "/__MACOSX/" not in name
+
+
+def _directory(with_data: bool):
+    """Arrow batches of (path, content) to the members that the archives' directories list."""
+
+    def members(path: str, content: bytes | None) -> Iterator[tuple]:
+        file = io.BytesIO(content or b"")
         try:
-            return zipfile.ZipFile(io.BytesIO(content))
-        except zipfile.BadZipFile:
-            return None
-
-    def chunk(path: str, member: str, start: int, lines: list) -> pd.DataFrame:
-        n = len(lines)
-        return pd.DataFrame(
-            {
-                "path": [path] * n,
-                "member": [member] * n,
-                "line_no": pd.array(range(start, start + n), dtype="int64"),
-                "line": lines,
-            }
-        )
-
-    def unreadable(path: str, member: str | None, line_no: int) -> pd.DataFrame:
-        return pd.DataFrame({"path": [path], "member": [member], "line_no": [line_no], "line": [None]})
-
-    def member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                zf = open_zip(content)
-                if zf is None:
-                    yield unreadable(path, None, 2)
-                    continue
-                for info in zf.infolist():
-                    if not csv_member(info.filename):
-                        continue
-                    buf: list = []
-                    start = 1
-                    whole = True
-                    try:
-                        with zf.open(info) as fh:
-                            for raw in fh:
-                                buf.append(raw.rstrip(b"\n").decode("utf-8", errors="replace"))
-                                if len(buf) >= chunk_lines:
-                                    yield chunk(path, info.filename, start, buf)
-                                    start += len(buf)
-                                    buf = []
-                    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
-                        whole = False
-                    if buf:
-                        yield chunk(path, info.filename, start, buf)
-                    if not whole:
-                        yield unreadable(path, info.filename, max(2, start + len(buf)))
-
-    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                zf = open_zip(content)
-                if zf is None:
-                    continue
-                for info in zf.infolist():
-                    if not info.is_dir():
-                        rows.append((path, info.filename, int(info.file_size), csv_member(info.filename)))
-            yield pd.DataFrame(rows, columns=["path", "member", "n_bytes", "is_csv"])
-
-    return member_lines, members
-
-
-def archive_lines(archives: DataFrame) -> DataFrame:
-    """One row per physical line of every CSV member: path, member, line_no, line."""
-    return archives.select("path", "content").mapInPandas(_unpackers()[0], LINE_SCHEMA)
+            archive = zipfile.ZipFile(file)
+        except _DAMAGE:
+            yield path, None, False, 0, 0, 0, 0, None
+            return
+        for info in archive.infolist():
+            if info.is_dir():
+                continue
+            data = None
+            if with_data and _is_csv(info.filename):
+                try:
+                    with archive.open(info):  # leaves the file at the member's first compressed byte
+                        data = file.read(info.compress_size)
+                except _DAMAGE:
+                    pass
+            yield path, info.filename, _is_csv(info.filename), info.file_size, info.compress_size, info.compress_type, info.CRC, data
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1)):
+                for row in members(path.as_py(), content.as_py()):
+                    yield _batch(MEMBER_COLUMNS, [row])
+
+    return read
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of CSV members to runs of their lines."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            member = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+            for run in _runs(member):
+                yield _batch(RUN_COLUMNS, [(member["path"], member["member"], *run)])
+
+
+def _runs(member: dict) -> Iterator[tuple]:
+    """(number of the first line, header, lines); lines are null where reading breaks off."""
+    first, header, lines, size = 1, None, [], 0
+    whole = member["data"] is not None
+    if whole:
+        info = zipfile.ZipInfo(member["member"])
+        info.compress_type, info.CRC = member["method"], member["checksum"]
+        info.compress_size, info.file_size = member["packed_bytes"], member["n_bytes"]
+        try:
+            with zipfile.ZipExtFile(io.BytesIO(member["data"]), "r", info) as text:
+                for raw in text:
+                    lines.append(raw.rstrip(b"\n").decode("utf-8", errors="replace"))
+                    header = lines[0] if header is None else header
+                    size += len(raw)
+                    if size >= RUN_BYTES:
+                        yield first, header, lines
+                        first, lines, size = first + len(lines), [], 0
+        except _DAMAGE:
+            whole = False
+    if lines:
+        yield first, header, lines
+    if not whole:
+        yield max(2, first + len(lines)), header, None
+
+
+def archive_runs(archives: DataFrame) -> DataFrame:
+    """The lines of every CSV member in runs: path, member, first_line (its number), header
+    and lines. Each member is unpacked once; members of one archive spread over tasks."""
+    members = archives.select("path", "content").mapInArrow(_directory(with_data=True), MEMBER_COLUMNS)
+    wanted = members.where("is_csv OR member IS NULL")
+    return wanted.repartition("path", "member").mapInArrow(_unpack, RUN_COLUMNS)
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
     """Every member of every archive with its uncompressed size and whether it is a CSV."""
-    return archives.select("path", "content").mapInPandas(_unpackers()[1], MEMBER_SCHEMA)
+    members = archives.select("path", "content").mapInArrow(_directory(with_data=False), MEMBER_COLUMNS)
+    return members.where("member IS NOT NULL").select("path", "member", "n_bytes", "is_csv")
 
 
 def source_manifest(archives: DataFrame) -> DataFrame:
@@ -146,8 +144,17 @@ def archives_without_csv(archives: DataFrame) -> DataFrame:
     return archives.select("path", "modified_at").join(with_csv, "path", "left_anti")
 
 
+def classify_archive_runs(runs: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
+    """Every data line with its status; ``unreadable`` marks where a source could not be read
+    on (its ``member`` is null if the whole archive could not be opened)."""
+    broken = F.col("text").isNull()
+    lines = classify_runs(runs, ["path", "member"], columns)
+    status = F.when(broken, "unreadable").otherwise(F.col("status"))
+    return lines.withColumns({"reason": F.when(~broken, F.col("reason")), "status": status})
+
+
 def zip_classified(archives: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
-    return classify_lines(archive_lines(archives), ["path", "member"], columns)
+    return classify_archive_runs(archive_runs(archives), columns)
 
 
 def zip_csv_ingest(archives: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
@@ -155,7 +162,7 @@ def zip_csv_ingest(archives: DataFrame, columns: list[str] = FEED_COLUMNS) -> Da
     return loaded_rows(zip_classified(archives, columns), ["path", "member"], columns)
 
 
-def archive_source(path: str = "path", member: str = "member"):
+def archive_source(path: str = "path", member: str = "member") -> Column:
     """Source name of an archive member: ``<archive path>!<member name>``."""
     return F.concat(F.col(path), F.lit("!"), F.coalesce(F.col(member), F.lit("")))
 
@@ -164,6 +171,7 @@ def zip_rejects(archives: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataF
     return rejected_lines(zip_classified(archives, columns), archive_source())
 
 
-def member_line_counts(archives: DataFrame) -> DataFrame:
-    """Physical lines per CSV member (path, member, n_lines)."""
-    return archive_lines(archives).groupBy("path", "member").agg(F.count(F.lit(1)).alias("n_lines"))
+def unreadable_sources(classified: DataFrame, source: Column) -> DataFrame:
+    """Archives and members that could not be read to their end: source, and how many of its
+    lines were read before (``lines_read``, the header included if there was one)."""
+    return classified.where(F.col("status") == "unreadable").select(source.alias("source"), (F.col("line_no") - 1).alias("lines_read"))

@@ -65,10 +65,11 @@ def _count_cells(text: Column) -> Column:
     return F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit(""))) + 1
 
 
-def _header_positions(lines: DataFrame, key_cols: list[str], columns: list[str]) -> DataFrame:
-    header = lines.where(F.col("line_no") == 1).select(*key_cols, split_cells(strip_line_end(F.col("line"))).alias("_names"))
-    return header.select(
-        *key_cols,
+def _header_positions(headers: DataFrame, kept: list[str], columns: list[str]) -> DataFrame:
+    """``kept``, the number of cells in ``header`` and the place of every column there."""
+    named = headers.select(*kept, split_cells(strip_line_end(F.col("header"))).alias("_names"))
+    return named.select(
+        *kept,
         F.size("_names").alias("_ncells"),
         *[F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns],
     )
@@ -86,17 +87,32 @@ def classify_lines(
     (blank / loaded / rejected), ``reason`` (unreadable / cell_count / bad_value, null unless rejected)
     and one column per name in ``columns`` (doubles; the label as bigint).
     """
-    text = strip_line_end(F.col("line"))
-    data = lines.where(F.col("line_no") > 1).select(*key_cols, "line_no", text.alias("text"))
-    header = _header_positions(lines, key_cols, columns)
-    j = data.join(header, key_cols, "left")
+    headers = lines.where(F.col("line_no") == 1).select(*key_cols, F.col("line").alias("header"))
+    data = lines.where(F.col("line_no") > 1).select(*key_cols, "line_no", "line")
+    return _classified(data.join(_header_positions(headers, key_cols, columns), key_cols, "left"), key_cols, columns, label)
+
+
+def classify_runs(
+    runs: DataFrame, key_cols: list[str], columns: list[str] = FEED_COLUMNS, label: str = "Class"
+) -> DataFrame:
+    """As :func:`classify_lines`, for lines that come in runs: the number of the ``first_line``,
+    the ``header`` of their file and an array of ``lines``. Nothing is joined or shuffled."""
+    headed = _header_positions(runs, [*key_cols, "first_line", "lines"], columns)
+    rest = [c for c in headed.columns if c not in ("first_line", "lines")]
+    lines = headed.select(*rest, "first_line", F.posexplode_outer("lines").alias("_at", "line"))
+    lines = lines.withColumn("line_no", F.col("first_line") + F.coalesce("_at", F.lit(0)))
+    return _classified(lines.where(F.col("line_no") > 1), key_cols, columns, label)
+
+
+def _classified(lines: DataFrame, key_cols: list[str], columns: list[str], label: str) -> DataFrame:
+    """Parse lines that know their header's positions."""
     # The value rule is one anchored regex over the line. A line that passes has no comma
     # inside quotes, so a plain split gives exactly its cells; only failing lines need the
     # quote-aware split, to tell a wrong cell count from a bad value. No higher-order
     # function is used, so the whole parse stays in generated code.
     values_ok = F.col("text").rlike(VALUES_LINE_PATTERN)
     plain = F.split(F.col("text"), ",", -1)
-    staged = j.select(
+    staged = lines.withColumn("text", strip_line_end(F.col("line"))).select(
         *key_cols,
         "line_no",
         "text",

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.schema import FEED_COLUMNS
 from cardlens.sources import archives as zips
-from cardlens.sources.csv_text import classify_lines
+from cardlens.sources.csv_text import classify_lines, loaded_rows, rejected_lines
 
 # The columns Spark's binaryFile source produces.
 BINARY_FILE_SCHEMA = T.StructType(
@@ -44,17 +44,16 @@ CSV_LINES_SCHEMA = T.StructType(
 )
 
 
-def _batch_writer(key_cols: list[str], source, table_dir: str, quarantine_dir: str, columns: list[str]):
+def _batch_writer(classify, key_cols: list[str], source, table_dir: str, quarantine_dir: str, columns: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Two outputs from one batch: classify once, keep it for both writes, then release.
-        classified = classify_lines(batch, key_cols, columns).persist(StorageLevel.MEMORY_AND_DISK)
+        # Several outputs from one batch: classify once, keep it for all writes, then release.
+        classified = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        outputs = {table_dir: loaded_rows(classified, key_cols, columns), quarantine_dir: rejected_lines(classified, source)}
+        if "member" in key_cols:
+            outputs[f"{quarantine_dir.rstrip('/')}_unreadable"] = zips.unreadable_sources(classified, source)
         try:
-            loaded = classified.where(F.col("status") == "loaded").select(*key_cols, "line_no", *columns)
-            rejected = classified.where(F.col("status") == "rejected").select(
-                source.alias("source"), "line_no", F.col("text").alias("line"), "reason"
-            )
-            loaded.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
-            rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+            for folder, rows in outputs.items():
+                rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
         finally:
             classified.unpersist()
 
@@ -77,7 +76,10 @@ def inbox_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(landing_dir)
     writer = lines.writeStream.foreachBatch(
-        _batch_writer(["file_name"], F.col("file_name"), table_dir, quarantine_dir, columns)
+        _batch_writer(
+            lambda batch: classify_lines(batch, ["file_name"], columns),
+            ["file_name"], F.col("file_name"), table_dir, quarantine_dir, columns,
+        )
     ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -111,12 +113,14 @@ def archive_stream(
     available_now: bool = True,
     columns: list[str] = FEED_COLUMNS,
 ) -> StreamingQuery:
-    """Start the archive ingest over a streaming DataFrame of (path, modified_at, content)."""
-    write_lines = _batch_writer(["path", "member"], zips.archive_source(), table_dir, quarantine_dir, columns)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_lines(zips.archive_lines(batch), batch_id)
+    """Start the archive ingest over a streaming DataFrame of (path, modified_at, content).
 
+    Archives and members that cannot be read to their end are listed beside the quarantine, in
+    ``<quarantine_dir>_unreadable``."""
+    write = _batch_writer(
+        lambda batch: zips.zip_classified(batch, columns),
+        ["path", "member"], zips.archive_source(), table_dir, quarantine_dir, columns,
+    )
     writer = archives.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

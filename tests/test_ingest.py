@@ -207,7 +207,7 @@ def test_ingest_load_and_verify(spark, scratch):
     s = res.summary.first()
     assert s["n_rows"] == n_inbox + n_zip and s["n_rejected"] == res.quarantine.count()
     assert s["first_feature"] == "V1" and s["last_feature"] == "V28" and s["n_features"] == 28
-    assert s["n_source_rows"] == ingest.source_line_total(lines, zips.archive_lines(archives))
+    assert s["n_source_rows"] == ingest.source_line_total(lines, zips.archive_runs(archives))
 
 
 def test_inbox_stream_with_restarts_equals_batch(spark, scratch):

@@ -50,8 +50,26 @@ def test_unreadable_archives_and_damaged_members_are_reported(spark):
     rows = [("good.zip", now, zipped([HEADER, ROW])), ("bad.zip", now, b"no archive"), ("torn.zip", now, zipped([HEADER, ROW], damage=True))]
     landed = spark.createDataFrame(rows, "path string, modified_at timestamp, content binary")
     assert {r["path"] for r in archives.zip_csv_ingest(landed).collect()} >= {"good.zip"}
-    rejects = ingest.quarantine(None, landed).collect()
-    assert {r["source"] for r in rejects if r["reason"] == "unreadable"} == {"bad.zip!", "torn.zip!data.csv"}
+    assert "bad.zip!" not in {r["source"] for r in ingest.quarantine(None, landed).collect()}
+    report = archives.unreadable_sources(archives.zip_classified(landed), archives.archive_source()).collect()
+    assert {r["source"] for r in report} == {"bad.zip!", "torn.zip!data.csv"}
+
+
+def test_members_of_one_archive_are_unpacked_once_and_by_several_tasks(spark):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+        for i in range(40):
+            z.writestr(f"{i}.csv", "\n".join([HEADER, *[ROW] * i]))
+    landed = spark.createDataFrame([("many.zip", bytearray(buffer.getvalue()))], "path string, content binary")
+    # Adaptive execution would join partitions as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        runs = archives.archive_runs(landed).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(int(r["member"][:-4]) for r in runs) == list(range(40))
+    assert all(len(r["lines"]) == int(r["member"][:-4]) + 1 for r in runs)
+    assert len({r["task"] for r in runs}) > 1
 
 
 def test_an_empty_load_keeps_the_table(spark, scratch):

@@ -40,7 +40,7 @@ def test_aggregates_are_partial_then_final(spark):
 def test_python_only_where_needed(spark):
     assert "MapInPandas" not in _plan(jobs.describe_numeric(spark, SMALL))
     assert "MapInPandas" not in _plan(jobs.csv_ingest(spark, SMALL))
-    assert "MapInPandas" in _plan(zip_csv_ingest(spark.read.parquet(f"{SMALL}/landed_archives.parquet")))
+    assert "MapInArrow" in _plan(zip_csv_ingest(spark.read.parquet(f"{SMALL}/landed_archives.parquet")))
 
 
 def test_global_quantile_compares_no_row_with_every_rank(spark):
