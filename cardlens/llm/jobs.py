@@ -6,7 +6,10 @@ Jobs keep working tables in a fresh folder under the session's shared folder.
 
 from __future__ import annotations
 
+import functools
+import logging
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,9 @@ from cardlens.llm import (
 )
 from cardlens.session import read_table, run_folder
 
-#: Set this environment variable to a secret; without it, pseudonyms can be undone by anyone.
+log = logging.getLogger(__name__)
+
+#: Set this environment variable to a secret to get the same pseudonyms in every run.
 PSEUDONYM_KEY = "CARDLENS_PSEUDONYM_KEY"
 
 #: Longest text, in tokens, that fits into a training sequence.
@@ -36,6 +41,17 @@ SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.5
 
 
+@functools.cache
+def _key_of_this_run() -> str:
+    log.warning("%s is not set: pseudonyms of this run will not match those of others", PSEUDONYM_KEY)
+    return secrets.token_hex(32)
+
+
+def pseudonym_key() -> str:
+    """The secret from the environment, or else a random one for this process."""
+    return os.environ.get(PSEUDONYM_KEY) or _key_of_this_run()
+
+
 def longest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth vector, exactly."""
     return exact_search.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
@@ -85,7 +101,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced."""
-    return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), os.environ.get(PSEUDONYM_KEY, ""))
+    return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), pseudonym_key())
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,8 +164,8 @@ def recurring(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
 def drop_boilerplate(docs: DataFrame, work_folder: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without the lines of recurring templates, and ``dropped_lines`` (int).
 
-    All columns are kept; only ``text`` changes. Null and empty texts stay as they are.
-    A document made of boilerplate alone keeps its text, so none is emptied. Repeated rows
+    All columns are kept (but an older ``dropped_lines``); only ``text`` changes. Null and
+    empty texts stay as they are. A document made of boilerplate alone keeps its text, so none is emptied. Repeated rows
     are treated alike. ``work_folder`` must be new and shared by the cluster; the parsed
     lines lie there, as hashes.
     """
@@ -182,7 +182,7 @@ def drop_boilerplate(docs: DataFrame, work_folder: str, min_documents: int = MIN
     filled = F.size(F.filter(parts, lambda line: F.trim(line) != ""))
     some = F.col("_found").isNotNull() & (F.size("_found") < filled)
     shorter = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
-    columns = [F.when(some, shorter).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    columns = [F.when(some, shorter).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "dropped_lines"]
     return (
         docs.withColumn("_document", _document_key())
         .join(found.withColumnRenamed("document", "_document"), "_document", "left")

@@ -3,12 +3,13 @@
 Documents longer than a sequence are cut; everything else stays whole. Groups of pieces are
 packed in parallel: a best-fit start, then a local search that moves documents between
 underfull sequences or exchanges one for one and two for one. Each step raises the sum of
-squared fills, so the emptiest sequences drain and vanish. Sequences that stay underfull
-are pooled over all groups and packed once more.
+squared fills, so the emptiest sequences drain and vanish. Sequences that are not full are
+then dealt out anew, whole, and the search goes on among them.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import zlib
 from collections.abc import Iterator
@@ -26,9 +27,6 @@ from cardlens.llm.bpe import BLOCK_WORDS, default_vocabulary, encoder, words
 #: packs a little tighter; it bounds a task's memory (about 100 bytes a piece).
 GROUP_PIECES = 30_000
 
-#: Rounds of local search over all underfull sequences of a group.
-PASSES = 4
-
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_COLUMNS = PIECE_COLUMNS + ", sequence_id long, offset long"
 
@@ -85,54 +83,107 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+class OpenSequences:
+    """Underfull sequences by their free room and by the lengths that they hold, so that a
+    partner for an exchange is found without looking at every document."""
+
+    def __init__(self):
+        self.rooms = 0  # bit r is set while some sequence has room for exactly r more
+        self.at: dict[int, dict[int, None]] = {}  # room: its sequences, oldest first
+        self.sizes: dict[int, int] = {}  # room: a bit for every length held there
+        self.holders: dict[tuple[int, int], dict[int, None]] = {}  # (room, length): sequences
+
+    def add(self, b: int, room: int, lengths: set[int]) -> None:
+        self.rooms |= 1 << room
+        self.at.setdefault(room, {})[b] = None
+        for length in lengths:
+            self.holders.setdefault((room, length), {})[b] = None
+            self.sizes[room] = self.sizes.get(room, 0) | 1 << length
+
+    def remove(self, b: int, room: int, lengths: set[int]) -> None:
+        del self.at[room][b]
+        if not self.at[room]:
+            self.rooms &= ~(1 << room)
+        for length in lengths:
+            holders = self.holders[room, length]
+            del holders[b]
+            if not holders:
+                self.sizes[room] &= ~(1 << length)
+
+    def tightest(self, size: int) -> int | None:
+        """The fullest sequence with room for ``size`` more."""
+        fits = self.rooms >> size
+        return next(iter(self.at[size + (fits & -fits).bit_length() - 1])) if fits else None
+
+    def exchange(self, size: int, more_than: int) -> tuple[int, int, int] | None:
+        """(gain, sequence, length taken back) of the exchange that adds most to a sequence
+        when it gets ``size``, if that is ``more_than`` the best so far."""
+        best, rooms = None, self.rooms
+        while (room := rooms.bit_length() - 1) > more_than:
+            low = max(size - room, 1)
+            held = self.sizes[room] >> low & ((1 << max(size - low, 0)) - 1)
+            if held:
+                length = low + (held & -held).bit_length() - 1
+                if size - length > more_than:
+                    more_than = size - length
+                    best = more_than, next(iter(self.holders[room, length])), length
+            rooms ^= 1 << room
+        return best
+
+
 def drain(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Empty underfull bins by moves and exchanges, until the count cannot fall or no step
     raises the sum of squared fills."""
-    least = math.ceil(int(lengths.sum()) / capacity)
-    fill = {b: int(lengths[items].sum()) for b, items in enumerate(bins)}
-    for _ in range(PASSES):  # a step can open room for a bin that was given up before
-        underfull = sorted((b for b in fill if fill[b] < capacity), key=fill.get)
+    size = lengths.tolist()
+    # No two items of over half a bin share one.
+    least = max(math.ceil(sum(size) / capacity), sum(2 * x > capacity for x in size))
+    fill = {b: sum(size[i] for i in items) for b, items in enumerate(bins)}
+    held = lambda b: {size[i] for i in bins[b]}
+    changed = True
+    while changed and len(fill) > least:  # a step can open room for a bin that was given up before
         changed = False
-        while len(fill) > least and len(underfull) > 1:
-            source, others = underfull[0], underfull[1:]
-            held = np.concatenate([bins[b] for b in others]).astype(int)
-            sizes = [len(bins[b]) for b in others]
-            room = np.array([capacity - fill[b] for b in others])
-            step = _step(bins[source], lengths, others, room, held, np.repeat(others, sizes), np.repeat(room, sizes))
-            if step is None:
-                underfull.pop(0)  # nothing of this bin fits elsewhere; try the next emptiest
-                continue
-            target, out, back = step
-            bins[source] = [i for i in bins[source] if i not in out] + back
-            bins[target] = [i for i in bins[target] if i not in back] + out
-            changed = True
-            for b in (source, target):
-                fill[b] = int(lengths[bins[b]].sum())
+        targets = OpenSequences()
+        queue = [(f, b) for b, f in fill.items() if f < capacity]
+        for f, b in queue:
+            targets.add(b, capacity - f, held(b))
+        heapq.heapify(queue)
+        while queue and len(fill) > least:
+            f, source = heapq.heappop(queue)
+            if fill.get(source) != f:
+                continue  # it has changed since, and stands in the queue again
+            targets.remove(source, capacity - f, held(source))
+            while bins[source] and (step := _step(bins[source], size, targets)):
+                target, out, back = step
+                targets.remove(target, capacity - fill[target], held(target))
+                taken = [next(i for i in bins[target] if size[i] == length) for length in back]
+                bins[source] = [i for i in bins[source] if i not in out] + taken
+                bins[target] = [i for i in bins[target] if i not in taken] + out
+                gain = sum(size[i] for i in out) - sum(back)
+                fill[source] -= gain
+                fill[target] += gain
+                if fill[target] < capacity:
+                    targets.add(target, capacity - fill[target], held(target))
+                    heapq.heappush(queue, (fill[target], target))
+                changed = True
             if not bins[source]:
                 del fill[source]
-            underfull = sorted((b for b in underfull if fill.get(b, capacity) < capacity), key=fill.get)
-        if not changed:
-            break
     return [items for items in bins if items]
 
 
-def _step(source, lengths, others, room, held, where, held_room):
-    """The best step from ``source`` into a fuller bin: (bin, items given, items taken)."""
-    sizes = lengths[source]
-    for i in np.argsort(-sizes):  # move one document
-        fits = np.where(room >= sizes[i], room, np.iinfo(np.int64).max)
-        if fits.min() < np.iinfo(np.int64).max:
-            return int(others[int(fits.argmin())]), [source[i]], []
-    given = [([source[i]], int(sizes[i])) for i in range(len(source))]
-    given += [([source[i], source[j]], int(sizes[i] + sizes[j])) for i in range(min(len(source), 12)) for j in range(i)]
-    best = None
-    for out, size in given:  # one for one, two for one
-        gain = size - lengths[held]
-        gain = np.where((gain > 0) & (gain <= held_room), gain, 0)
-        at = int(gain.argmax())
-        if gain[at] > (best[0] if best else 0):
-            best = (int(gain[at]), int(where[at]), out, [int(held[at])])
-    return best[1:] if best else None
+def _step(source: list[int], size: list[int], targets: OpenSequences) -> tuple[int, list[int], list[int]] | None:
+    """The best step from ``source`` into a fuller bin: (bin, items given, lengths taken)."""
+    for i in sorted(source, key=size.__getitem__, reverse=True):  # move one document
+        if (target := targets.tightest(size[i])) is not None:
+            return target, [i], []
+    given = {size[i]: [i] for i in source}  # one for one, two for one
+    for n, i in enumerate(source):
+        for j in source[:n]:
+            given.setdefault(size[i] + size[j], [i, j])
+    gain, best = 0, None
+    for total, out in given.items():
+        if found := targets.exchange(total, gain):
+            gain, best = found[0], (found[1], out, [found[2]])
+    return best
 
 
 def pack(cut: DataFrame, capacity: int = 1024, work_folder: str | None = None) -> DataFrame:
@@ -149,12 +200,15 @@ def pack(cut: DataFrame, capacity: int = 1024, work_folder: str | None = None) -
         df.write.parquet(f"{work_folder}/{name}")
         return df.sparkSession.read.parquet(f"{work_folder}/{name}")
 
+    columns = PACKED_COLUMNS + ", fill long"
+
     def packed(df: DataFrame, turn: int) -> DataFrame:
         groups = math.ceil(df.count() / GROUP_PIECES) or 1
 
         def one_group(rows: pd.DataFrame) -> pd.DataFrame:
             lengths = rows["length"].to_numpy()
-            bins = drain(best_fit(lengths, capacity), lengths, capacity)
+            start = list(rows.groupby("sequence_id").indices.values()) if turn else best_fit(lengths, capacity)
+            bins = drain([list(b) for b in start], lengths, capacity)
             order = np.concatenate(bins).astype(int)
             out = rows.iloc[order].copy()
             number = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
@@ -162,13 +216,13 @@ def pack(cut: DataFrame, capacity: int = 1024, work_folder: str | None = None) -
             ends = out["length"].cumsum() - out["length"]
             out["offset"] = ends - ends.groupby(out["sequence_id"]).transform("first")
             out["fill"] = out["length"].groupby(out["sequence_id"]).transform("sum")
-            return out.drop(columns="part")
+            return out[[c.split()[0] for c in columns.split(", ")]]
 
-        names = [c.split()[0] for c in PIECE_COLUMNS.split(", ")]
-        part = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)).cast("int")
-        return df.select(*names, part.alias("part")).groupBy("part").applyInPandas(one_group, PACKED_COLUMNS + ", fill long")
+        key = ["sequence_id"] if turn else ["doc_id", "piece"]
+        part = F.pmod(F.xxhash64(*key, F.lit(turn)), F.lit(groups)).cast("int")
+        names = [c.split()[0] for c in PIECE_COLUMNS.split(", ")] + key[:turn]
+        return df.select(*names, part.alias("part")).groupBy("part").applyInPandas(one_group, columns)
 
     first = kept(packed(kept(cut, "pieces"), 0), "packed")
-    # A sequence filled to nine tenths has little left to give.
-    loose = F.col("fill") < 0.9 * capacity
-    return first.filter(~loose).unionByName(packed(first.filter(loose), 1)).drop("fill")
+    full = F.col("fill") == capacity
+    return first.filter(full).unionByName(packed(first.filter(~full), 1)).drop("fill")

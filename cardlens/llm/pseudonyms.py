@@ -22,9 +22,16 @@ DATE = r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)"
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 BANK_ACCOUNT = r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!-?\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
+#: Phone numbers have a country code, an area code in brackets or after a zero, or groups of
+#: 3, 3 and 4 digits; other grouped digits are quantities.
+PHONE = (
+    r"(?<![\w+.-])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?|\(\d{2,5}\) ?|0\d{2,4}[ /-])\d{2,4}(?:[ -]?\d{2,4}){1,3})(?!\w)"
+)
+#: A long value with a digit, after the word that says what it is.
+SECRET = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\x22\x27]?\s{0,3}[=:]\s{0,3}[\x22\x27]?(?=[A-Za-z_+/-]{0,64}\d)[\w+/-]{20,}+"
 ACCESS_KEY = r"(?<!\w)(?:A[KS]IA[A-Z0-9]{16}|(?:sk|pk|ghp|gho|xoxb|xoxp)[-_][\w-]{16,128})(?!\w)"
-ANY = "|".join((EMAIL, IP_ADDRESS, DATE, SOCIAL_SECURITY, BANK_ACCOUNT, CARD, PHONE, ACCESS_KEY))
+ANY = "|".join((EMAIL, IP_ADDRESS, DATE, SOCIAL_SECURITY, BANK_ACCOUNT, CARD, PHONE, SECRET, ACCESS_KEY))
 
 #: Dates are permuted within 200 times 365 days from this one.
 FIRST_DATE = "1900-01-01"
@@ -99,6 +106,18 @@ def _refilled(shape: Column, characters: Column) -> Column:
     )
 
 
+def _remainder(account: Column) -> Column:
+    """An account number's remainder by 97, its first four characters last and letters read
+    as 10 to 35. It is 1 if the check digits are right."""
+    characters = F.split(F.concat(F.substr(account, F.lit(5)), F.substr(account, F.lit(1), F.lit(4))), "")
+
+    def read_on(rest, char):
+        code = F.ascii(char)
+        return F.when(char == "", rest).when(code < 65, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
+
+    return F.aggregate(characters, F.lit(0), read_on)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value, or the value itself if it is not valid."""
     compact = F.regexp_replace(value, "[^A-Za-z0-9]", "")
@@ -108,6 +127,11 @@ def pseudonym(value: Column, key: str) -> Column:
         body = permuted_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
         return _once(body, lambda b: F.concat(b, F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(b, d.cast("string"))))[0].cast("string")))
 
+    def account(old):
+        country = F.substr(old, F.lit(1), F.lit(2))
+        other = permuted_text(F.substr(old, F.lit(5)), key)
+        return _once(other, lambda o: F.concat(country, F.lpad((98 - _remainder(F.concat(country, F.lit("00"), o))).cast("string"), 2, "0"), o))
+
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))
     address = _once(octets, lambda o: ((o[0] * 256 + o[1]) * 256 + o[2]) * 256 + o[3])
     address = _once(permuted_number(address, 65536, 65536, key), lambda n: F.concat_ws(".", *(F.floor(n / 256**i).cast("long") % 256 for i in (3, 2, 1, 0))))
@@ -121,7 +145,9 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_a(DATE), F.when(days.between(0, 365 * 200 - 1), other_day).otherwise(value))
         .when(is_a(CARD) & F.call_function("luhn_check", compact), _refilled(value, card(compact)))
         .when(is_a(ACCESS_KEY), F.concat(F.substr(value, F.lit(1), F.lit(4)), permuted_text(F.substr(value, F.lit(5), F.length(value)), key)))
-        .when(is_a(BANK_ACCOUNT) | is_a(SOCIAL_SECURITY), _refilled(value, permuted_text(compact, key)))
+        .when(is_a(SECRET), F.concat(F.regexp_replace(value, r"[\w+/-]+$", ""), permuted_text(F.regexp_extract(value, r"[\w+/-]+$", 0), key)))
+        .when(is_a(BANK_ACCOUNT), F.when(F.length(compact).between(15, 34) & (_remainder(compact) == 1), _refilled(value, account(compact))).otherwise(value))
+        .when(is_a(SOCIAL_SECURITY), _refilled(value, permuted_text(compact, key)))
         .when(is_a(PHONE) & n_digits.between(9, 15), _refilled(value, permuted_text(compact, key)))
         .otherwise(value)
     )
@@ -130,10 +156,12 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and ``replaced_values`` (int).
 
-    All columns are kept; only ``text`` changes. Null and empty texts stay as they are and
+    All columns are kept (but an older ``replaced_values``); only ``text`` changes. Null and empty texts stay as they are and
     count 0. ``key`` is a secret: whoever has it can undo the mapping, and it stands in the
-    query plan, so keep plans and event logs as safe as the key.
+    query plan, so keep plans and event logs as safe as the key. It must not be empty.
     """
+    if not key:
+        raise ValueError("the key of the pseudonyms is empty")
 
     def replaced(found):
         return F.transform(found, lambda value: pseudonym(value, key))
@@ -142,8 +170,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     found = F.when(text.rlike("[0-9@]|[ps]k[-_]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     # One pass finds the values; most texts have none and are passed through.
     both = _once(found, lambda f: F.when(F.size(f) > 0, F.struct(f.alias("old"), replaced(f).alias("new"))))
-    marked = docs.withColumn("_values", both)
-    whole = F.array_join(F.zip_with(F.split(text, ANY), F.col("_values.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with("_values.old", "_values.new", lambda a, b: a != b), lambda x: x))
-    columns = [F.when(F.col("_values").isNotNull(), whole).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return marked.select(*columns, F.when(F.col("_values").isNotNull(), changed).otherwise(0).alias("replaced_values"))
+    marked = docs.select(F.struct("*").alias("row"), both.alias("values"))
+    text, some = F.col("row.text"), F.col("values").isNotNull()
+    whole = F.array_join(F.zip_with(F.split(text, ANY), F.col("values.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = F.size(F.filter(F.zip_with("values.old", "values.new", lambda a, b: a != b), lambda x: x))
+    kept = [c for c in docs.columns if c != "replaced_values"]
+    columns = [F.when(some, whole).otherwise(text).alias("text") if c == "text" else F.col("row")[c].alias(c) for c in kept]
+    return marked.select(*columns, F.when(some, changed).otherwise(0).alias("replaced_values"))

@@ -5,6 +5,7 @@ All texts and the personal data in them are made up for the tests.
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -71,6 +72,17 @@ def test_local_search_empties_a_bin_that_best_fit_leaves():
     assert len(bins) == 3 and sorted(i for b in bins for i in b) == list(range(9))
 
 
+@pytest.mark.parametrize("low, high", [(520, 700), (200, 700), (1, 1024)])
+def test_local_search_is_fast_and_never_adds_bins(low, high):
+    lengths = np.random.default_rng(low).integers(low, high, 30_000)
+    start = packing.best_fit(lengths, 1024)
+    began = time.process_time()
+    bins = packing.drain([list(b) for b in start], lengths, 1024)
+    assert time.process_time() - began < 60
+    assert len(bins) <= len(start) and max(lengths[b].sum() for b in bins) <= 1024
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
+
+
 def shingles(text, width):
     words = (text or "").encode().lower().split()
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
@@ -187,6 +199,29 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert [rows[i]["replaced_values"] for i in range(7)] == [2, 2, 2, 0, 0, 0, 0]
 
 
+def test_only_valid_values_get_pseudonyms(spark):
+    # Made-up numbers and secrets; the account is the usual example with right check digits.
+    account, secret = "DE89 3704 0044 0532 0130 00", "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"
+    texts = [
+        "stock AB12 CDEF GHIJ, 12 345 678 901 pieces, DE88 3704 0044 0532 0130 00, token = get_the_token_from_somewhere",
+        f"to {account}",
+        f'token = "{secret}"',
+        "+1 (826) 555-4081 190.137.10.20",
+        "030 1234 5678",
+    ]
+    out = pseudonyms.pseudonymise(documents(spark, texts).withColumn("values", F.lit(1)), "key")
+    rows = {r["doc_id"]: r["text"] for r in out.collect()}
+    assert rows[0] == texts[0]
+    new = rows[1][3:].replace(" ", "")
+    assert rows[1][:5] == "to DE" and new != account.replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in new[4:] + new[:4])) % 97 == 1
+    assert rows[2].startswith('token = "') and rows[2].endswith('"') and len(rows[2]) == len(texts[2]) and secret not in rows[2]
+    assert "555-4081" not in rows[3] and "190.137.10.20" not in rows[3] and rows[4] != texts[4]
+    assert pseudonyms.pseudonymise(out, "key").columns == out.columns
+    with pytest.raises(ValueError, match="empty"):
+        pseudonyms.pseudonymise(out, "")
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(35).select(pseudonyms.permuted_number(F.col("id"), 5, 7, "k"))
     assert {r[0] for r in numbers.collect()} == set(range(35))
