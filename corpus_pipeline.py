@@ -7,8 +7,6 @@ rows and extra columns pass through as the operators' docstrings say.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return _same_columns(pseudonyms.pseudonymise(docs, os.environ.get(jobs.PSEUDONYM_KEY, "")), docs)
+    return _same_columns(pseudonyms.pseudonymise(docs, jobs.pseudonym_key()), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
