@@ -1,16 +1,22 @@
 """Find the licence of every file: its own notice, or that of the nearest directory above.
 
-Notice lines are compared with known notices by the cosine of sparse TF-IDF vectors. Licence
-files (LICENSE, COPYING and the like) then cover all files below their directory that have no
-notice of their own. Everything is a DataFrame expression; texts are read once and stay put.
+Whole licence files, comment headers and single notices are compared with full licence texts and
+usual notices by the cosine of sparse TF-IDF vectors. Licence files (LICENSE, COPYING and the
+like) then cover all files below their directory that have no notice of their own. Everything is
+a DataFrame expression; texts are read once and stay put.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+#: Full licence texts, one file for each SPDX id.
+TEXTS = Path(__file__).with_name("license_texts")
+
 #: Usual wordings of licence notices, by SPDX id where there is one.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -29,8 +35,14 @@ NOTICES = [
     ("all-rights-reserved", "All rights reserved"),
 ]
 
-#: A line without any of these words is no notice.
-MENTION = r"(?i)licen[cs]e|rights reserved|hereby granted|copyright"
+#: What counts only where nothing in the file names a licence.
+NO_LICENSE = "all-rights-reserved"
+
+#: A line without any of these words is no notice. Line ends and comment marks may part them.
+MENTION = r"(?i)licen[cs]e|rights[^\p{L}\p{N}]+reserved|hereby[^\p{L}\p{N}]+granted|copyright"
+
+#: The lines at the top of a file that look like this are its header.
+COMMENT_LINE = r"^\s*(?:#|//|/?\*|--|;|%|<!--)"
 
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([._-].*)?$"
 
@@ -38,27 +50,43 @@ LEAST_COSINE = 0.6
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(NOTICES, "license string, notice string")
+    """Full licence texts and usual notices: ``license`` and ``notice``."""
+    texts = [(file.stem, file.read_text("utf-8")) for file in sorted(TEXTS.glob("*.txt"))]
+    return spark.createDataFrame(texts + NOTICES, "license string, notice string")
 
 
 def _terms(text):
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _passages(path: Column, text: Column) -> Column:
+    """What may state a file's licence. The whole text of a licence file and the comment header
+    come first (``level`` 0), before single lines and pairs of lines (1)."""
+    lines = F.split(text, "\n")
+    end = F.array_position(F.transform(lines, lambda line: line.rlike(COMMENT_LINE)), F.lit(False))
+    header = F.array_join(F.when(end > 0, F.slice(lines, F.lit(1), end - 1)).otherwise(lines), "\n")
+    whole = F.when(F.substring_index(path, "/", -1).rlike(LICENSE_FILE), text)
+    # A notice may be wrapped, so each line is read with the next one, too.
+    pairs = F.transform(lines, lambda line, i: F.concat_ws("\n", line, F.get(lines, i + 1)))
+    level = lambda n: lambda passage: F.struct(F.lit(n).alias("level"), passage.alias("passage"))
+    all_passages = F.concat(F.transform(F.array(whole, header), level(0)), F.transform(F.array_union(lines, pairs), level(1)))
+    return F.filter(all_passages, lambda x: x["passage"].rlike(MENTION))
+
+
 def own_licenses(files: DataFrame, known: DataFrame) -> DataFrame:
-    """``path``, ``license`` and ``cosine`` of every file with a notice: its best match, ties
-    to the smaller name. ``known`` has few rows: it is sent to every task."""
+    """``path``, ``license``, ``level`` and ``cosine`` of every file with a notice: its best match,
+    ties to the smaller name. ``known`` has few rows: it is sent to every task."""
     lines = (
         files.filter(F.col("path").isNotNull() & F.col("text").rlike(MENTION))
-        .select("path", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-        .filter(F.col("line").rlike(MENTION))
-        .select("path", _terms(F.col("line")).alias("terms"))
+        .select("path", F.inline(_passages(F.col("path"), F.col("text"))))
+        .select("path", "level", _terms(F.col("passage")).alias("terms"))
         .withColumn("line", F.xxhash64("terms"))
+        .checkpoint()
     )
-    # Notices repeat word for word in many files, so each distinct line is compared once.
+    # Notices repeat word for word in many files, so each distinct passage is compared once.
     distinct = lines.groupBy("line").agg(F.first("terms").alias("terms"), F.count("*").alias("n"))
     counted = distinct.select("line", "n", F.explode("terms").alias("term")).groupBy("line", "term").agg(F.count("*").alias("tf"), F.first("n").alias("n"))
-    # A term's weight falls with the number of notice lines that have it; one that no known
+    # A term's weight falls with the number of passages that have it; one that no known
     # notice has still adds to the length of a line's vector.
     frequency = counted.groupBy("term").agg(F.sum("n").alias("df"))
     total = distinct.agg(F.sum("n").alias("total"))
@@ -84,12 +112,13 @@ def own_licenses(files: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("line")
         .agg(F.min(F.struct((-F.col("cosine")).alias("rank"), "license")).alias("best"))
     )
+    level = F.when(F.col("best.license") == NO_LICENSE, 2).otherwise(F.col("level"))
     return (
-        lines.select("path", "line")
+        lines.select("path", "level", "line")
         .join(match, "line")
         .groupBy("path")
-        .agg(F.min("best").alias("best"))
-        .select("path", F.col("best.license").alias("license"), (-F.col("best.rank")).alias("cosine"))
+        .agg(F.min(F.struct(level.alias("level"), "best.rank", "best.license")).alias("best"))
+        .select("path", "best.license", "best.level", (-F.col("best.rank")).alias("cosine"))
     )
 
 
@@ -98,8 +127,10 @@ def scan(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     ``found_in`` is the path whose notice counts: the file's own, else a licence file in the
     nearest directory above that has one. Files without either, and rows with a null path,
-    have nulls; a null text has no notice. Of several licence files in one directory the
-    closest match counts, ties to the smaller name. Repeated rows stay repeated.
+    have nulls; a null text has no notice. A licence file or header that matches as a whole
+    counts before single lines, and "all rights reserved" only where no licence is named. Of
+    several licence files in one directory the closest match counts, ties to the smaller name.
+    Repeated rows stay repeated.
     """
     own = own_licenses(files, known if known is not None else notices(files.sparkSession)).checkpoint()
     folder = F.regexp_replace("path", "/?[^/]*$", "")
@@ -107,7 +138,7 @@ def scan(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
     by_folder = (
         own.filter(name.rlike(LICENSE_FILE))
         .groupBy(folder.alias("above"))
-        .agg(F.min(F.struct((-F.col("cosine")).alias("rank"), "license", "path")).alias("theirs"))
+        .agg(F.min(F.struct("level", (-F.col("cosine")).alias("rank"), "license", "path")).alias("theirs"))
     )
     # Directories, not files, look for their ancestors: far fewer rows.
     folders = files.filter(F.col("path").isNotNull()).select(folder.alias("_folder")).distinct()
@@ -119,8 +150,10 @@ def scan(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
         .groupBy("_folder")
         .agg(F.max_by("theirs", "depth").alias("_theirs"))
     )
-    mine = own.select(F.col("path").alias("_path"), F.struct((-F.col("cosine")).alias("rank"), "license", "path").alias("_mine"))
+    mine = own.select(F.col("path").alias("_path"), F.struct("level", (-F.col("cosine")).alias("rank"), "license", "path").alias("_mine"))
     rest = [c for c in files.columns if c not in ("text", "license", "cosine", "found_in")]
-    joined = files.select(*(F.col(f"`{c}`") for c in rest), folder.alias("_folder")).join(mine, F.col("path") == F.col("_path"), "left").join(inherited, "_folder", "left")
+    rows = files.select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("_row"), folder.alias("_folder"))
+    joined = rows.join(mine, F.col("_row.path") == F.col("_path"), "left").join(inherited, "_folder", "left")
     best = F.coalesce("_mine", "_theirs")
-    return joined.select(*(F.col(f"`{c}`") for c in rest), best["license"].alias("license"), (-best["rank"]).alias("cosine"), best["path"].alias("found_in"))
+    columns = [F.col("_row")[c].alias(c) for c in rest]
+    return joined.select(*columns, best["license"].alias("license"), (-best["rank"]).alias("cosine"), best["path"].alias("found_in"))

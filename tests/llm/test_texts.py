@@ -287,6 +287,21 @@ def test_licences_are_found_and_inherited(spark):
                      "z/no.txt": (None, None), None: (None, None), "top.txt": (None, None)}
 
 
+def test_whole_licence_texts_and_wrapped_notices_are_found(spark):
+    full = {name: (licenses.TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0")}
+    owner = "Copyright (c) 2020, A Made-up Person\nAll rights reserved.\n\n"
+    files = [(f"{name}/LICENSE", owner + " ".join(text.split())) for name, text in full.items()]
+    files += [(f"{name}/src/code.py", "x = 1") for name in full]
+    header = "".join(f"# {line}\n" for line in (owner + full["BSD-3-Clause"]).split("\n"))
+    files += [("MIT/bsd.py", header + "x = 1"), ("MIT/wrapped.py", "# Copyright A. All rights reserved.\nx = 1\n# Licensed under the Apache\n# License, Version 2.0\ny = 2")]
+    df = spark.createDataFrame([(*f, 1) for f in files], "path string, text string, _folder int")
+    scanned = licenses.scan(df)
+    found = {r["path"]: r["license"] for r in scanned.collect()}
+    expected = {f"{name}/{file}": name for name in full for file in ("LICENSE", "src/code.py")}
+    assert found == expected | {"MIT/bsd.py": "BSD-3-Clause", "MIT/wrapped.py": "Apache-2.0"}
+    assert licenses.scan(scanned.withColumn("text", F.lit("x"))).columns == scanned.columns
+
+
 def test_empty_tables_stay_empty(spark, scratch):
     none = documents(spark, ["x"]).limit(0)
     assert bpe.decode(bpe.encode(none, f"{scratch}/a")).count() == 0
