@@ -76,23 +76,31 @@ def _passages(path: Column, text: Column) -> Column:
 def own_licenses(files: DataFrame, known: DataFrame) -> DataFrame:
     """``path``, ``license``, ``level`` and ``cosine`` of every file with a notice: its best match,
     ties to the smaller name. ``known`` has few rows: it is sent to every task."""
-    lines = (
+    # Words that no known notice has are only counted, so a long text stays a few hundred rows.
+    # The empty word, put before each passage, counts the passages themselves.
+    vocabulary = known.select(F.explode(F.concat(F.array(F.lit("")), _terms(F.col("notice")))).alias("word")).distinct()
+    counts = (
         files.filter(F.col("path").isNotNull() & F.col("text").rlike(MENTION))
-        .select("path", F.inline(_passages(F.col("path"), F.col("text"))))
+        .select("path", F.inline(F.array_distinct(_passages(F.col("path"), F.col("text")))))
         .select("path", "level", _terms(F.col("passage")).alias("terms"))
-        .withColumn("line", F.xxhash64("terms"))
+        .select("path", "level", F.xxhash64("terms").alias("line"), F.explode(F.concat(F.array(F.lit("")), "terms")).alias("word"))
+        .join(F.broadcast(vocabulary.withColumn("term", F.col("word"))), "word", "left")
+        .groupBy("path", "level", "line", "term")
+        .count()
         .checkpoint()
     )
     # Notices repeat word for word in many files, so each distinct passage is compared once.
-    distinct = lines.groupBy("line").agg(F.first("terms").alias("terms"), F.count("*").alias("n"))
-    counted = distinct.select("line", "n", F.explode("terms").alias("term")).groupBy("line", "term").agg(F.count("*").alias("tf"), F.first("n").alias("n"))
-    # A term's weight falls with the number of passages that have it; one that no known
-    # notice has still adds to the length of a line's vector.
-    frequency = counted.groupBy("term").agg(F.sum("n").alias("df"))
-    total = distinct.agg(F.sum("n").alias("total"))
+    distinct = counts.groupBy("line", "term").agg(F.sum("count").alias("occurrences"))
+    copies = distinct.filter("term = ''").select("line", F.col("occurrences").alias("n"))
+    counted = distinct.filter("term IS NULL OR term != ''").join(copies, "line").withColumn("tf", F.col("occurrences") / F.col("n"))
+    # A term's weight falls with the number of passages that have it; words that no known notice
+    # has weigh most, and each adds to the length of a passage's vector.
+    frequency = counted.groupBy("term").agg(F.sum("n").alias("df")).filter("term IS NOT NULL")
+    total = copies.agg(F.sum("n").alias("total"))
     idf = F.log((F.col("total") + 1) / (F.coalesce("df", F.lit(0)) + 1)) + 1
-    weighted = counted.join(frequency, "term").join(F.broadcast(total)).select("line", "term", (F.col("tf") * idf).alias("w"))
-    length = weighted.groupBy("line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    weighted = counted.join(F.broadcast(frequency), "term", "left").join(F.broadcast(total)).select("line", "term", "tf", (F.col("tf") * idf).alias("w"), idf.alias("idf"))
+    square = F.when(F.col("term").isNull(), F.col("tf") * F.col("idf") * F.col("idf")).otherwise(F.col("w") * F.col("w"))
+    length = weighted.groupBy("line").agg(F.sqrt(F.sum(square)).alias("length"))
     template = (
         known.select("license", "notice", F.explode(_terms(F.col("notice"))).alias("term"))
         .groupBy("license", "notice", "term")
@@ -114,7 +122,8 @@ def own_licenses(files: DataFrame, known: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("best.license") == NO_LICENSE, 2).otherwise(F.col("level"))
     return (
-        lines.select("path", "level", "line")
+        counts.filter("term = ''")
+        .select("path", "level", "line")
         .join(match, "line")
         .groupBy("path")
         .agg(F.min(F.struct(level.alias("level"), "best.rank", "best.license")).alias("best"))
