@@ -7,6 +7,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -84,6 +85,7 @@ def aligned_by_brute_force(texts):
 
 def test_alignment_equals_brute_force(spark, scratch, monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK_WORDS", 100)  # several blocks, whose pairs meet
+    monkeypatch.setattr(alignment, "ROW_WORDS", 30)  # and several rows in a block
     texts = ODD + prose(2, 80)
     ids = [None, 5, 5, *range(100, 97 + len(texts))]
     found = list(aligned_by_brute_force(texts))
@@ -104,6 +106,15 @@ def test_alignment_equals_brute_force(spark, scratch, monkeypatch):
     assert alignment.align(documents(spark, []), f"{scratch}/none").count() == 0
 
 
+def test_rows_of_a_block_stay_small():
+    texts = [text.split(" ") for text in prose(5, 3_000)]
+    block = pa.RecordBatch.from_arrays([pa.array(range(3_000), pa.int64()), pa.array(texts)], names=["doc_id", "words"])
+    *rows, last = alignment._aligned(block, alignment.aligner(*alignment.default_vocabularies()))
+    assert len(rows) > 1 and max(x.column(2).nbytes for x in rows) < 1_000_000
+    links = sum(len(x["links"][0].as_py()) // 4 for x in rows)
+    assert sum(len(x["texts"][0]) for x in rows) == 3_000 and sum(pair["n"] for pair in last["pairs"][0].as_py()) == links
+
+
 def hashed(*texts):
     return hashlib.sha256("".join(texts).encode()).hexdigest()
 
