@@ -59,7 +59,7 @@ def _templates(words: Column) -> Column:
     whole = F.xxhash64(n, words)
     halves = F.array(whole, F.xxhash64(n, F.lit("head"), head), F.xxhash64(n, F.slice(words, 1, LEADING_WORDS), F.lit("tail"), tail))
     # Nothing recurs in a line of variable fields alone, such as a row of numbers.
-    fixed = F.size(F.array_remove(words, "<*>")) > 0
+    fixed = F.exists(words, lambda w: w != "<*>")
     return F.when(fixed & (n >= HALVES_FROM), halves).when(fixed & (n >= MIN_WORDS), F.array(whole))
 
 
@@ -77,7 +77,8 @@ def _once(value: Column, use) -> Column:
 def _sketch(text: Column) -> Column:
     """The smallest hashes of the text's shingles of three words."""
     shingles = lambda words: F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
-    return F.slice(F.array_sort(F.array_distinct(_once(F.split(text, r"\s+"), shingles))), 1, SKETCH)
+    # ``sort_array`` compares plain numbers; ``array_sort`` would call a function for each pair.
+    return F.slice(F.sort_array(F.array_distinct(_once(F.split(text, r"\s+"), shingles))), 1, SKETCH)
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
@@ -107,12 +108,14 @@ def copy_groups(lines: DataFrame) -> DataFrame:
     probes = texts.select("copy", F.explode(F.slice("sketch", 1, PROBES)).alias("probe"))
     first = probes.groupBy("probe").agg(F.min("copy").alias("group"), F.count("*").alias("n")).filter("n > 1").drop("n")
     pairs = probes.join(first, "probe").filter(F.col("copy") != F.col("group")).select("copy", "group").distinct()
-    smallest = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, SKETCH)
-    shared = F.size(F.array_intersect(smallest, F.array_intersect("sketch", "other")))
+    smallest = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    common = F.array_intersect("sketch", "other")
+    shared = F.size(F.array_intersect(smallest, common))
     links = (
         pairs.join(texts, "copy")
         .join(texts.select(F.col("copy").alias("group"), F.col("sketch").alias("other")), "group")
-        .filter(shared >= SAME_TEXT * F.size(smallest))
+        # The first condition follows from the second and is cheaper; most pairs fail it.
+        .filter((F.size(common) >= SAME_TEXT * F.size("sketch")) & (shared >= SAME_TEXT * F.size(smallest)))
         .groupBy("copy")
         .agg(F.min("group").alias("group"))
     ).checkpoint()
@@ -136,25 +139,28 @@ def recurring(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
     saved = F.floor(F.greatest(F.col("words") - SHORT, F.lit(0)) / WORDS_PER_DOCUMENT)
     fewer = F.greatest(usual - saved, F.least(usual, F.lit(2).cast("long")))
     counted = lambda template, end, needed: F.struct(template.alias("template"), end.alias("end"), needed.alias("needed"))
-    whole = F.transform(F.slice("templates", 1, 1), lambda t: counted(t, none, fewer))
-    halves = F.zip_with(F.slice("templates", 2, 2), "ends", lambda t, e: counted(t, e, usual))
-    ends = F.transform("ends", lambda e: counted(none, e, usual))
-    some = lambda part: F.coalesce(part, F.array())
-    halves = F.when(F.size("templates") > 1, halves)
-    each = lines.select("copy", F.inline(F.concat(some(whole), some(halves), some(ends))))
+    template, end = (lambda i: F.get("templates", F.lit(i))), (lambda i: F.get("ends", F.lit(i)))
+    each = F.array(
+        F.when(F.size("templates") > 0, counted(template(0), none, fewer)),
+        *(F.when(F.size("templates") > 1, counted(template(i + 1), end(i), usual)) for i in range(2)),
+        *(F.when(F.size("ends") > 0, counted(none, end(i), usual)) for i in range(2)),
+    )
     key = ["template", "end", "needed"]
-    frequent = each.groupBy(*key).count().filter(F.col("count") >= F.col("needed")).select(F.xxhash64(*key).alias("key"))
-    places = each.withColumn("key", F.xxhash64(*key)).join(frequent, "key", "left_semi").distinct()
+    each = lines.select("copy", F.inline(each)).filter(F.col("needed").isNotNull()).withColumn("key", F.xxhash64(*key))
+    frequent = each.groupBy(*key, "key").count().filter(F.col("count") >= F.col("needed")).drop("count").checkpoint()
+    # Only hashes are shuffled with every line; what they stand for is joined to the few that are left.
+    places = each.select("key", "copy").join(frequent.select("key"), "key", "left_semi").distinct()
     # Plain counts, rather than a distinct count, so that a template found in a third of all
     # documents is summed up before it is shuffled.
     found = (
         places.join(copy_groups(lines), "copy", "left")
-        .groupBy(*key, F.coalesce("group", "copy").alias("group"))
+        .groupBy("key", F.coalesce("group", "copy").alias("group"))
         .count()
-        .groupBy(*key)
+        .groupBy("key")
         .agg(F.count("*").alias("documents"))
+        .join(frequent, "key")
         .filter(F.col("documents") >= F.col("needed"))
-    )
+    ).checkpoint()
     same_end = F.max(F.when(F.col("template").isNull(), F.col("documents"))).over(Window.partitionBy("end"))
     common = found.filter(F.col("end").isNotNull()).withColumn("same_end", same_end)
     variable = common.filter(F.col("template").isNotNull() & (F.col("documents") >= OWN_PHRASE * F.col("same_end")))
@@ -178,13 +184,13 @@ def drop_boilerplate(docs: DataFrame, work_folder: str, min_documents: int = MIN
         .agg(F.collect_set("line_no").alias("_found"))
     )
     parts = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_found")
     filled = F.size(F.filter(parts, lambda line: F.trim(line) != ""))
     some = F.col("_found").isNotNull() & (F.size("_found") < filled)
-    shorter = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
+    kept = lambda parts: F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_found")
+    shorter = _once(parts, lambda parts: F.array_join(F.transform(kept(parts), lambda i: F.get(parts, i)), "\n"))
     columns = [F.when(some, shorter).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "dropped_lines"]
     return (
         docs.withColumn("_document", _document_key())
-        .join(found.withColumnRenamed("document", "_document"), "_document", "left")
+        .join(found.withColumnRenamed("document", "_document").hint("shuffle_hash"), "_document", "left")
         .select(*columns, F.when(some, F.size("_found")).otherwise(0).alias("dropped_lines"))
     )

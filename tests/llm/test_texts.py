@@ -277,6 +277,16 @@ def test_a_long_passage_goes_from_two_unrelated_documents(spark, scratch):
     assert [rows[i] for i in range(5)] == [own[0], own[1], *texts[2:]]
 
 
+def test_time_grows_with_the_lines_of_a_document_and_not_with_their_square(spark, scratch):
+    line = "all rights to this made up text are reserved"
+    own = [f"v{i} w{i * 7} x" for i in range(80_000)]
+    texts = [f"{t}\n{line}" for t in prose(11, 12)] + ["\n".join([*own, line])]
+    start = time.time()
+    rows = {r["doc_id"]: r for r in line_templates.drop_boilerplate(documents(spark, texts), f"{scratch}/lines").collect()}
+    assert time.time() - start < 40
+    assert rows[12]["text"] == "\n".join(own) and rows[12]["dropped_lines"] == 1
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "text"), ("a/b/own.txt", "text\nLicensed under the Apache License, Version 2.0."),
              ("a/b/c/COPYING", "All rights reserved."), ("a/b/c/y.txt", None), ("z/no.txt", "a driving licence is needed"), (None, "Released under the MIT License."), ("top.txt", "")]
