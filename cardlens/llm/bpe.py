@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardlens.llm.arrow import flat, joined_rows, slices_by_length
+from cardlens.llm.arrow import joined_rows, slices_by_length
 
 #: Splits before white space that follows a visible character. The vocabulary's own split
 #: pattern always splits there too, so the words of a text can be encoded one by one.
@@ -43,6 +43,9 @@ BLOCK_WORDS = 3_000_000
 #: Characters of text for each group of distinct words; a group is encoded in one task.
 GROUP_CHARS = 16_000_000
 
+#: Spark takes no table with more buckets than this, unless it is told to.
+MOST_BUCKETS = 100_000
+
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -104,39 +107,50 @@ def encode(docs: DataFrame, work_folder: str, vocabulary: str | None = None) ->
     A null or empty text has no ids. Repeated rows stay repeated; a null ``doc_id`` stays
     null; other columns are not read. ``work_folder`` must be new and shared by the cluster:
     the documents lie there by block, as word numbers beside the block's distinct words.
+    The session's catalog must allow new tables: one is created there for a moment.
     """
     path = vocabulary or default_vocabulary()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words().alias("words"), F.length("text").alias("chars"))
     groups = math.ceil((rows.agg(F.sum("chars")).first()[0] or 0) / GROUP_CHARS) or 1
 
+    def block(part: pa.RecordBatch) -> pa.RecordBatch:
+        lists = part.column(1)
+        coded = lists.flatten().dictionary_encode()
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)
+        # Frequent words get small numbers: their upper bytes are zero and compress away.
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        order = np.argsort(-np.bincount(codes, minlength=len(coded.dictionary)), kind="stable")
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order))
+        distinct = coded.dictionary.take(pa.array(order))
+        group = np.array([xxhash.xxh3_64_intdigest(w) % groups for w in distinct.to_pylist()], np.uint32)
+        by_group = np.argsort(group, kind="stable")
+        starts = np.searchsorted(group[by_group], np.arange(groups + 1))
+        grouped = distinct.take(pa.array(by_group))
+        sizes = pc.binary_length(grouped).to_numpy(zero_copy_only=False)
+        data = joined_rows(grouped.cast(pa.binary()), starts[1:]).to_pylist()
+        packed = [{"sizes": _planes(n), "data": zstandard.compress(x)} if len(n) else None for n, x in zip(np.split(sizes, starts[1:-1]), data)]
+        columns = [uuid.uuid4().int >> 65, part.column(0).to_pylist(), ends, _places(rank[codes], len(order)), _planes(group), packed]
+        types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.struct({"sizes": pa.binary(), "data": pa.binary()})))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([c], t) for c, t in zip(columns, types)], names=["block", "doc_ids", "ends", "codes", "groups", "words"]
+        )
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_length(batch, "words", BLOCK_WORDS):
-                lists = part.column(1)
-                coded = lists.flatten().dictionary_encode()
-                ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)
-                # Frequent words get small numbers: their upper bytes are zero and compress away.
-                codes = coded.indices.to_numpy(zero_copy_only=False)
-                order = np.argsort(-np.bincount(codes, minlength=len(coded.dictionary)), kind="stable")
-                rank = np.empty(len(order), np.uint32)
-                rank[order] = np.arange(len(order))
-                distinct = coded.dictionary.take(pa.array(order))
-                group = np.array([xxhash.xxh3_64_intdigest(w) % groups for w in distinct.to_pylist()], np.uint32)
-                by_group = np.argsort(group, kind="stable")
-                starts = np.searchsorted(group[by_group], np.arange(groups + 1))
-                grouped = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), distinct.take(pa.array(by_group)))
-                columns = [[uuid.uuid4().int >> 65], [part.column(0).to_pylist()], [ends], [_planes(rank[codes])], [_planes(group)]]
-                types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, t) for c, t in zip(columns, types)), pa.ListArray.from_arrays(pa.array([0, groups], pa.int32()), grouped)],
-                    names=["block", "doc_ids", "ends", "codes", "groups", "words"],
-                )
+                out = block(part)
+                pa.default_memory_pool().release_unused()  # workers are reused and would keep it
+                yield out
 
     def encode_once(table: pa.Table) -> pa.Table:
-        lists = flat(table["words"])
-        coded = lists.flatten().dictionary_encode()
+        lengths = [_unplaned(x.as_py()) for x in table["sizes"]]
+        offsets = np.concatenate(([0], np.cumsum(np.concatenate(lengths), dtype=np.int64)))
+        data = b"".join(zstandard.decompress(x.as_py()) for x in table["data"])
+        words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        coded = words.dictionary_encode()
         ids = encoder(path).encode(coded.dictionary).take(coded.indices)
-        ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)
+        ends = np.cumsum([len(x) for x in lengths], dtype=np.int64)
         sizes = (pc.binary_length(ids).to_numpy(zero_copy_only=False) // 4).astype("<u4")
         sizes = [_planes(x) for x in np.split(sizes, ends[:-1])]
         # Each block gets the ids of its words in one value, small planes of bytes again.
@@ -144,6 +158,7 @@ def encode(docs: DataFrame, work_folder: str, vocabulary: str | None = None) ->
         return pa.table({"block": table["block"], "word_group": table["word_group"], "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(joined_ids, pa.binary())})
 
     def joined(coded: pa.Table, word_ids: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the block before took
         row = coded.to_pylist()[0]
         found = word_ids.sort_by("word_group").to_pylist()
         sizes = np.concatenate([_unplaned(x["sizes"]) for x in found] or [np.zeros(0, np.uint32)]).astype(np.int64)
@@ -153,20 +168,27 @@ def encode(docs: DataFrame, work_folder: str, vocabulary: str | None = None) ->
         # Back from the order of the groups to the block's own numbers.
         place = np.empty(len(sizes), np.int64)
         place[np.argsort(_unplaned(row["groups"]), kind="stable")] = np.arange(len(sizes))
-        texts = joined_rows(by_group.take(pa.array(place[_unplaned(row["codes"])])), np.array(row["ends"], np.int64))
+        texts = joined_rows(by_group.take(pa.array(place[_unplaced(row["codes"], len(sizes))])), np.array(row["ends"], np.int64))
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": texts.cast(pa.binary())})
 
+    # Kept in buckets by block, so that the long rows of places need no shuffle when the ids
+    # come back. Only a table can have buckets; its name is needed no longer once it is read.
+    name = f"encoding_{uuid.uuid4().hex}"
     (
         rows.drop("chars")
-        .mapInArrow(blocks, "block long, doc_ids array<long>, ends array<long>, codes binary, groups binary, words array<array<string>>")
-        .write.option("compression", "zstd")
-        .parquet(work_folder)
+        .mapInArrow(blocks, "block long, doc_ids array<long>, ends array<long>, codes binary, groups binary, words array<struct<sizes: binary, data: binary>>")
+        .write.bucketBy(min(groups, MOST_BUCKETS), "block")
+        .option("compression", "zstd")
+        .option("path", work_folder)
+        .saveAsTable(name, format="parquet")
     )
-    coded = docs.sparkSession.read.parquet(work_folder)
+    coded = docs.sparkSession.table(name)
+    docs.sparkSession.sql(f"DROP TABLE {name}")
     # Equal words of all blocks meet in one group, so each is encoded once.
     word_ids = (
         coded.select("block", F.posexplode("words").alias("word_group", "words"))
-        .filter(F.size("words") > 0)
+        .filter(F.col("words").isNotNull())
+        .select("block", "word_group", "words.*")
         .groupBy("word_group")
         .applyInArrow(encode_once, "block long, word_group int, sizes binary, ids binary")
     )
@@ -210,3 +232,18 @@ def _planes(numbers: np.ndarray) -> bytes:
 def _unplaned(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def _places(codes: np.ndarray, n_words: int) -> bytes:
+    """Word numbers, packed. Words that occur once have the last numbers, in order, so a zero
+    stands for the next of them."""
+    repeated = np.count_nonzero(np.bincount(codes, minlength=n_words) > 1)
+    return _planes(np.where(codes < repeated, codes + 1, 0))
+
+
+def _unplaced(data: bytes, n_words: int) -> np.ndarray:
+    codes = _unplaned(data).astype(np.int64) - 1
+    once = codes < 0
+    n = np.count_nonzero(once)
+    codes[once] = np.arange(n_words - n, n_words)
+    return codes

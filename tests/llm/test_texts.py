@@ -44,6 +44,12 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, scratch):
     assert all(r["n_tokens"] * 4 == len(r["ids"]) for r in out)
 
 
+def test_encoding_shuffles_words_and_ids_but_not_the_texts(spark, scratch, capsys):
+    bpe.encode(documents(spark, prose(4, 50)), f"{scratch}/coded").explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("encoding_")]
+
+
 def test_packing_keeps_every_token_in_full_sequences(spark, scratch):
     texts = ODD + prose(2, 60) + [" ".join(prose(3, 80))]
     cut = packing.pieces(documents(spark, texts), capacity=128)
