feature_drift: count single values only where the greatest difference may lie

Symptom: feature_drift spilled to disk on larger tables: 4,603 MB over a 0.8 GB table of 3.6 million rows (local session, 3 GB heap).
Evidence: Each task held every distinct value of 29 columns in a hash map (up to 855 MB), and all of them were shuffled and sorted again; CPU time was 1,588 s.
Fix: Values are first counted in narrow bins. These counts bound what the statistic can reach inside each bin, so only bins that can hold its maximum are counted value by value. The result is the same to the last digit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1243 -> 556 s, shuffle 3.72 -> 0.32 GB, spill 0.14 -> 0.00 GB, read 0.98 -> 1.97 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 839 -> 84 MB; at 6 GB of input CPU 9025 -> 3261 s, shuffle 19.39 -> 6.29 GB, spill 11.50 -> 0.40 GB, read 5.90 -> 11.80 GB, longest task 86 -> 27 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1272 -> 538 s, shuffle 3.72 -> 0.32 GB, spill 0.19 -> 0.00 GB, read 0.98 -> 1.97 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 839 -> 84 MB.

@@ -2,27 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.missing import present, present_sql
 from cardlens.schema import DEFAULT_ROLES, Roles, numbered_feature_columns
 
+#: Values in one bin differ by about a thousandth of their size.
+BINS_PER_E_FOLD = 1000
+
+
+def _bin(x: Column) -> Column:
+    """Number of the bin that a present value falls into; larger values are never in a lower bin."""
+    size = F.floor(BINS_PER_E_FOLD * F.log(F.least(F.abs(x), F.lit(sys.float_info.max))))
+    # Logarithms of doubles lie between -745 and 710; zero has none.
+    return F.coalesce(F.signum(x) * (size + 750 * BINS_PER_E_FOLD), F.lit(0)).cast("long")
+
+
+def _share(count: Column, total: str) -> Column:
+    return count / F.nullif(F.col(total), F.lit(0))
+
+
+def _counts_that_matter(cells: DataFrame) -> DataFrame:
+    """Counts ``before`` and ``after`` by ``feature`` and value ``x`` that lead to the same greatest
+    difference as those of all values.
+
+    The counts of whole bins give the exact difference at the end of each bin, and a bound for
+    what it can reach inside. Only bins that can exceed the greatest difference at an end are
+    counted value by value; any other bin stands as its largest value.
+    """
+    sides = F.count_if("early").alias("before"), F.count_if(~F.col("early")).alias("after")
+    cells = cells.withColumn("bin", _bin(F.col("x")))
+    feature = Window.partitionBy("feature")
+    upto = feature.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    bins = cells.groupBy("feature", "bin").agg(F.max("x").alias("x"), *sides)
+    bins = bins.select(
+        "*",
+        *(F.sum(c).over(upto).alias(f"{c}_upto") for c in ("before", "after")),
+        *(F.sum(c).over(feature).alias(f"{c}_all") for c in ("before", "after")),
+    )
+    through = lambda side: _share(F.col(f"{side}_upto"), f"{side}_all")
+    below = lambda side: _share(F.col(f"{side}_upto") - F.col(side), f"{side}_all")
+    at_end = F.abs(through("before") - through("after"))
+    # Inside a bin, the difference is greatest if all values of one side come first.
+    inside = F.greatest(through("before") - below("after"), through("after") - below("before"))
+    bins = bins.withColumn("open", F.coalesce(inside > F.max(at_end).over(feature), F.lit(False)))
+    # Kept in the shared folder, so that the table is not counted again for each of the two uses.
+    bins = bins.select("feature", "bin", "x", "before", "after", "open").checkpoint()
+    # There are only so many bins, however large the table is.
+    opened = F.broadcast(bins.where("open").select("feature", "bin"))
+    values = cells.join(opened, ["feature", "bin"], "left_semi").groupBy("feature", "x").agg(*sides)
+    return bins.where("NOT open").select("feature", "x", "before", "after").unionByName(values)
+
 
 def feature_drift(df: DataFrame, split: float = 86_400, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Per feature and the amount: present values before and from time ``split`` on, and the
     exact two-sample Kolmogorov-Smirnov statistic ``ks`` (null if a side is empty).
 
-    Distinct values are counted first and sorted into ranges; each range sums up its own
-    counts and adds those of the ranges below it, so no feature is sorted in one task.
+    Values are counted in bins first, and one by one only where the greatest difference may lie.
+    The counts are sorted into ranges; each range sums up its own counts and adds those of the
+    ranges below it, so no feature is sorted in one task.
     """
     names = [*numbered_feature_columns(df, roles.feature_prefix), roles.amount]
     time = present(roles.time)
     rows = df.filter(time.isNotNull()).select((time < split).alias("early"), *(present(F.col(c).cast("double")).alias(c) for c in names))
     cells = rows.unpivot(["early"], names, "feature", "x").filter("x IS NOT NULL")
-    counts = cells.groupBy("feature", "x").agg(F.count_if("early").alias("before"), F.count_if(~F.col("early")).alias("after"))
     # Kept in the shared folder: a range must hold the same values whenever it is read.
-    ranged = counts.repartitionByRange("feature", "x").withColumn("part", F.spark_partition_id()).checkpoint()
+    ranged = _counts_that_matter(cells).repartitionByRange("feature", "x").withColumn("part", F.spark_partition_id()).checkpoint()
 
     totals = ranged.groupBy("feature", "part").agg(F.sum("before").alias("b"), F.sum("after").alias("a"))
     feature = Window.partitionBy("feature")
@@ -35,7 +83,7 @@ def feature_drift(df: DataFrame, split: float = 86_400, roles: Roles = DEFAULT_R
     )
     upto = Window.partitionBy("feature", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     running = ranged.select("feature", "part", F.sum("before").over(upto).alias("b"), F.sum("after").over(upto).alias("a"))
-    share = lambda c: (F.col(c) + F.col(f"{c}_below")) / F.nullif(F.col(f"{c}_all"), F.lit(0))
+    share = lambda c: _share(F.col(c) + F.col(f"{c}_below"), f"{c}_all")
     found = running.join(below, ["feature", "part"]).groupBy("feature").agg(
         F.max("b_all").alias("n_before"), F.max("a_all").alias("n_after"), F.max(F.abs(share("b") - share("a"))).alias("ks")
     )

@@ -1,6 +1,7 @@
 """Unusual transactions and drift: against NumPy, and on tables with nothing to measure."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cardlens import jobs
@@ -45,6 +46,36 @@ def test_drift_of_missing_and_separate_values(spark):
     assert sorted(tuple(r) for r in nothing) == [(c, 0, 0, None) for c in ("Amount", "V1", "V2", "V3")]
 
 
+def _greatest_difference(early, late):
+    """Kolmogorov-Smirnov statistic from all values."""
+    x = np.union1d(early, late)
+    upto = lambda side: np.searchsorted(np.sort(side), x, side="right") / len(side)
+    return np.abs(upto(early) - upto(late)).max()
+
+
+def test_drift_of_values_of_any_size(spark):
+    rng = np.random.default_rng(5)
+    n = 4000
+    columns = {
+        "V1": rng.normal(size=n),
+        "V2": 1e6 + rng.random(n),  # all in one bin
+        "V3": np.where(rng.random(n) < 0.5, 0.0, rng.choice([-np.inf, -1e308, -5e-324, -0.0, 5e-324, 1e-300, 1.7e308, np.inf], n)),
+        "Amount": np.where(rng.random(n) < 0.2, 1.0, rng.lognormal(3, 2, n).round(2)),
+    }
+    time = rng.choice([0.0, 90_000.0], n)
+    rows = spark.createDataFrame(pd.DataFrame({"txn_id": range(n), "Time": time, **columns}), ROWS)
+    found = {r["feature"]: r["ks"] for r in drift.feature_drift(rows).collect()}
+    assert found == {c: _greatest_difference(x[time == 0], x[time > 0]) for c, x in columns.items()}
+
+
+def test_drift_counts_few_values_one_by_one(spark):
+    """What a task holds must not grow with the number of distinct values."""
+    cells = spark.range(200_000).selectExpr("'V1' AS feature", "id % 2 = 0 AS early", "randn(3) + 0.1 * (id % 2) AS x")
+    counts = drift._counts_that_matter(cells).toPandas()
+    assert counts[["before", "after"]].sum().tolist() == [100_000, 100_000]
+    assert len(counts) < 20_000
+
+
 def test_empty_deliveries(spark):
     empty = jobs.read_table(spark, SMALL, "feed_deliveries").limit(0)
     assert deliveries.late_delivery_report(empty).collect() == []
