@@ -419,8 +419,8 @@ def multi_column_layout(spark, folder):
     """Rewrite the card table so that a filter on any searched column skips data. How much it
     skips is written to the run folder (``skipped``)."""
     df, run = cards(spark, folder), run_folder(spark, "multi_column_layout")
-    layout.multi_column_write(df, f"{run}/transactions")
-    layout.skipped_by_filters(spark, f"{run}/transactions").coalesce(1).write.parquet(f"{run}/skipped")
+    written = layout.multi_column_write(df, f"{run}/transactions")
+    layout.skipped_by_filters(spark, f"{run}/transactions", bounds=written.bounds).coalesce(1).write.parquet(f"{run}/skipped")
     return store.read_current(spark, f"{run}/transactions", like=df)
 
 

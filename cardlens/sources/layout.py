@@ -9,6 +9,7 @@ column, so each file covers a narrow part of each, and its Parquet statistics sa
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,22 @@ LEAST_FILES = 256
 FILE_ROWS = 1_000_000
 
 
-def rank_bounds(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+@dataclass
+class LayoutResult(WriteResult):
+    bounds: dict[str, list[float]]
+
+
+def rank_bounds(
+    df: DataFrame, columns: Sequence[str], with_rows: bool = False
+) -> dict[str, list[float]] | tuple[dict[str, list[float]], int]:
     """Values that split each column into 16 parts of about equal size, from one pass. They
-    only shape the layout, so a sketch is exact enough. The last one is the largest value."""
+    only shape the layout, so a sketch is exact enough. The last one is the largest value.
+    ``with_rows`` adds the number of rows, counted in the same pass."""
     steps = [i / (1 << RANK_BITS) for i in range(1, (1 << RANK_BITS) + 1)]
-    found = df.agg(*(F.percentile_approx(present(F.col(c).cast("double")), steps, 1000).alias(c) for c in columns)).first()
-    return {c: found[c] or [] for c in columns}
+    sketches = (F.percentile_approx(present(F.col(c).cast("double")), steps, 1000) for c in columns)
+    rows, *found = df.agg(F.count(F.lit(1)), *sketches).first()
+    bounds = {c: values or [] for c, values in zip(columns, found)}
+    return (bounds, rows) if with_rows else bounds
 
 
 def curve_position(bounds: dict[str, list[float]]) -> Column:
@@ -51,26 +62,31 @@ def curve_position(bounds: dict[str, list[float]]) -> Column:
     return place
 
 
-def multi_column_write(df: DataFrame, root: str, columns: Sequence[str] = SEARCHED, tiebreak: str = "txn_id") -> WriteResult:
+def multi_column_write(df: DataFrame, root: str, columns: Sequence[str] = SEARCHED, tiebreak: str = "txn_id") -> LayoutResult:
     """Write ``df`` as the next version of the table at ``root``, laid out for filters on any of
-    ``columns``. NaN is stored as null. ``tiebreak`` spreads rows that are equal in all columns."""
-    bounds = rank_bounds(df, columns)
-    rows = df.count()
+    ``columns``. NaN is stored as null. ``tiebreak`` spreads rows that are equal in all columns.
+    The result holds the ``rank_bounds`` of ``columns``."""
+    bounds, rows = rank_bounds(df, columns, with_rows=True)
     files = max(LEAST_FILES, rows // FILE_ROWS)
     placed = nan_to_null(df).withColumn("_place", curve_position(bounds))
     placed = placed.repartitionByRange(files, "_place", tiebreak).sortWithinPartitions("_place")
-    return write_version(placed.drop("_place"), root, expected_rows=rows)
+    written = write_version(placed.drop("_place"), root, expected_rows=rows)
+    return LayoutResult(**vars(written), bounds=bounds)
 
 
-def skipped_by_filters(spark: SparkSession, root: str, columns: Sequence[str] = SEARCHED) -> DataFrame:
+def skipped_by_filters(
+    spark: SparkSession, root: str, columns: Sequence[str] = SEARCHED, bounds: dict[str, list[float]] | None = None
+) -> DataFrame:
     """How much a filter for one value skips, per column of the table at ``root``: ``column_name``,
     ``n_files``, ``mean_files_read`` and ``pct_rows_skipped``, averaged over values that split the
-    column into equal parts. A file is skipped if the value lies outside its range."""
+    column into equal parts. A file is skipped if the value lies outside its range. ``bounds``, the
+    ``rank_bounds`` of the table's rows, saves a pass over the table if they are known."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no complete version under {root}")
     table = spark.read.parquet(version)
-    probes = [(c, float(v)) for c, values in rank_bounds(table, columns).items() for v in sorted({*values})]
+    bounds = bounds or rank_bounds(table, columns)
+    probes = [(c, float(v)) for c, values in bounds.items() for v in sorted({*values})]
     ranges = [F.struct(F.lit(c).alias("column_name"), F.min(c).cast("double").alias("low"), F.max(c).cast("double").alias("high")) for c in columns]
     files = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"), F.array(*ranges).alias("ranges"))
     files = files.select("rows", F.inline("ranges"))
